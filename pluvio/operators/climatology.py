@@ -127,24 +127,40 @@ def peak_months(df: DataFrame, keys: Sequence[str] = (), months: Sequence[str] =
     )
 
 
+def record_aggs(value: str = "annual", order: str = "year") -> list:
+    """Aggregates for the largest and smallest non-NULL value with its period.
+
+    Ties go to the earliest period. NULL values are masked out before the
+    struct ordering, where a NULL field would otherwise sort first.
+    """
+    v, o = F.col(value), F.col(order)
+    ok = v.isNotNull()
+    return [
+        F.min(F.when(ok, F.struct((-v).alias("neg"), o.alias("o")))).alias("__wet"),
+        F.min(F.when(ok, F.struct(v.alias("v"), o.alias("o")))).alias("__dry"),
+    ]
+
+
+def record_columns(value: str = "annual", order: str = "year") -> list:
+    return [
+        F.col("__wet.o").alias(f"wettest_{order}"),
+        (-F.col("__wet.neg")).alias(f"wettest_{value}"),
+        F.col("__dry.o").alias(f"driest_{order}"),
+        F.col("__dry.v").alias(f"driest_{value}"),
+    ]
+
+
 def record_periods(df: DataFrame, value: str = "annual", order: str = "year", keys: Sequence[str] = ()) -> DataFrame:
-    """Largest and smallest non-NULL value per series, each with its period; ties to the earliest period."""
+    """Largest and smallest non-NULL value per series, each with its period; ties to the earliest period.
+
+    Series without any value drop out.
+    """
     ks = key_list(keys)
-    v, o = F.col(value), F.col(order)
     return (
-        df.filter(v.isNotNull())
-        .groupBy(*ks)
-        .agg(
-            F.min(F.struct((-v).alias("neg"), o.alias("o"))).alias("w"),
-            F.min(F.struct(v.alias("v"), o.alias("o"))).alias("d"),
-        )
-        .select(
-            *ks,
-            F.col("w.o").alias(f"wettest_{order}"),
-            (-F.col("w.neg")).alias(f"wettest_{value}"),
-            F.col("d.o").alias(f"driest_{order}"),
-            F.col("d.v").alias(f"driest_{value}"),
-        )
+        df.groupBy(*ks)
+        .agg(*record_aggs(value, order))
+        .filter(F.col("__wet").isNotNull())
+        .select(*ks, *record_columns(value, order))
     )
 
 

@@ -1,0 +1,59 @@
+"""Partition-scoped upserts into Parquet tables.
+
+Without a transactional table format, an upsert rewrites only the partitions a
+batch touches: the touched partition values are read from the batch (they are
+calendar periods, so there are few of them), the old rows of those partitions
+are merged with the batch, the merged rows are checkpointed into the shared
+checkpoint folder (so the rewrite no longer reads the files it replaces), and
+the partitions are overwritten in dynamic mode. Untouched partitions are never
+read or written.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pluvio.sources.store import read_or_none, shared_dir
+
+
+def upsert_partitions(
+    spark: SparkSession,
+    batch: DataFrame,
+    table_path: str,
+    partition_cols: Sequence[str],
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+) -> int:
+    """Merge `batch` into the table at `table_path`; returns the number of partitions rewritten.
+
+    `merge(old_rows_or_None, batch)` must return the new rows of the touched
+    partitions and be idempotent, so that a retried or replayed batch leaves the
+    table unchanged.
+    """
+    parts = [list(r) for r in batch.select(*partition_cols).distinct().collect()]
+    if not parts:
+        return 0
+    current = read_or_none(spark, table_path)
+    touched = None
+    if current is not None:
+        cond = None
+        for vals in parts:
+            term = None
+            for c, v in zip(partition_cols, vals):
+                t = F.col(c) == F.lit(v)
+                term = t if term is None else term & t
+            cond = term if cond is None else cond | term
+        touched = current.filter(cond)
+    merged = merge(touched, batch)
+    shared_dir(spark)
+    merged = merged.checkpoint(eager=True)
+    (
+        merged.repartition(*[F.col(c) for c in partition_cols])
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(table_path)
+    )
+    return len(parts)
