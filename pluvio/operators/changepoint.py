@@ -30,222 +30,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pluvio.operators import trend_solver
 from pluvio.operators._keys import key_list
 from pluvio.operators.forecast import Z80, calendar_rows
 
-_CHUNK = 256
-
-
-def changepoint_positions(n: int, n_changepoints: int = 25, changepoint_range: float = 0.8) -> np.ndarray:
-    """Row indices of the changepoints among `n` sorted training rows."""
-    hist = int(np.floor(n * changepoint_range))
-    s = min(n_changepoints, hist - 1)
-    if s <= 0:
-        return np.zeros(0, dtype=int)
-    return np.linspace(0, hist - 1, s + 1).round().astype(int)[1:]
-
-
-def _design(t: np.ndarray, mask: np.ndarray, cp: np.ndarray, cpmask: np.ndarray) -> np.ndarray:
-    """Batched design matrix (B, N, 2 + S): t, 1, hinge columns; zero on padding."""
-    hinge = np.maximum(t[:, :, None] - cp[:, None, :], 0.0) * cpmask[:, None, :]
-    x = np.concatenate([t[:, :, None], np.ones_like(t)[:, :, None], hinge], axis=2)
-    return x * mask[:, :, None]
-
-
-def _admm_lasso(
-    base: np.ndarray,
-    xty: np.ndarray,
-    z: np.ndarray,
-    u: np.ndarray,
-    rho: np.ndarray,
-    l1: np.ndarray,
-    tol: float,
-    max_inner: int,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """ADMM for min 0.5 b'Ab - c'b + sum l1 |b| over a batch, A = `base`, c = `xty`.
-
-    Series that have converged leave the working set every 25 iterations, so a
-    slow series does not keep the whole batch iterating. Returns z, u, rho and a
-    per-series converged flag.
-    """
-    b, p = z.shape
-    eye = np.eye(p)
-    z, u, rho = z.copy(), u.copy(), rho.copy()
-    ok = np.zeros(b, dtype=bool)
-    act = np.arange(b)
-    a_base, a_xty, a_l1 = base, xty, l1
-    a_z, a_u, a_rho = z, u, rho
-    has_l1 = a_l1 > 0
-    inv = np.linalg.inv(a_base + a_rho[:, None, None] * eye)
-    for it in range(max_inner):
-        beta = np.einsum("bpq,bq->bp", inv, a_xty + a_rho[:, None] * (a_z - a_u))
-        v = beta + a_u
-        z_new = np.where(has_l1, np.sign(v) * np.maximum(np.abs(v) - a_l1 / a_rho[:, None], 0.0), v)
-        dual = a_rho * np.linalg.norm(z_new - a_z, axis=1)
-        a_z = z_new
-        a_u = a_u + beta - a_z
-        if it % 25 != 24 and it != max_inner - 1:
-            continue
-        primal = np.linalg.norm(beta - a_z, axis=1)
-        scale = np.maximum(np.linalg.norm(a_z, axis=1), 1e-3)
-        done = (primal <= tol * scale) & (dual <= tol * scale * np.maximum(a_rho, 1.0))
-        z[act], u[act], rho[act] = a_z, a_u, a_rho
-        ok[act] = done
-        keep = ~done
-        if not keep.any():
-            break
-        act = act[keep]
-        a_base, a_xty, a_l1 = a_base[keep], a_xty[keep], a_l1[keep]
-        a_z, a_u, a_rho = a_z[keep], a_u[keep], a_rho[keep]
-        primal, dual = primal[keep], dual[keep]
-        has_l1 = a_l1 > 0
-        # Residual balancing: keep primal and dual residuals within 10x of each other.
-        factor = np.where(primal > 10.0 * dual, 2.0, np.where(dual > 10.0 * primal, 0.5, 1.0))
-        a_rho = a_rho * factor
-        a_u = a_u / factor[:, None]
-        inv = np.linalg.inv(a_base + a_rho[:, None, None] * eye)
-    return z, u, rho, ok
-
-
-def fit_arrays(
-    t: np.ndarray,
-    y: np.ndarray,
-    mask: np.ndarray,
-    cp: np.ndarray,
-    cpmask: np.ndarray,
-    tau: float = 0.5,
-    max_outer: int = 30,
-    max_inner: int = 4000,
-    tol: float = 1e-6,
-) -> dict[str, np.ndarray]:
-    """Fit a batch of padded series at once.
-
-    t, y, mask: (B, N) scaled times, scaled values and a 0/1 validity mask.
-    cp, cpmask: (B, S) changepoints and their validity. Returns k, m, delta,
-    sigma, the objective and a converged flag per series.
-    """
-    b, _ = t.shape
-    s = cp.shape[1]
-    p = 2 + s
-    x = _design(t, mask, cp, cpmask)
-    gram = np.einsum("bnp,bnq->bpq", x, x)
-    xty = np.einsum("bnp,bn->bp", x, y * mask)
-    n = mask.sum(axis=1)
-    yy = np.einsum("bn,bn->b", y * mask, y * mask)
-    delta_mask = np.concatenate([np.zeros((b, 2)), cpmask], axis=1)
-    eye = np.eye(p)
-
-    def rss_of(beta: np.ndarray) -> np.ndarray:
-        q = np.einsum("bp,bpq,bq->b", beta, gram, beta)
-        return np.maximum(yy - 2.0 * np.einsum("bp,bp->b", beta, xty) + q, 0.0)
-
-    # Start from the straight line through the data.
-    line = np.linalg.solve(gram[:, :2, :2] + 1e-12 * np.eye(2), xty[:, :2, None])[:, :, 0]
-    z = np.zeros((b, p))
-    z[:, :2] = line
-    sigma2 = np.maximum(rss_of(z) / np.maximum(n, 1.0), 1e-10)
-    u = np.zeros((b, p))
-    rho = np.maximum(np.trace(gram, axis1=1, axis2=2) / p, 1e-6) * 0.1
-    converged = np.zeros(b, dtype=bool)
-    for _ in range(max_outer):
-        ridge = np.zeros((b, p))
-        ridge[:, :2] = sigma2[:, None] / 25.0
-        # Multiplying the objective by sigma^2 gives weight sigma^2 / tau on |delta|.
-        l1 = (sigma2 / tau)[:, None] * delta_mask
-        base = gram + ridge[:, :, None] * eye
-        z, u, rho, inner_ok = _admm_lasso(base, xty, z, u, rho, l1, tol, max_inner)
-        rss = rss_of(z)
-        new_sigma2 = np.maximum(2.0 * rss / (n + np.sqrt(n * n + 16.0 * rss)), 1e-10)
-        change = np.abs(new_sigma2 - sigma2) / sigma2
-        sigma2 = new_sigma2
-        converged = inner_ok & (change < 1e-5)
-        if converged.all():
-            break
-    rss = rss_of(z)
-    sigma = np.sqrt(sigma2)
-    objective = (
-        rss / (2.0 * sigma2) + n * np.log(sigma) + 2.0 * sigma2
-        + (z[:, 0] ** 2 + z[:, 1] ** 2) / 50.0 + np.sum(np.abs(z) * delta_mask, axis=1) / tau
-    )
-    return {
-        "k": z[:, 0],
-        "m": z[:, 1],
-        "delta": z[:, 2:],
-        "sigma": sigma,
-        "objective": objective,
-        "converged": converged,
-    }
-
-
-def _fit_frame(pdf: pd.DataFrame, key_cols: list[str], n_cp: int, cp_range: float, tau: float) -> pd.DataFrame:
-    """Fit every series row of a pandas batch; rows hold `days` and `y` arrays."""
-    rows = []
-    for start in range(0, len(pdf), _CHUNK):
-        part = pdf.iloc[start : start + _CHUNK]
-        series = []
-        for days, ys in zip(part["days"], part["y"]):
-            d = np.asarray(days, dtype=np.int64)
-            v = np.asarray(ys, dtype=np.float64)
-            ok = ~np.isnan(v)
-            d, v = d[ok], v[ok]
-            order = np.argsort(d, kind="stable")
-            series.append((d[order], v[order]))
-        valid = [i for i, (d, _) in enumerate(series) if len(np.unique(d)) >= 2]
-        if not valid:
-            continue
-        nmax = max(len(series[i][0]) for i in valid)
-        cps = {i: changepoint_positions(len(series[i][0]), n_cp, cp_range) for i in valid}
-        smax = max([len(c) for c in cps.values()] + [0])
-        bsz = len(valid)
-        t = np.zeros((bsz, nmax))
-        y = np.zeros((bsz, nmax))
-        mask = np.zeros((bsz, nmax))
-        cp = np.zeros((bsz, smax))
-        cpmask = np.zeros((bsz, smax))
-        meta = []
-        for j, i in enumerate(valid):
-            d, v = series[i]
-            first, last = int(d[0]), int(d[-1])
-            tt = (d - first) / float(last - first)
-            scale = float(np.max(np.abs(v)))
-            scale = scale if scale > 0 else 1.0
-            t[j, : len(d)] = tt
-            y[j, : len(d)] = v / scale
-            mask[j, : len(d)] = 1.0
-            c = cps[i]
-            cp[j, : len(c)] = tt[c]
-            cpmask[j, : len(c)] = 1.0
-            meta.append((i, first, last, scale, tt[c], d))
-        fit = fit_arrays(t, y, mask, cp, cpmask, tau=tau)
-        for j, (i, first, last, scale, cpt, d) in enumerate(meta):
-            src = part.iloc[i]
-            s = len(cpt)
-            row = {k: src[k] for k in key_cols}
-            row.update(
-                n=int(len(d)),
-                first_day=first,
-                last_day=last,
-                y_scale=scale,
-                k=float(fit["k"][j]),
-                m=float(fit["m"][j]),
-                sigma=float(fit["sigma"][j]),
-                changepoints=[float(c) for c in cpt],
-                deltas=[float(x) for x in fit["delta"][j, :s]],
-                converged=bool(fit["converged"][j]),
-                history_days=[int(x) for x in d],
-            )
-            rows.append(row)
-    cols = key_cols + [
-        "n", "first_day", "last_day", "y_scale", "k", "m", "sigma",
-        "changepoints", "deltas", "converged", "history_days",
-    ]
-    return pd.DataFrame(rows, columns=cols)
+# Executors receive the solver by value, so the package need not be installed there.
+cloudpickle.register_pickle_by_value(trend_solver)
 
 
 def fit_changepoint_trend(
@@ -263,6 +59,11 @@ def fit_changepoint_trend(
     (in scaled time), deltas, converged, history (the training dates).
     """
     ks = key_list(keys)
+    if ks:
+        # An explicit partition count keeps the CPU-heavy fit spread over every
+        # core; adaptive execution would otherwise merge the small gathered rows
+        # into a few tasks.
+        series = series.repartition(series.sparkSession.sparkContext.defaultParallelism, *[F.col(k) for k in ks])
     gathered = (
         series.filter(F.col(y).isNotNull() & ~F.isnan(F.col(y)) & F.col(ds).isNotNull())
         .groupBy(*ks)
@@ -290,7 +91,7 @@ def fit_changepoint_trend(
 
     def fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            yield _fit_frame(pdf, ks, n_cp, cp_range, tau)
+            yield trend_solver.fit_frame(pdf, ks, n_cp, cp_range, tau)
 
     fitted = gathered.mapInPandas(fit_batches, out_schema)
     return fitted.select(
