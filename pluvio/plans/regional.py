@@ -108,7 +108,7 @@ def national_summary_build(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out = Outputs(spark, data_dir, out_dir)
     path = out.path("national_summary")
-    existing = read_or_none(spark, path)
+    existing = read_or_none(spark, path, require_success=True)
     if existing is not None:
         return existing
     write_table(national_means(load_archive(spark, data_dir)), path)

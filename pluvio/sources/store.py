@@ -69,12 +69,16 @@ class Outputs:
         return posixpath.join(self.root, "_streams", name)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """True when a finished Spark write is present at `path`."""
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "_SUCCESS"))
-    return bool(p.getFileSystem(conf).exists(p))
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when a finished (non-partition-overwrite) Spark write is present at `path`."""
+    p, fs = _fs_path(spark, posixpath.join(path, "_SUCCESS"))
+    return bool(fs.exists(p))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -85,9 +89,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    if not exists(spark, path):
-        return None
+def read_or_none(spark: SparkSession, path: str, require_success: bool = False) -> DataFrame | None:
+    """The Parquet table at `path`, or None when there is none.
+
+    Tables maintained by partition overwrites carry no ``_SUCCESS`` marker, so
+    by default any readable table counts; Spark's commit protocol only exposes
+    files of committed writes. With `require_success`, only a table whose last
+    full write finished counts.
+    """
+    if require_success:
+        if not exists(spark, path):
+            return None
+    else:
+        p, fs = _fs_path(spark, path)
+        if not fs.exists(p):
+            return None
     try:
         return spark.read.parquet(path)
     except AnalysisException:
