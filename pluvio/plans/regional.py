@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.functions.columns import MEASURES, round_even
+from pluvio.functions.columns import MEASURES, mean_round_even
 from pluvio.operators import anomalies, describe
 from pluvio.sources.archive import load_archive
 from pluvio.sources.store import Outputs, read_or_none, write_table
@@ -28,12 +28,10 @@ def gauge_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_means(archive: DataFrame, gauges: DataFrame, measures=MEASURES, decimals: int | None = 2) -> DataFrame:
     """Per (subdivision_id, year): distinct gauges and the mean of each measure over its own non-NULL values."""
     j = archive.join(gauges.select("gauge_id", "subdivision_id"), "gauge_id", "inner")
-    out = j.groupBy("subdivision_id", "year").agg(
-        F.count(F.lit(1)).alias("n_gauges"), *[F.avg(m).alias(m) for m in measures]
+    mean = (lambda m: F.avg(m)) if decimals is None else (lambda m: mean_round_even(m, decimals))
+    return j.groupBy("subdivision_id", "year").agg(
+        F.count(F.lit(1)).alias("n_gauges"), *[mean(m).alias(m) for m in measures]
     )
-    if decimals is not None:
-        out = out.select("subdivision_id", "year", "n_gauges", *[round_even(m, decimals).alias(m) for m in measures])
-    return out
 
 
 def subdivision_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +92,11 @@ def annual_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int =
 
 
 def national_means(archive: DataFrame, measures=MEASURES, decimals: int = 2) -> DataFrame:
-    """One row per year: unweighted mean over gauges of each measure, each skipping its own gaps."""
-    out = archive.groupBy("year").agg(*[F.avg(m).alias(m) for m in measures])
-    return out.select("year", *[round_even(m, decimals).alias(m) for m in measures])
+    """One row per year: unweighted mean over gauges of each measure, each skipping its own gaps.
+
+    Rounded half to even at `decimals` exactly (see `mean_round_even`).
+    """
+    return archive.groupBy("year").agg(*[mean_round_even(m, decimals).alias(m) for m in measures])
 
 
 def national_summary_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
