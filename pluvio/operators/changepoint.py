@@ -40,6 +40,11 @@ from pluvio.operators import trend_solver
 from pluvio.operators._keys import key_list
 from pluvio.operators.forecast import Z80, calendar_rows
 
+MODEL_COLUMNS = [
+    "n", "first_ds", "last_ds", "y_scale", "k", "m", "sigma", "changepoints", "deltas", "converged", "history",
+    "first_day", "last_day", "history_days", "days", "y", "pts", "ds", "is_future",
+]
+
 # Executors receive the solver by value, so the package need not be installed there.
 cloudpickle.register_pickle_by_value(trend_solver)
 
@@ -59,6 +64,9 @@ def fit_changepoint_trend(
     (in scaled time), deltas, converged, history (the training dates).
     """
     ks = key_list(keys)
+    clash = sorted(set(ks) & set(MODEL_COLUMNS))
+    if clash:
+        raise ValueError(f"key columns {clash} clash with model columns; rename them first")
     if ks:
         # An explicit partition count keeps the CPU-heavy fit spread over every
         # core; adaptive execution would otherwise merge the small gathered rows
