@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions.columns import ANNUAL, MEASURES, MONSOON, MONTHS, SEASONS, safe_corr
+from pluvio.functions.columns import ANNUAL, MEASURES, MONSOON, MONTHS, SEASONS, mean_round_even, safe_corr
 from pluvio.operators._keys import key_list
 
 
@@ -40,6 +40,21 @@ def to_long(
     return out.drop("__ord")
 
 
+def average_regions(
+    raw: DataFrame, keys: Sequence[str] = (), period: str = "year", measures: Sequence[str] = MEASURES, decimals: int | None = 2
+) -> DataFrame:
+    """Unweighted mean over rows (gauges, regions) of each measure per key and period.
+
+    Each measure skips its own gaps, so supplied totals are averaged as given
+    and need not equal the sum of the averaged months. Rows without a period
+    are dropped. With `decimals`, means are rounded half to even exactly (see
+    `mean_round_even`); with None they are left unrounded.
+    """
+    ks = key_list(keys)
+    mean = (lambda m: F.avg(m)) if decimals is None else (lambda m: mean_round_even(m, decimals))
+    return raw.filter(F.col(period).isNotNull()).groupBy(*ks, period).agg(*[mean(m).alias(m) for m in measures])
+
+
 def measure_means(df: DataFrame, measures: Sequence[str] = MEASURES, keys: Sequence[str] = (), prefix: str = "mean_") -> DataFrame:
     """Mean of each measure over its own non-NULL values, with the row count `n_rows`."""
     ks = key_list(keys)

@@ -29,6 +29,11 @@ def model_input(df: DataFrame, keys: Sequence[str] = (), period: str = "year", v
     )
 
 
+def select_series(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Pick and rename columns, {source: target}, e.g. {"year": "period", "annual": "y"}."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in columns.items()])
+
+
 def time_split(series: DataFrame, cutoff: int, ds: str = "ds", label: str = "split") -> DataFrame:
     """Label rows 'train' when the year of `ds` <= cutoff, else 'test'."""
     return series.withColumn(label, F.when(F.year(ds) <= cutoff, F.lit("train")).otherwise(F.lit("test")))
@@ -79,27 +84,46 @@ def future_calendar(series: DataFrame, keys: Sequence[str] = (), periods: int =
     return calendar_rows(hist, ks, periods, freq).select(*ks, "ds", "is_future")
 
 
-def fit_linear_trend(series: DataFrame, keys: Sequence[str] = (), ds: str = "ds", y: str = "y") -> DataFrame:
+def linear_trend_aggs(ds: str = "ds", y: str = "y", train: Column | None = None) -> list[Column]:
+    """Aggregates of a least-squares line y = a + b * year(ds) over the rows where `train` holds.
+
+    Usable inside any `groupBy(...).agg(...)`, so a model can share one pass with
+    other per-series statistics. Rows outside `train` or with NULL y are ignored.
+    """
+    x = F.year(ds).cast("double")
+    ok = F.col(y).isNotNull() if train is None else (train & F.col(y).isNotNull())
+    yy = F.when(ok, F.col(y))
+    return [
+        F.regr_count(yy, x).alias("__n"),
+        F.regr_slope(yy, x).alias("__b"),
+        F.regr_intercept(yy, x).alias("__a"),
+        F.regr_sxx(yy, x).alias("__sxx"),
+        F.regr_syy(yy, x).alias("__syy"),
+        F.regr_sxy(yy, x).alias("__sxy"),
+        F.array_sort(F.collect_set(F.when(ok, F.col(ds)))).alias("__history"),
+    ]
+
+
+def linear_trend_columns() -> list[Column]:
+    """Model columns (n, a, b, r, history) from `linear_trend_aggs` results."""
+    rss = F.greatest(F.col("__syy") - F.try_divide(F.col("__sxy") * F.col("__sxy"), F.col("__sxx")), F.lit(0.0))
+    r = F.coalesce(F.sqrt(F.try_divide(rss, F.col("__n") - 2)), F.lit(0.0))
+    return [
+        F.col("__n").alias("n"), F.col("__a").alias("a"), F.col("__b").alias("b"), r.alias("r"),
+        F.col("__history").alias("history"),
+    ]
+
+
+def fit_linear_trend(series: DataFrame, keys: Sequence[str] = (), ds: str = "ds", y: str = "y", train: Column | None = None) -> DataFrame:
     """Least-squares line y = a + b * year(ds) per series, with residual scale r.
 
-    r = sqrt(RSS / (n - 2)), 0 when n = 2. Series with fewer than two points get
-    no model. One aggregation pass; the training dates ride along as `history`.
+    r = sqrt(RSS / (n - 2)), 0 when n = 2. Series with fewer than two training
+    points get no model. One aggregation pass; the training dates ride along as
+    `history`. `train` restricts the fit to some rows without filtering the input.
     """
     ks = key_list(keys)
-    x = F.year(ds).cast("double")
-    yy = F.col(y)
-    stats = series.groupBy(*ks).agg(
-        F.regr_count(yy, x).alias("n"),
-        F.regr_slope(yy, x).alias("b"),
-        F.regr_intercept(yy, x).alias("a"),
-        F.regr_sxx(yy, x).alias("sxx"),
-        F.regr_syy(yy, x).alias("syy"),
-        F.regr_sxy(yy, x).alias("sxy"),
-        F.array_sort(F.collect_set(ds)).alias("history"),
-    )
-    rss = F.greatest(F.col("syy") - F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx")), F.lit(0.0))
-    r = F.coalesce(F.sqrt(F.try_divide(rss, F.col("n") - 2)), F.lit(0.0))
-    return stats.filter(F.col("n") >= 2).select(*ks, "n", "a", "b", r.alias("r"), "history")
+    stats = series.groupBy(*ks).agg(*linear_trend_aggs(ds, y, train))
+    return stats.filter(F.col("__n") >= 2).select(*ks, *linear_trend_columns())
 
 
 def linear_forecast(model: DataFrame, keys: Sequence[str] = (), periods: int = 45, freq: str = "year", z: float = Z80) -> DataFrame:

@@ -93,3 +93,11 @@ def label_regimes(
     names = F.array(*[F.lit(x) for x in labels])
     ranks = ranks.select(cluster, F.element_at(names, F.col("__rank").cast("int")).alias(category))
     return df.join(F.broadcast(ranks), cluster, "left")
+
+
+def map_labels(df: DataFrame, mapping: dict[int, str], cluster: str = "cluster", category: str = "category") -> DataFrame:
+    """Name clusters with a fixed {cluster id: label} mapping; unmapped ids get NULL."""
+    pairs = []
+    for k, v in mapping.items():
+        pairs += [F.lit(int(k)), F.lit(v)]
+    return df.withColumn(category, F.try_element_at(F.create_map(*pairs), F.col(cluster)))

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvio.functions.columns import year_to_date
 from pluvio.operators import climatology, forecast
 from pluvio.sources.archive import load_archive
 
@@ -96,18 +97,32 @@ def band_outline(spark: SparkSession, data_dir: str, after: int = 2015) -> DataF
     )
 
 
-def headline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per gauge: mean annual, wettest and driest years, monsoon share, last forecast year and value."""
+def headline_summary(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF, periods: int = PERIODS) -> DataFrame:
+    """Per gauge: mean annual, wettest and driest years, monsoon share, last forecast year and value.
+
+    The statistics and the stand-in model come from one aggregation per gauge
+    (the fit is restricted to training years by a predicate, not a filter), so
+    the archive is scanned and de-duplicated once; the forecast rows are then
+    exploded from that same row.
+    """
     gy = load_archive(spark, data_dir)
-    stats = (
-        gy.groupBy("gauge_id")
-        .agg(
-            F.avg("annual").alias("mean_annual"),
-            *climatology.record_aggs("annual", "year"),
-            (F.try_divide(F.avg("jun_sep"), F.avg("annual")) * F.lit(100.0)).alias("monsoon_share_pct"),
-        )
-        .filter(F.col("mean_annual").isNotNull())
-        .select("gauge_id", "mean_annual", *climatology.record_columns("annual", "year"), "monsoon_share_pct")
+    series = gy.select("gauge_id", "year", "annual", "jun_sep", year_to_date("year").alias("ds"))
+    per_gauge = series.groupBy("gauge_id").agg(
+        F.avg("annual").alias("mean_annual"),
+        *climatology.record_aggs("annual", "year"),
+        (F.try_divide(F.avg("jun_sep"), F.avg("annual")) * F.lit(100.0)).alias("monsoon_share_pct"),
+        *forecast.linear_trend_aggs("ds", "annual", F.col("year") <= cutoff),
+    )
+    # The latest calendar date is the last future date; the line is evaluated there.
+    has_model = F.col("__n") >= 2
+    model = per_gauge.select("*", *forecast.linear_trend_columns())
+    last_ds = F.element_at(forecast.future_dates(F.array_max("history"), periods, "year"), -1)
+    last_year = F.when(has_model, F.year(last_ds))
+    return model.filter(F.col("mean_annual").isNotNull()).select(
+        "gauge_id",
+        "mean_annual",
+        *climatology.record_columns("annual", "year"),
+        "monsoon_share_pct",
+        last_year.alias("last_year"),
+        F.when(has_model, F.col("a") + F.col("b") * last_year.cast("double")).alias("last_yhat"),
     )
-    last = forecast.final_forecast(stand_in_forecast(gy), G)
-    return stats.join(last, "gauge_id", "left")

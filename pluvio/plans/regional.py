@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.columns import MEASURES, mean_round_even
 from pluvio.operators import anomalies, describe
+from pluvio.operators.climatology import average_regions
 from pluvio.sources.archive import load_archive
-from pluvio.sources.store import Outputs, read_or_none, write_table
+from pluvio.sources.store import Outputs, load_or_build, write_table
 from pluvio.sources.tables import read_table
 
 
@@ -92,11 +93,8 @@ def annual_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int =
 
 
 def national_means(archive: DataFrame, measures=MEASURES, decimals: int = 2) -> DataFrame:
-    """One row per year: unweighted mean over gauges of each measure, each skipping its own gaps.
-
-    Rounded half to even at `decimals` exactly (see `mean_round_even`).
-    """
-    return archive.groupBy("year").agg(*[mean_round_even(m, decimals).alias(m) for m in measures])
+    """One row per year: unweighted mean over gauges of each measure, each skipping its own gaps."""
+    return average_regions(archive, [], "year", measures, decimals)
 
 
 def national_summary_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,12 +105,7 @@ def national_summary_build(spark: SparkSession, data_dir: str, out_dir: str | No
     gauges, rounded half to even at 2 decimals, written, and read back.
     """
     out = Outputs(spark, data_dir, out_dir)
-    path = out.path("national_summary")
-    existing = read_or_none(spark, path, require_success=True)
-    if existing is not None:
-        return existing
-    write_table(national_means(load_archive(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    return load_or_build(spark, out.path("national_summary"), lambda: national_means(load_archive(spark, data_dir)))
 
 
 def subdivision_summary_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,6 +14,8 @@ from __future__ import annotations
 import hashlib
 import posixpath
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -108,3 +110,15 @@ def read_or_none(spark: SparkSession, path: str, require_success: bool = False)
         return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The finished table at `path` if there is one; otherwise `build()` it, write it there and read it back.
+
+    A materialised summary: later runs reuse it unchanged instead of rebuilding.
+    """
+    existing = read_or_none(spark, path, require_success=True)
+    if existing is not None:
+        return existing
+    write_table(build(), path)
+    return spark.read.parquet(path)

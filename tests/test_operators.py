@@ -179,3 +179,43 @@ def test_table_profile_counts_nan_as_value(spark):
     df = spark.createDataFrame([(1, float("nan")), (2, None)], "a int, b double")
     got = {r.column_name: (r.data_type, r.non_null, r.row_count) for r in describe.table_profile(df).collect()}
     assert got == {"a": ("int", 2, 2), "b": ("double", 1, 2)}
+
+
+def test_average_regions_per_key(spark):
+    df = spark.createDataFrame(
+        [("r", 2000, 10.0, 1.0), ("r", 2000, 20.0, None), ("s", 2000, 1.005, 3.0), (None, None, 5.0, 5.0)],
+        "region string, year int, jan double, annual double",
+    )
+    got = {r.region: (r.jan, r.annual) for r in climatology.average_regions(df, ["region"], "year", ["jan", "annual"]).collect()}
+    assert got == {"r": (15.0, 1.0), "s": (1.0, 3.0)}
+
+
+def test_map_labels(spark):
+    from pluvio.operators.regimes import map_labels
+
+    df = spark.createDataFrame([(0,), (2,), (5,), (None,)], "cluster int")
+    got = [r.category for r in map_labels(df, {0: "Wet years", 1: "Normal years", 2: "Dry years"}).collect()]
+    assert got == ["Wet years", "Dry years", None, None]
+
+
+def test_load_or_build_builds_once(spark, out_dir):
+    import os
+
+    from pluvio.sources.store import load_or_build
+
+    path = os.path.join(out_dir, "summary")
+    calls = []
+
+    def build():
+        calls.append(1)
+        return spark.createDataFrame([(1,)], "x int")
+
+    assert load_or_build(spark, path, build).count() == 1
+    assert load_or_build(spark, path, build).count() == 1
+    assert calls == [1]
+
+
+def test_select_series(spark):
+    df = spark.createDataFrame([(2000, 5.0, "x")], "year int, annual double, other string")
+    out = forecast.select_series(df, {"year": "period", "annual": "y"})
+    assert out.columns == ["period", "y"] and out.collect()[0] == (2000, 5.0)
