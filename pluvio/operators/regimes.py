@@ -50,8 +50,8 @@ def cluster_periods(
 ) -> DataFrame:
     """Euclidean k-means over the rows whose features are all non-NULL; one model for all rows.
 
-    MLlib's k-means|| initialisation and Lloyd iterations run distributed; the
-    assembled feature rows are persisted for the iterations. Rows with a
+    MLlib's k-means|| initialisation and Lloyd iterations run distributed; only
+    the assembled feature vectors are cached for the iterations. Rows with a
     missing feature keep a NULL cluster. The fit is iterated to a fixed point
     (tol 0 up to `max_iter`), so every row is nearest its own cluster's mean.
     """
@@ -59,7 +59,12 @@ def cluster_periods(
     for f in features:
         complete = complete & F.col(f).isNotNull()
     full = df.filter(complete)
-    vec = VectorAssembler(inputCols=list(features), outputCol="__features").transform(full).persist()
+    # Every Lloyd iteration is a pass over the feature rows: size them to the
+    # cluster's cores (one small shuffle of the vectors) instead of inheriting
+    # the upstream shuffle's partition count, and keep them cached.
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    vec = VectorAssembler(inputCols=list(features), outputCol="__features").transform(full)
+    vec = vec.select("__features").repartition(parallelism).persist()
     try:
         model = KMeans(
             k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="__features", predictionCol="__cluster"

@@ -10,7 +10,7 @@ from pluvio.operators.changepoint import fit_changepoint_trend, predict_trend
 from pluvio.operators.regimes import cluster_periods, label_regimes, standardize
 from pluvio.plans.regional import gauge_zones
 from pluvio.sources.archive import load_archive
-from pluvio.sources.store import Outputs, write_table
+from pluvio.sources.store import Outputs, materialize, write_table
 
 FEATURES = ["jan_feb", "mar_may", "jun_sep", "oct_dec", "annual"]
 Z_FEATURES = [f"z_{f}" for f in FEATURES]
@@ -48,7 +48,7 @@ def regime_forecast_report(spark: SparkSession, data_dir: str, n: int = 25, peri
     and returns each gauge's last `n` forecast rows in ascending date order.
     """
     out = Outputs(spark, data_dir, out_dir)
-    gy = load_archive(spark, data_dir)
+    gy = materialize(load_archive(spark, data_dir).select("gauge_id", "year", *FEATURES))
     reg = regimes_of(gy)
     write_table(reg.select("gauge_id", "year", "cluster", "category", *FEATURES), out.path("regime_years"))
     stored = spark.read.parquet(out.path("regime_years"))

@@ -15,7 +15,7 @@ from pluvio.operators import forecast
 from pluvio.operators.changepoint import fit_changepoint_trend, predict_trend
 from pluvio.operators.reports import effective_reports
 from pluvio.sources.archive import load_archive
-from pluvio.sources.store import Outputs, write_table
+from pluvio.sources.store import Outputs, materialize, write_table
 from pluvio.sources.tables import read_table
 
 G = ["gauge_id"]
@@ -65,7 +65,7 @@ def backtest_forecast(
     mape (percent, over non-zero actuals). No refit uses test years.
     """
     out = Outputs(spark, data_dir, out_dir)
-    gy = load_archive(spark, data_dir)
+    gy = materialize(load_archive(spark, data_dir).select("gauge_id", "year", "annual"))
     train = forecast.model_input(gy, G).filter(F.year("ds") <= cutoff)
     model = fit_changepoint_trend(train, G)
     fc = predict_trend(model, G, periods, "year").select("gauge_id", "ds", "yhat", "yhat_lower", "yhat_upper")

@@ -122,3 +122,14 @@ def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]
         return existing
     write_table(build(), path)
     return spark.read.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` once to the shared checkpoint folder and continue from those files.
+
+    For jobs that derive several outputs from the same expensive input (a
+    de-duplicated archive): the shuffle runs once, later steps read the files,
+    and a lost executor is recovered from shared storage, not by recomputation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
