@@ -61,16 +61,16 @@ def cluster_periods(
     full = df.filter(complete)
     # Every Lloyd iteration is a pass over the feature rows: size them to the
     # cluster's cores (one small shuffle of the vectors) instead of inheriting
-    # the upstream shuffle's partition count, and keep them cached.
+    # the upstream shuffle's partition count. MLlib caches the vectors itself
+    # for the iterations and releases them after the fit. A longer k-means||
+    # initialisation (5 steps) starts closer to the fixed point, so fewer
+    # full passes are needed.
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     vec = VectorAssembler(inputCols=list(features), outputCol="__features").transform(full)
-    vec = vec.select("__features").repartition(parallelism).persist()
-    try:
-        model = KMeans(
-            k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="__features", predictionCol="__cluster"
-        ).fit(vec)
-    finally:
-        vec.unpersist()
+    vec = vec.select("__features").repartition(parallelism)
+    model = KMeans(
+        k=k, seed=seed, maxIter=max_iter, tol=0.0, initSteps=5, featuresCol="__features", predictionCol="__cluster"
+    ).fit(vec)
     # transform keeps every input column, so the rows need no join back.
     clustered = model.transform(VectorAssembler(inputCols=list(features), outputCol="__features").transform(full))
     clustered = clustered.withColumn(cluster, F.col("__cluster").cast("int")).drop("__features", "__cluster")
