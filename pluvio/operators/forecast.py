@@ -126,32 +126,39 @@ def fit_linear_trend(series: DataFrame, keys: Sequence[str] = (), ds: str = "ds"
     return stats.filter(F.col("__n") >= 2).select(*ks, *linear_trend_columns())
 
 
-def linear_forecast(model: DataFrame, keys: Sequence[str] = (), periods: int = 45, freq: str = "year", z: float = Z80) -> DataFrame:
-    """Evaluate a straight-line model on its calendar, with a constant +/- z*r band."""
+def linear_forecast(
+    model: DataFrame, keys: Sequence[str] = (), periods: int = 45, freq: str = "year", z: float = Z80, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Evaluate a straight-line model on its calendar, with a constant +/- z*r band.
+
+    `keep` names extra model columns to carry onto every forecast row.
+    """
     ks = key_list(keys)
     cal = calendar_rows(model, ks, periods, freq)
     yhat = F.col("a") + F.col("b") * F.year("ds").cast("double")
     half = F.lit(z) * F.col("r")
     return cal.select(
-        *ks, "ds", yhat.alias("yhat"), (yhat - half).alias("yhat_lower"), (yhat + half).alias("yhat_upper")
+        *ks, "ds", yhat.alias("yhat"), (yhat - half).alias("yhat_lower"), (yhat + half).alias("yhat_upper"), *keep
     )
 
 
 # ---- consumers of any forecast table ---------------------------------------------------------
 
 
-def forecast_at(fc: DataFrame, year: int, keys: Sequence[str] = ()) -> DataFrame:
+def forecast_at(fc: DataFrame, year: int, keys: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """Estimate and bounds for one calendar year, from the earliest row in that year.
 
-    Series without a row in that year have no result (and no error).
+    Series without a row in that year have no result (and no error). `keep`
+    names extra per-series columns to carry through.
     """
     ks = key_list(keys)
-    row = F.struct("ds", "yhat", "yhat_lower", "yhat_upper")
+    cols = ["ds", "yhat", "yhat_lower", "yhat_upper", *keep]
+    row = F.struct(*cols)
     return (
         fc.filter(F.year("ds") == year)
         .groupBy(*ks)
         .agg(F.min_by(row, F.col("ds")).alias("r"))
-        .select(*ks, "r.ds", "r.yhat", "r.yhat_lower", "r.yhat_upper")
+        .select(*ks, *[F.col(f"r.{c}").alias(c) for c in cols])
     )
 
 
@@ -162,16 +169,13 @@ def join_actuals(fc: DataFrame, actual: DataFrame, keys: Sequence[str] = (), per
     return left.join(actual.select(*ks, period, value), [*ks, period], "inner")
 
 
-def forecast_errors(fc: DataFrame, actual: DataFrame, keys: Sequence[str] = (), period: str = "year", value: str = "y_actual") -> DataFrame:
-    """MAE, RMSE and MAPE of a forecast against actuals paired on calendar year.
+def error_metrics(pairs: DataFrame, keys: Sequence[str] = (), value: str = "y_actual") -> DataFrame:
+    """MAE, RMSE and MAPE per series from forecast rows carrying their actual (NULL when unpaired).
 
-    One row per series in the forecast. Pairs come from a left join, so a series
-    without any actual keeps a row with n_test = 0 and NULL metrics. MAPE is in
-    percent and skips zero actuals (n_mape counts the pairs it used).
+    n_test counts the pairs; MAPE is in percent and skips zero actuals (n_mape
+    counts the pairs it used). Metrics are NULL when their count is 0.
     """
     ks = key_list(keys)
-    left = fc.withColumn(period, F.year("ds"))
-    pairs = left.join(actual.select(*ks, period, value), [*ks, period], "left")
     e = F.col(value) - F.col("yhat")
     nz = F.when(F.col(value) != 0, F.abs(e / F.col(value)))
     return pairs.groupBy(*ks).agg(
@@ -183,6 +187,18 @@ def forecast_errors(fc: DataFrame, actual: DataFrame, keys: Sequence[str] = (),
     )
 
 
+def forecast_errors(fc: DataFrame, actual: DataFrame, keys: Sequence[str] = (), period: str = "year", value: str = "y_actual") -> DataFrame:
+    """MAE, RMSE and MAPE of a forecast against actuals paired on calendar year.
+
+    One row per series in the forecast. Pairs come from a left join, so a series
+    without any actual keeps a row with n_test = 0 and NULL metrics.
+    """
+    ks = key_list(keys)
+    left = fc.withColumn(period, F.year("ds"))
+    pairs = left.join(actual.select(*ks, period, value), [*ks, period], "left")
+    return error_metrics(pairs, ks, value)
+
+
 def horizon_mean(fc: DataFrame, after: int, keys: Sequence[str] = ()) -> DataFrame:
     """Mean prediction over rows whose year is after `after`, with their count."""
     ks = key_list(keys)

@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.functions.columns import year_to_date
+from pluvio.functions.columns import MONTHS, round_even, year_to_date
 from pluvio.operators import climatology, forecast
+from pluvio.operators.climatology import to_long
 from pluvio.sources.archive import load_archive
 
 G = ["gauge_id"]
@@ -45,26 +46,68 @@ def forecast_for_year(spark: SparkSession, data_dir: str, target_year: int = 202
     return forecast.forecast_at(fc, target_year, G)
 
 
+def _model_with_actuals(archive: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
+    """Per gauge: the stand-in model and its holdout actuals as a year -> annual map.
+
+    One aggregation over the archive: the fit is restricted to training years by
+    a predicate and the actuals (at most one per calendar year) ride along, so
+    pairing forecasts with actuals needs neither a second scan nor a join.
+    """
+    series = archive.select("gauge_id", "year", "annual", year_to_date("year").alias("ds"))
+    held = F.when((F.col("year") > cutoff) & F.col("annual").isNotNull(), F.struct("year", "annual"))
+    agg = series.groupBy("gauge_id").agg(
+        *forecast.linear_trend_aggs("ds", "annual", F.col("year") <= cutoff),
+        F.map_from_entries(F.collect_list(held)).alias("actuals"),
+    )
+    return agg.filter(F.col("__n") >= 2).select("gauge_id", *forecast.linear_trend_columns(), "actuals")
+
+
+def _paired(archive: DataFrame, cutoff: int = CUTOFF, periods: int = PERIODS) -> DataFrame:
+    """Every stand-in forecast row with the actual of its calendar year (NULL when there is none)."""
+    model = _model_with_actuals(archive, cutoff)
+    fc = forecast.linear_forecast(model.withColumnRenamed("actuals", "__actuals"), G, periods, "year", keep=["__actuals"])
+    return fc.withColumn("y_actual", F.element_at("__actuals", F.year("ds"))).drop("__actuals")
+
+
 def forecast_actual_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast rows paired with holdout actuals of the same calendar year."""
-    gy = load_archive(spark, data_dir)
-    joined = forecast.join_actuals(stand_in_forecast(gy), holdout_actuals(gy), G)
-    return joined.select("gauge_id", "year", "ds", "yhat", "y_actual")
+    pairs = _paired(load_archive(spark, data_dir)).filter(F.col("y_actual").isNotNull())
+    return pairs.select("gauge_id", F.year("ds").alias("year"), "ds", "yhat", "y_actual")
 
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout MAE, RMSE and MAPE of each gauge's forecast."""
-    gy = load_archive(spark, data_dir)
-    err = forecast.forecast_errors(stand_in_forecast(gy), holdout_actuals(gy), G)
-    return err.select("gauge_id", "n_test", "mae", "rmse", "n_mape", "mape")
+    """Holdout MAE, RMSE and MAPE of each gauge's forecast.
+
+    The pairs are formed inside each gauge's row group, so the final per-gauge
+    aggregation reuses the fit's partitioning.
+    """
+    pairs = _paired(load_archive(spark, data_dir))
+    return forecast.error_metrics(pairs, G).select("gauge_id", "n_test", "mae", "rmse", "n_mape", "mape")
 
 
-def monthly_disaggregation(spark: SparkSession, data_dir: str, target_year: int = 2026) -> DataFrame:
-    """The target-year estimate split into months by long-term shares, beside the flat twelfth."""
+def monthly_disaggregation(spark: SparkSession, data_dir: str, target_year: int = 2026, cutoff: int = CUTOFF) -> DataFrame:
+    """The target-year estimate split into months by long-term shares, beside the flat twelfth.
+
+    Shares and the stand-in model come from one aggregation per gauge, and the
+    shares ride along to the target-year row, so the archive is scanned once.
+    """
     gy = load_archive(spark, data_dir)
-    point = forecast.forecast_at(stand_in_forecast(gy), target_year, G)
-    shares = climatology.monthly_shares(gy, G)
-    return forecast.disaggregate(point, shares, G, decimals=1)
+    series = gy.select("gauge_id", "year", "annual", *MONTHS, year_to_date("year").alias("ds"))
+    share_cols = [f"__share_{m}" for m in MONTHS]
+    agg = series.groupBy("gauge_id").agg(
+        *forecast.linear_trend_aggs("ds", "annual", F.col("year") <= cutoff),
+        *[F.try_divide(F.avg(m), F.avg("annual")).alias(c) for m, c in zip(MONTHS, share_cols)],
+    )
+    model = agg.filter(F.col("__n") >= 2).select("gauge_id", *forecast.linear_trend_columns(), *share_cols)
+    fc = forecast.linear_forecast(model, G, PERIODS, "year", keep=share_cols)
+    point = forecast.forecast_at(fc, target_year, G, keep=share_cols)
+    shares = to_long(point, ["gauge_id", "yhat"], share_cols, label="__m", value="share", ordinal="month")
+    return shares.select(
+        "gauge_id",
+        "month",
+        round_even(F.col("share") * F.col("yhat"), 1).alias("month_mm"),
+        round_even(F.col("yhat") / F.lit(12.0), 1).alias("flat_mm"),
+    )
 
 
 def horizon_mean(spark: SparkSession, data_dir: str, after: int = 2015) -> DataFrame:

@@ -219,3 +219,10 @@ def test_select_series(spark):
     df = spark.createDataFrame([(2000, 5.0, "x")], "year int, annual double, other string")
     out = forecast.select_series(df, {"year": "period", "annual": "y"})
     assert out.columns == ["period", "y"] and out.collect()[0] == (2000, 5.0)
+
+
+def test_disaggregate_rounds_half_even(spark):
+    point = spark.createDataFrame([("a", 1200.0), ("b", 100.0)], "k string, yhat double")
+    shares = spark.createDataFrame([("a", 1, 0.5), ("a", 2, None), ("b", 1, 0.00125)], "k string, month int, share double")
+    got = {(r.k, r.month): (r.month_mm, r.flat_mm) for r in forecast.disaggregate(point, shares, ["k"]).collect()}
+    assert got == {("a", 1): (600.0, 100.0), ("a", 2): (None, 100.0), ("b", 1): (0.1, 8.3)}
