@@ -25,7 +25,7 @@ from pluvio.streaming import report_streams
 _MODULES = [archive_analysis, forecast_reports, ingest, national, regimes, regional, report_feed, trend_forecast, report_streams]
 # Public helpers in the job modules that are building blocks rather than jobs.
 _NOT_JOBS = {
-    "gauge_zones", "regional_means", "national_means", "stand_in_forecast", "holdout_actuals", "regimes_of",
+    "gauge_zones", "regional_means", "national_means", "stand_in_forecast", "regimes_of",
     "merge_archive_reports", "monthly_series", "upsert_reports", "read_current", "report_feed_stream",
 }
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.functions.columns import year_to_date
+from pluvio.functions.columns import round_even, year_to_date
 from pluvio.operators._keys import key_list
 
 # Two-sided 80% normal quantile, used for the default prediction band.
@@ -270,8 +270,6 @@ def disaggregate(point: DataFrame, shares: DataFrame, keys: Sequence[str] = (),
     `point` has keys and `yhat` (one row per series); `shares` has keys, `month`
     and `share`. Both results are rounded half to even.
     """
-    from pluvio.functions.columns import round_even
-
     ks = key_list(keys)
     joined = point.select(*ks, F.col("yhat").alias("__f")).join(shares, ks, "inner") if ks else shares.crossJoin(
         F.broadcast(point.select(F.col("yhat").alias("__f")))

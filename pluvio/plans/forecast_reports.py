@@ -33,13 +33,6 @@ def stand_in_forecast(archive: DataFrame, cutoff: int = CUTOFF, periods: int = P
     return forecast.linear_forecast(model, G, periods, "year")
 
 
-def holdout_actuals(archive: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
-    """Non-NULL annual totals after the cutoff, as (gauge_id, year, y_actual)."""
-    return archive.filter((F.col("year") > cutoff) & F.col("annual").isNotNull()).select(
-        "gauge_id", "year", F.col("annual").alias("y_actual")
-    )
-
-
 def forecast_for_year(spark: SparkSession, data_dir: str, target_year: int = 2026) -> DataFrame:
     """Each gauge's estimate and 80% bounds for the target year, from its earliest row in that year."""
     fc = stand_in_forecast(load_archive(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions.columns import MEASURES, mean_round_even
-from pluvio.operators import anomalies, describe
+from pluvio.operators import anomalies, climatology, describe, windows
 from pluvio.operators.climatology import average_regions
 from pluvio.sources.archive import load_archive
 from pluvio.sources.store import Outputs, load_or_build, write_table
@@ -120,3 +120,43 @@ def subdivision_summary_build(spark: SparkSession, data_dir: str, out_dir: str |
     summary = regional_means(load_archive(spark, data_dir), gauges)
     write_table(summary.sortWithinPartitions("subdivision_id", "year"), path)
     return spark.read.parquet(path)
+
+
+def subdivision_rolling_mean(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:
+    """Ten-row trailing mean of each subdivision's regional annual series.
+
+    The regional value of a (subdivision, year) is the mean of its gauges'
+    non-NULL annual totals; years without any are absent and skipped, and the
+    mean is NULL until ten complete rows exist. The hot subdivision only meets
+    partial aggregates: the window runs over at most one row per year.
+    """
+    gy = load_archive(spark, data_dir).select("gauge_id", "year", "annual")
+    gauges = read_table(spark, data_dir, "gauges").select("gauge_id", "subdivision_id")
+    regional = (
+        gy.join(gauges, "gauge_id", "inner")
+        .groupBy("subdivision_id", "year")
+        .agg(F.avg("annual").alias("value"))
+        .filter(F.col("value").isNotNull())
+    )
+    return windows.rolling_mean(regional, "value", "year", ["subdivision_id"], window)
+
+
+def zone_seasonal_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of each supplied season total per climatic zone, pooling the zone's gauge-years.
+
+    Sums and counts are taken per gauge first, so the join with the zone table
+    moves one row per gauge.
+    """
+    from pluvio.functions.columns import SEASONS
+
+    gy = load_archive(spark, data_dir)
+    per_gauge = gy.groupBy("gauge_id").agg(
+        *[F.sum(c).alias(f"s_{c}") for c in SEASONS], *[F.count(c).alias(f"n_{c}") for c in SEASONS]
+    )
+    z = per_gauge.join(gauge_zones(spark, data_dir), "gauge_id", "inner").groupBy("zone").agg(
+        *[F.sum(f"s_{c}").alias(f"s_{c}") for c in SEASONS], *[F.sum(f"n_{c}").alias(f"n_{c}") for c in SEASONS]
+    )
+    wide = z.select("zone", *[F.try_divide(F.col(f"s_{c}"), F.col(f"n_{c}").cast("double")).alias(c) for c in SEASONS])
+    return climatology.to_long(wide, ["zone"], SEASONS, label="season", value="mean_mm", ordinal="season_order").select(
+        "zone", "season", "season_order", "mean_mm"
+    )

@@ -133,3 +133,15 @@ def report_lag_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: in
     return lag.groupBy("channel").agg(F.count(F.lit(1)).alias("n"), q.alias("__q")).select(
         "channel", "n", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p95")
     )
+
+
+def report_monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-term mean of effective monthly rainfall per gauge and calendar month, from the report feed.
+
+    The feed counterpart of the archive's monthly climatology: n_years counts the
+    years with a non-NULL effective value; mean_mm is their mean.
+    """
+    eff = _effective(spark, data_dir)
+    return eff.groupBy("gauge_id", "month").agg(
+        F.count("rain_mm").alias("n_years"), F.avg("rain_mm").alias("mean_mm")
+    )
