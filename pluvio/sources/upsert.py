@@ -47,8 +47,10 @@ def upsert_partitions(
             cond = term if cond is None else cond | term
         touched = current.filter(cond)
     merged = merge(touched, batch)
-    shared_dir(spark)
-    merged = merged.checkpoint(eager=True)
+    if touched is not None:
+        # The rewrite reads the partitions it replaces: cut the lineage first.
+        shared_dir(spark)
+        merged = merged.checkpoint(eager=True)
     (
         merged.repartition(*[F.col(c) for c in partition_cols])
         .write.mode("overwrite")
