@@ -69,7 +69,9 @@ def _upsert_current(batch: DataFrame, path: str) -> list[tuple[int, int]]:
     return [(r[0], r[1]) for r in rows.select("year", "month").distinct().collect()]
 
 
-def report_stream_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def report_stream_latest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Keep a current-reports table up to date from the feed stream and return it.
 
     Each micro-batch is merged into the table partition by partition; the merge
@@ -82,7 +84,8 @@ def report_stream_latest(spark: SparkSession, data_dir: str, out_dir: str | None
     def apply(batch: DataFrame, batch_id: int) -> None:
         _upsert_current(batch, path)
 
-    _run(report_feed_stream(spark, data_dir).writeStream.foreachBatch(apply), out.stream_state("report_stream_latest"))
+    feed = report_feed_stream(spark, data_dir, max_files_per_trigger)
+    _run(feed.writeStream.foreachBatch(apply), out.stream_state("report_stream_latest"))
     current = read_or_none(spark, path)
     if current is None:
         return spark.createDataFrame([], read_table(spark, data_dir, "monthly_reports").select(*CURRENT_COLUMNS).schema)
@@ -97,7 +100,9 @@ def _period_means(current: DataFrame, gauges: DataFrame) -> DataFrame:
     )
 
 
-def stream_subdivision_month_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_subdivision_month_means(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Mean monthly rainfall per subdivision, maintained from the feed stream.
 
     Each micro-batch is upserted into a current-reports table; then the means of
@@ -123,7 +128,8 @@ def stream_subdivision_month_means(spark: SparkSession, data_dir: str, out_dir:
         fresh = _period_means(current, gauges)
         upsert_partitions(batch.sparkSession, fresh, means_path, ["year", "month"], lambda old, new: new)
 
-    _run(report_feed_stream(spark, data_dir).writeStream.foreachBatch(apply), out.stream_state("stream_subdivision_month_means"))
+    feed = report_feed_stream(spark, data_dir, max_files_per_trigger)
+    _run(feed.writeStream.foreachBatch(apply), out.stream_state("stream_subdivision_month_means"))
     means = read_or_none(spark, means_path)
     schema = "subdivision_id bigint, year int, month int, n_gauges bigint, mean_mm double"
     if means is None:
@@ -132,7 +138,12 @@ def stream_subdivision_month_means(spark: SparkSession, data_dir: str, out_dir:
 
 
 def stream_late_report_counts(
-    spark: SparkSession, data_dir: str, late_days: int = 30, dedupe_delay: str = "1 day", out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    late_days: int = 30,
+    dedupe_delay: str = "1 day",
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Received and late reports per channel and receipt month, from the feed stream.
 
@@ -147,7 +158,7 @@ def stream_late_report_counts(
     path = out.path("late_report_counts")
     late = lateness_micros() > F.lit(late_days * DAY_MICROS)
     counts = (
-        report_feed_stream(spark, data_dir)
+        report_feed_stream(spark, data_dir, max_files_per_trigger)
         .withWatermark("reported_at", dedupe_delay)
         .dropDuplicatesWithinWatermark(["report_id"])
         .select(
@@ -170,12 +181,17 @@ def stream_late_report_counts(
 
 
 def stream_watermarked_month_totals(
-    spark: SparkSession, data_dir: str, allowance_days: int = 30, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    allowance_days: int = 30,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Monthly subdivision totals that close `allowance_days` after each month ends.
 
     Reports received later than the allowance after their period end are
-    dropped, decided on receipt time. Within the allowance each gauge
+    dropped, decided on receipt time, as are reports received before the
+    period ends. Within the allowance each gauge
     contributes its superseding report. A month's totals are emitted once the
     watermark passes it, through the exactly-once Parquet file sink.
     Columns: subdivision_id, year, month, n_gauges, total_mm.
@@ -183,9 +199,13 @@ def stream_watermarked_month_totals(
     out = Outputs(spark, data_dir, out_dir)
     path = out.path("watermarked_month_totals")
     gauges = read_table(spark, data_dir, "gauges").select("gauge_id", F.col("subdivision_id").alias("gauge_subdivision"))
-    feed = report_feed_stream(spark, data_dir)
+    feed = report_feed_stream(spark, data_dir, max_files_per_trigger)
     end = period_end_micros("year", "month")
-    on_time = F.unix_micros("reported_at") <= end + F.lit(allowance_days * DAY_MICROS)
+    received = F.unix_micros("reported_at")
+    # Reports received before their month ends are invalid; leaving them out also keeps the
+    # watermark (latest period end seen, minus the allowance) behind every receipt time, so no
+    # on-time report is ever dropped as late, whatever the micro-batch boundaries.
+    on_time = (received >= end) & (received <= end + F.lit(allowance_days * DAY_MICROS))
     rows = (
         feed.filter(on_time)
         .withColumn("period_end", F.timestamp_micros(end))

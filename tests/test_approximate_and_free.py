@@ -66,22 +66,42 @@ def test_report_lag_quantiles_within_rank_tolerance(spark, data_root):
             assert below <= q + 0.01 and at_or_below >= q - 0.01
 
 
+def _split_feed(spark, src, dst):
+    """Copy the tables, with the report feed cut into one file per receipt year (arrival order)."""
+    from pyspark.sql import functions as F
+
+    mr = spark.read.parquet(os.path.join(src, "monthly_reports.parquet")).withColumn("__y", F.year("reported_at"))
+    for (y,) in mr.select("__y").distinct().orderBy("__y").collect():
+        mr.filter(F.col("__y") == y).drop("__y").coalesce(1).write.mode("append").parquet(os.path.join(dst, "monthly_reports.parquet"))
+    for t in ("gauges", "subdivisions"):
+        spark.read.parquet(os.path.join(src, f"{t}.parquet")).write.parquet(os.path.join(dst, f"{t}.parquet"))
+
+
 def test_watermarked_totals_match_brute_force(spark, data_root, out_dir):
     d = os.path.join(data_root, "sf0.01")
     got = {(r.subdivision_id, r.year, r.month): (r.n_gauges, r.total_mm) for r in
            report_streams.stream_watermarked_month_totals(spark, d, allowance_days=30, out_dir=out_dir).collect()}
+    split = os.path.join(out_dir, "split")
+    _split_feed(spark, d, split)
+    got_split = {
+        (r.subdivision_id, r.year, r.month): (r.n_gauges, r.total_mm)
+        for r in report_streams.stream_watermarked_month_totals(
+            spark, split, allowance_days=30, out_dir=out_dir, max_files_per_trigger=1
+        ).collect()
+    }
     want = dict(((s, y, m), (n, t)) for s, y, m, n, t in _duck(d, """
         WITH ontime AS (
           SELECT r.*, g.subdivision_id AS gsub FROM monthly_reports r JOIN gauges g USING (gauge_id)
-          WHERE epoch_us(r.reported_at) <= epoch_us(make_timestamp(CAST(r.year + r.month // 12 AS BIGINT),
-                 CAST(r.month % 12 + 1 AS BIGINT), 1, 0, 0, 0)) + 30 * 86400000000),
+          WHERE epoch_us(r.reported_at) - epoch_us(make_timestamp(CAST(r.year + r.month // 12 AS BIGINT),
+                 CAST(r.month % 12 + 1 AS BIGINT), 1, 0, 0, 0)) BETWEEN 0 AND 30 * 86400000000),
         eff AS (SELECT gsub, gauge_id, year, month,
                   arg_max_null(rain_mm, (revision, reported_at, report_id)) AS rain_mm FROM ontime GROUP BY ALL)
         SELECT gsub, year, month, count(rain_mm), sum(rain_mm) FROM eff GROUP BY ALL"""))
-    assert got, "some months must close within the feed"
-    for k, (n, t) in got.items():
-        wn, wt = want[k]
-        assert n == wn and (t is None and wt is None or abs(t - wt) < 1e-6)
+    assert got and got_split, "some months must close within the feed"
+    for result in (got, got_split):
+        for k, (n, t) in result.items():
+            wn, wt = want[k]
+            assert n == wn and (t is None and wt is None or abs(t - wt) < 1e-6)
 
 
 def test_regime_forecast_report(spark, data_root, out_dir):

@@ -106,11 +106,17 @@ def test_stream_feed_in_several_files_gives_the_same_tables(spark, data_root, ou
         spark.read.parquet(os.path.join(src, f"{t}.parquet")).write.parquet(os.path.join(feed_dir, f"{t}.parquet"))
     stream = report_streams.report_feed_stream(spark, feed_dir, max_files_per_trigger=1)
     assert stream.isStreaming
-    got = sorted(tuple(r) for r in report_streams.stream_subdivision_month_means(spark, feed_dir, out_dir=out_dir).collect())
+    got = sorted(
+        tuple(r)
+        for r in report_streams.stream_subdivision_month_means(spark, feed_dir, out_dir=out_dir, max_files_per_trigger=1).collect()
+    )
     want = sorted(tuple(r) for r in report_streams.stream_subdivision_month_means(spark, src, out_dir=out_dir).collect())
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert g[:4] == w[:4] and abs(g[4] - w[4]) < 1e-9
-    late_split = sorted(tuple(r) for r in report_streams.stream_late_report_counts(spark, feed_dir, out_dir=out_dir).collect())
+    late_split = sorted(
+        tuple(r)
+        for r in report_streams.stream_late_report_counts(spark, feed_dir, out_dir=out_dir, max_files_per_trigger=1).collect()
+    )
     late_whole = sorted(tuple(r) for r in report_streams.stream_late_report_counts(spark, src, out_dir=out_dir).collect())
     assert late_split == late_whole
