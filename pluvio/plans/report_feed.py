@@ -86,13 +86,13 @@ def report_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored.select("report_id", "status", "reason")
 
 
-def upsert_reports(spark: SparkSession, batch: DataFrame, table_path: str) -> int:
+def upsert_reports(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     """Upsert a batch of received reports into the current-reports table at `table_path`.
 
     The table is partitioned by (year, month); only touched periods are
     rewritten. Re-applying a batch leaves the table unchanged.
     """
-    return upsert_partitions(spark, batch.select(*CURRENT_COLUMNS), table_path, ["year", "month"], merge_current)
+    upsert_partitions(spark, batch.select(*CURRENT_COLUMNS), table_path, ["year", "month"], merge_current)
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:

@@ -25,37 +25,40 @@ def upsert_partitions(
     table_path: str,
     partition_cols: Sequence[str],
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-) -> int:
-    """Merge `batch` into the table at `table_path`; returns the number of partitions rewritten.
+) -> None:
+    """Merge `batch` into the table at `table_path`.
 
     `merge(old_rows_or_None, batch)` must return the new rows of the touched
     partitions and be idempotent, so that a retried or replayed batch leaves the
-    table unchanged.
+    table unchanged. A table that does not exist yet is written straight from
+    `merge(None, batch)`, without reading anything back.
     """
+    current = read_or_none(spark, table_path)
+    if current is None:
+        _write_partitions(merge(None, batch), table_path, partition_cols)
+        return
     parts = [list(r) for r in batch.select(*partition_cols).distinct().collect()]
     if not parts:
-        return 0
-    current = read_or_none(spark, table_path)
-    touched = None
-    if current is not None:
-        cond = None
-        for vals in parts:
-            term = None
-            for c, v in zip(partition_cols, vals):
-                t = F.col(c) == F.lit(v)
-                term = t if term is None else term & t
-            cond = term if cond is None else cond | term
-        touched = current.filter(cond)
-    merged = merge(touched, batch)
-    if touched is not None:
-        # The rewrite reads the partitions it replaces: cut the lineage first.
-        shared_dir(spark)
-        merged = merged.checkpoint(eager=True)
+        return
+    cond = None
+    for vals in parts:
+        term = None
+        for c, v in zip(partition_cols, vals):
+            t = F.col(c) == F.lit(v)
+            term = t if term is None else term & t
+        cond = term if cond is None else cond | term
+    merged = merge(current.filter(cond), batch)
+    # The rewrite reads the partitions it replaces: cut the lineage first.
+    shared_dir(spark)
+    _write_partitions(merged.checkpoint(eager=True), table_path, partition_cols)
+
+
+def _write_partitions(rows: DataFrame, table_path: str, partition_cols: Sequence[str]) -> None:
+    """Overwrite exactly the partitions present in `rows`, one task per partition value."""
     (
-        merged.repartition(*[F.col(c) for c in partition_cols])
+        rows.repartition(*[F.col(c) for c in partition_cols])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(table_path)
     )
-    return len(parts)
