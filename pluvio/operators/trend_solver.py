@@ -90,9 +90,9 @@ def fit_arrays(
     cp: np.ndarray,
     cpmask: np.ndarray,
     tau: float = 0.5,
-    max_outer: int = 30,
+    max_outer: int = 200,
     max_inner: int = 4000,
-    tol: float = 1e-6,
+    tol: float = 1e-7,
 ) -> dict[str, np.ndarray]:
     """Fit a batch of padded series at once.
 
@@ -123,19 +123,26 @@ def fit_arrays(
     u = np.zeros((b, p))
     rho = np.maximum(np.trace(gram, axis1=1, axis2=2) / p, 1e-6) * 0.1
     converged = np.zeros(b, dtype=bool)
+    act = np.arange(b)
     for _ in range(max_outer):
-        ridge = np.zeros((b, p))
-        ridge[:, :2] = sigma2[:, None] / 25.0
+        # Only series whose (coefficients, sigma) pair has not settled keep iterating.
+        s2 = sigma2[act]
+        ridge = np.zeros((len(act), p))
+        ridge[:, :2] = s2[:, None] / 25.0
         # Multiplying the objective by sigma^2 gives weight sigma^2 / tau on |delta|.
-        l1 = (sigma2 / tau)[:, None] * delta_mask
-        base = gram + ridge[:, :, None] * eye
-        z, u, rho, inner_ok = _admm_lasso(base, xty, z, u, rho, l1, tol, max_inner)
-        rss = rss_of(z)
-        new_sigma2 = np.maximum(2.0 * rss / (n + np.sqrt(n * n + 16.0 * rss)), 1e-10)
-        change = np.abs(new_sigma2 - sigma2) / sigma2
-        sigma2 = new_sigma2
-        converged = inner_ok & (change < 1e-5)
-        if converged.all():
+        l1 = (s2 / tau)[:, None] * delta_mask[act]
+        base = gram[act] + ridge[:, :, None] * eye
+        za, ua, ra, inner_ok = _admm_lasso(base, xty[act], z[act], u[act], rho[act], l1, tol, max_inner)
+        z[act], u[act], rho[act] = za, ua, ra
+        rss = rss_of(z)[act]
+        n_a = n[act]
+        new_s2 = np.maximum(2.0 * rss / (n_a + np.sqrt(n_a * n_a + 16.0 * rss)), 1e-10)
+        change = np.abs(new_s2 - s2) / s2
+        sigma2[act] = new_s2
+        done = inner_ok & (change < 1e-5)
+        converged[act] = done
+        act = act[~done]
+        if len(act) == 0:
             break
     rss = rss_of(z)
     sigma = np.sqrt(sigma2)
