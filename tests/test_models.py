@@ -160,3 +160,37 @@ def test_rainfall_regimes_fixed_point(spark, data_root):
     for r in mix:
         tot[r.zone] = tot.get(r.zone, 0.0) + r.share
     assert all(abs(v - 1.0) < 1e-9 for v in tot.values())
+
+
+def test_solver_meets_optimality_conditions():
+    from pluvio.operators import trend_solver as ts
+
+    rng = np.random.default_rng(3)
+    n = 80
+    t = np.linspace(0, 1, n)[None, :].repeat(4, axis=0)
+    y = 0.6 + 0.2 * t - 0.3 * np.maximum(t - 0.5, 0) + rng.normal(0, 0.05, t.shape)
+    y = y / np.abs(y).max(axis=1, keepdims=True)
+    mask = np.ones_like(t)
+    cpi = ts.changepoint_positions(n)
+    cp = t[:, cpi]
+    cpm = np.ones_like(cp)
+    fit = ts.fit_arrays(t, y, mask, cp, cpm, tau=0.5)
+    assert fit["converged"].all()
+    x = ts._design(t, mask, cp, cpm)
+    for b in range(t.shape[0]):
+        beta = np.concatenate([[fit["k"][b], fit["m"][b]], fit["delta"][b]])
+        s2 = fit["sigma"][b] ** 2
+        resid = y[b] - x[b] @ beta
+        # Gradient of RSS/2 + sigma^2 * ((k^2 + m^2) / 50 + sum|delta| / tau) in the coefficients.
+        grad = -x[b].T @ resid
+        grad[:2] += s2 * beta[:2] / 25.0
+        l1 = s2 / 0.5
+        scale = np.abs(x[b].T @ y[b]).max()
+        assert np.all(np.abs(grad[:2]) <= 1e-4 * scale)
+        d, gd = beta[2:], grad[2:]
+        nz = np.abs(d) > 1e-10
+        assert np.all(np.abs(gd[nz] + l1 * np.sign(d[nz])) <= 1e-4 * scale)
+        assert np.all(np.abs(gd[~nz]) <= l1 + 1e-4 * scale)
+        # sigma solves 4 s^2 + n s - RSS = 0 with s = sigma^2.
+        rss = float(resid @ resid)
+        assert abs(4 * s2 * s2 + n * s2 - rss) <= 1e-6 * max(rss, 1e-12) + 1e-12
