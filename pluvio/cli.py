@@ -27,6 +27,7 @@ _MODULES = [archive_analysis, forecast_reports, ingest, national, regimes, regio
 _NOT_JOBS = {
     "gauge_zones", "regional_means", "national_means", "stand_in_forecast", "regimes_of",
     "merge_archive_reports", "monthly_series", "upsert_reports", "read_current", "report_feed_stream",
+    "headline_of", "backtest_of", "forecast_full_of",
 }
 
 

@@ -134,14 +134,18 @@ def band_outline(spark: SparkSession, data_dir: str, after: int = 2015) -> DataF
 
 
 def headline_summary(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF, periods: int = PERIODS) -> DataFrame:
-    """Per gauge: mean annual, wettest and driest years, monsoon share, last forecast year and value.
+    """Per gauge: mean annual, wettest and driest years, monsoon share, last forecast year and value."""
+    return headline_of(load_archive(spark, data_dir), cutoff, periods)
+
+
+def headline_of(gy: DataFrame, cutoff: int = CUTOFF, periods: int = PERIODS) -> DataFrame:
+    """Headline rows from a clean archive.
 
     The statistics and the stand-in model come from one aggregation per gauge
     (the fit is restricted to training years by a predicate, not a filter), so
-    the archive is scanned and de-duplicated once; the forecast rows are then
-    exploded from that same row.
+    the archive is scanned and de-duplicated once; the last forecast date comes
+    from the same calendar rule on that row.
     """
-    gy = load_archive(spark, data_dir)
     series = gy.select("gauge_id", "year", "annual", "jun_sep", year_to_date("year").alias("ds"))
     per_gauge = series.groupBy("gauge_id").agg(
         F.avg("annual").alias("mean_annual"),

@@ -64,8 +64,13 @@ def backtest_forecast(
     (``backtest_metrics``); returns the metrics: n_train, n_test, mae, rmse and
     mape (percent, over non-zero actuals). No refit uses test years.
     """
-    out = Outputs(spark, data_dir, out_dir)
     gy = materialize(load_archive(spark, data_dir).select("gauge_id", "year", "annual"))
+    return backtest_of(gy, Outputs(spark, data_dir, out_dir), cutoff, periods)
+
+
+def backtest_of(gy: DataFrame, out: Outputs, cutoff: int = CUTOFF, periods: int = PERIODS) -> DataFrame:
+    """The backtest from a clean archive (gauge_id, year, annual), writing under `out`."""
+    spark = gy.sparkSession
     train = forecast.model_input(gy, G).filter(F.year("ds") <= cutoff)
     model = fit_changepoint_trend(train, G)
     fc = predict_trend(model, G, periods, "year").select("gauge_id", "ds", "yhat", "yhat_lower", "yhat_upper")
@@ -87,10 +92,14 @@ def forecast_full(spark: SparkSession, data_dir: str, periods: int = PERIODS, ou
 
     Writes the forecast table (``forecast_full``) and returns it.
     """
-    out = Outputs(spark, data_dir, out_dir)
-    model = fit_changepoint_trend(_annual_series(spark, data_dir, None), G)
+    return forecast_full_of(load_archive(spark, data_dir), Outputs(spark, data_dir, out_dir), periods)
+
+
+def forecast_full_of(gy: DataFrame, out: Outputs, periods: int = PERIODS) -> DataFrame:
+    """The full-history forecast from a clean archive, writing under `out`."""
+    model = fit_changepoint_trend(forecast.model_input(gy, G), G)
     write_table(_with_year(predict_trend(model, G, periods, "year")), out.path("forecast_full"))
-    return spark.read.parquet(out.path("forecast_full"))
+    return gy.sparkSession.read.parquet(out.path("forecast_full"))
 
 
 def monthly_series(reports: DataFrame, last_year: int = 2024) -> DataFrame:
