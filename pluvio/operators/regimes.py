@@ -45,7 +45,7 @@ def cluster_periods(
     features: Sequence[str],
     k: int = 3,
     seed: int = 42,
-    max_iter: int = 300,
+    max_iter: int = 1000,
     cluster: str = "cluster",
 ) -> DataFrame:
     """Euclidean k-means over the rows whose features are all non-NULL; one model for all rows.
