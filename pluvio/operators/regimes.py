@@ -68,9 +68,16 @@ def cluster_periods(
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     vec = VectorAssembler(inputCols=list(features), outputCol="__features").transform(full)
     vec = vec.select("__features").repartition(parallelism)
-    model = KMeans(
-        k=k, seed=seed, maxIter=max_iter, tol=0.0, initSteps=5, featuresCol="__features", predictionCol="__cluster"
-    ).fit(vec)
+    for attempt in range(5):
+        model = KMeans(
+            k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0, initSteps=5,
+            featuresCol="__features", predictionCol="__cluster",
+        ).fit(vec)
+        # A centre left without members breaks the partition into k regimes; the
+        # training summary already holds the sizes, so retrying costs nothing
+        # unless it happens. Fewer than k distinct points cannot fill k clusters.
+        if min(model.summary.clusterSizes) > 0:
+            break
     # transform keeps every input column, so the rows need no join back.
     clustered = model.transform(VectorAssembler(inputCols=list(features), outputCol="__features").transform(full))
     clustered = clustered.withColumn(cluster, F.col("__cluster").cast("int")).drop("__features", "__cluster")
