@@ -28,6 +28,7 @@ on the model row, with no Python.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -149,8 +150,6 @@ def predict_trend(model: DataFrame, keys: Sequence[str] = (), periods: int = 45,
 
 def _normal_quantile(p: float) -> float:
     """Inverse standard normal CDF by bisection on erf (for non-default band widths)."""
-    import math
-
     lo, hi = -10.0, 10.0
     for _ in range(200):
         mid = (lo + hi) / 2.0

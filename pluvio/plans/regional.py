@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.functions.columns import MEASURES, mean_round_even
+from pluvio.functions.columns import MEASURES, SEASONS, mean_round_even
 from pluvio.operators import anomalies, climatology, describe, windows
 from pluvio.operators.climatology import average_regions
 from pluvio.sources.archive import load_archive
@@ -147,8 +147,6 @@ def zone_seasonal_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     Sums and counts are taken per gauge first, so the join with the zone table
     moves one row per gauge.
     """
-    from pluvio.functions.columns import SEASONS
-
     gy = load_archive(spark, data_dir)
     per_gauge = gy.groupBy("gauge_id").agg(
         *[F.sum(c).alias(f"s_{c}") for c in SEASONS], *[F.count(c).alias(f"n_{c}") for c in SEASONS]
