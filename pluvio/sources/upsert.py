@@ -37,22 +37,24 @@ def upsert_partitions(
     if current is None:
         _write_partitions(merge(None, batch), table_path, partition_cols)
         return
-    parts = [list(r) for r in batch.select(*partition_cols).distinct().collect()]
+    key = _partition_key(partition_cols)
+    parts = [r[0] for r in batch.select(key).distinct().collect()]
     if not parts:
         return
-    cond = None
-    for vals in parts:
-        term = None
-        for c, v in zip(partition_cols, vals):
-            t = F.col(c) == F.lit(v)
-            term = t if term is None else term & t
-        cond = term if cond is None else cond | term
-    merged = merge(current.filter(cond), batch)
+    # A flat IN over the partition key keeps the filter small however many
+    # partitions a batch touches; it refers to partition columns only, so it
+    # prunes the scan to those partitions.
+    merged = merge(current.filter(key.isin(parts)), batch)
     # The rewrite reads the partitions it replaces: cut the lineage first.
     shared_dir(spark)
     _write_partitions(merged.checkpoint(eager=True), table_path, partition_cols)
 
 
+def _partition_key(partition_cols: Sequence[str]):
+    """One string per partition value combination (partition values are never NULL here)."""
+    return F.concat_ws("/", *[F.col(c).cast("string") for c in partition_cols])
+
+
 def _write_partitions(rows: DataFrame, table_path: str, partition_cols: Sequence[str]) -> None:
     """Overwrite exactly the partitions present in `rows`, one task per partition value."""
     (
