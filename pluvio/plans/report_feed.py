@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.columns import MONTHS
 from pluvio.operators import anomalies, windows
-from pluvio.operators.climatology import to_long
 from pluvio.operators.reports import (
     CURRENT_COLUMNS,
     completeness,
@@ -54,15 +53,29 @@ def monthly_report_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_report_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive month values beside effective reports for the same gauge and month, with the difference."""
-    gy = load_archive(spark, data_dir)
-    months = to_long(gy, ["gauge_id", "year"], MONTHS, label="__name", value="archive_mm", ordinal="month")
-    months = months.filter(F.col("archive_mm").isNotNull()).drop("__name")
-    eff = _effective(spark, data_dir).filter(F.col("rain_mm").isNotNull()).select(
-        "gauge_id", "year", "month", F.col("rain_mm").alias("report_mm")
+    """Archive month values beside effective reports for the same gauge and month, with the difference.
+
+    The reports are pivoted to one row per gauge-year and joined to the archive
+    on (gauge_id, year), the archive's de-duplication key, so the archive side
+    moves one row per gauge-year and only matched rows are unpivoted to months.
+    """
+    gy = load_archive(spark, data_dir).select("gauge_id", "year", *MONTHS)
+    eff = _effective(spark, data_dir).filter(F.col("rain_mm").isNotNull())
+    wide = eff.groupBy("gauge_id", "year").agg(
+        *[F.max(F.when(F.col("month") == i + 1, F.col("rain_mm"))).alias(f"__r_{m}") for i, m in enumerate(MONTHS)]
+    )
+    j = gy.join(wide, ["gauge_id", "year"], "inner")
+    pairs = F.array(
+        *[
+            F.struct(F.lit(i + 1).alias("month"), F.col(m).alias("archive_mm"), F.col(f"__r_{m}").alias("report_mm"))
+            for i, m in enumerate(MONTHS)
+        ]
+    )
+    months = j.select("gauge_id", "year", F.inline(pairs))
+    months = months.filter(F.col("archive_mm").isNotNull() & F.col("report_mm").isNotNull())
+    return months.select(
+        "gauge_id", "year", "month", "archive_mm", "report_mm", (F.col("report_mm") - F.col("archive_mm")).alias("diff")
     )
-    j = months.join(eff, ["gauge_id", "year", "month"], "inner")
-    return j.select("gauge_id", "year", "month", "archive_mm", "report_mm", (F.col("report_mm") - F.col("archive_mm")).alias("diff"))
 
 
 def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
