@@ -120,3 +120,17 @@ def test_stream_feed_in_several_files_gives_the_same_tables(spark, data_root, ou
     )
     late_whole = sorted(tuple(r) for r in report_streams.stream_late_report_counts(spark, src, out_dir=out_dir).collect())
     assert late_split == late_whole
+
+
+def test_stateful_streams_resume_without_double_counting(spark, data_root, out_dir):
+    data_dir = os.path.join(data_root, "sf0.001")
+    late1 = sorted(tuple(r) for r in report_streams.stream_late_report_counts(spark, data_dir, out_dir=out_dir).collect())
+    late2 = sorted(tuple(r) for r in report_streams.stream_late_report_counts(spark, data_dir, out_dir=out_dir).collect())
+    assert late1 == late2 and sum(r[2] for r in late1) == spark.read.parquet(
+        os.path.join(data_dir, "monthly_reports.parquet")
+    ).select("report_id").distinct().count()
+    tot1 = sorted(tuple(r) for r in report_streams.stream_watermarked_month_totals(spark, data_dir, out_dir=out_dir).collect())
+    tot2 = sorted(tuple(r) for r in report_streams.stream_watermarked_month_totals(spark, data_dir, out_dir=out_dir).collect())
+    assert tot1 == tot2
+    keys = [(r[0], r[1], r[2]) for r in tot1]
+    assert len(keys) == len(set(keys))
