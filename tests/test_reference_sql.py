@@ -22,3 +22,28 @@ def test_job_matches_reference_sql(spark, data_root, out_dir, name, dataset):
     cols, expected = duck_rows(data_dir, STATEMENTS[name])
     diff = compare(df.columns, rows, cols, expected)
     assert diff is None, diff
+
+
+TIME_DEPENDENT = [
+    "stream_late_report_counts",
+    "report_validation",
+    "report_latest_upsert",
+    "report_completeness",
+    "future_calendar",
+    "forecast_for_year",
+]
+
+
+@pytest.mark.parametrize("name", TIME_DEPENDENT)
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, out_dir, name):
+    data_dir = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        fn = jobs()[name]
+        df = fn(spark, data_dir, out_dir=out_dir) if "out_dir" in fn.__code__.co_varnames else fn(spark, data_dir)
+        rows = [tuple(r) for r in df.collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    cols, expected = duck_rows(data_dir, STATEMENTS[name])
+    assert compare(df.columns, rows, cols, expected) is None
