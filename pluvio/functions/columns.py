@@ -91,7 +91,7 @@ def days_in_month(year: str | Column, month: str | Column) -> Column:
     # Days per month, January to December, in a common year.
     common = F.array(*[F.lit(d) for d in (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)])
     m = _col(month)
-    base = F.when((m >= 1) & (m <= 12), F.element_at(common, m.cast("int")))
+    base = F.when((m >= 1) & (m <= 12), F.try_element_at(common, m.cast("int")))
     return F.when((m == 2) & leap, F.lit(29)).otherwise(base)
 
 

@@ -103,7 +103,7 @@ def label_regimes(
         .withColumn("__rank", F.row_number().over(Window.orderBy(F.col("__score").desc(), F.col(cluster))))
     )
     names = F.array(*[F.lit(x) for x in labels])
-    ranks = ranks.select(cluster, F.element_at(names, F.col("__rank").cast("int")).alias(category))
+    ranks = ranks.select(cluster, F.try_element_at(names, F.col("__rank").cast("int")).alias(category))
     return df.join(F.broadcast(ranks), cluster, "left")
 
 

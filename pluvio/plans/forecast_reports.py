@@ -59,7 +59,7 @@ def _paired(archive: DataFrame, cutoff: int = CUTOFF, periods: int = PERIODS) ->
     """Every stand-in forecast row with the actual of its calendar year (NULL when there is none)."""
     model = _model_with_actuals(archive, cutoff)
     fc = forecast.linear_forecast(model.withColumnRenamed("actuals", "__actuals"), G, periods, "year", keep=["__actuals"])
-    return fc.withColumn("y_actual", F.element_at("__actuals", F.year("ds"))).drop("__actuals")
+    return fc.withColumn("y_actual", F.try_element_at("__actuals", F.year("ds"))).drop("__actuals")
 
 
 def forecast_actual_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def headline_of(gy: DataFrame, cutoff: int = CUTOFF, periods: int = PERIODS) ->
     # The latest calendar date is the last future date; the line is evaluated there.
     has_model = F.col("__n") >= 2
     model = per_gauge.select("*", *forecast.linear_trend_columns())
-    last_ds = F.element_at(forecast.future_dates(F.array_max("history"), periods, "year"), -1)
+    last_ds = F.try_element_at(forecast.future_dates(F.array_max("history"), periods, "year"), F.lit(-1))
     last_year = F.when(has_model, F.year(last_ds))
     return model.filter(F.col("mean_annual").isNotNull()).select(
         "gauge_id",
