@@ -226,3 +226,27 @@ def test_disaggregate_rounds_half_even(spark):
     shares = spark.createDataFrame([("a", 1, 0.5), ("a", 2, None), ("b", 1, 0.00125)], "k string, month int, share double")
     got = {(r.k, r.month): (r.month_mm, r.flat_mm) for r in forecast.disaggregate(point, shares, ["k"]).collect()}
     assert got == {("a", 1): (600.0, 100.0), ("a", 2): (None, 100.0), ("b", 1): (0.1, 8.3)}
+
+
+def test_period_start_calendars(spark):
+    df = spark.createDataFrame([("a", D(1999, 1, 1), 1.0), ("a", D(2000, 1, 1), 2.0)], "k string, ds date, y double")
+    years = [r.ds for r in forecast.future_calendar(df, ["k"], 3, "year_start").collect() if r.is_future]
+    assert sorted(years) == [D(2001, 1, 1), D(2002, 1, 1), D(2003, 1, 1)]
+    months = [r.ds for r in forecast.future_calendar(df, ["k"], 2, "month_start").collect() if r.is_future]
+    assert sorted(months) == [D(2000, 2, 1), D(2000, 3, 1)]
+
+
+def test_head_rows_and_split(spark):
+    df = spark.createDataFrame([("a", 1990 + i, float(i)) for i in range(8)] + [("b", 2001, 1.0)], "k string, year int, v double")
+    got = forecast.head_rows(df, "year", ["k"], 3).orderBy("k", "pos").collect()
+    assert [(r.k, r.year, r.pos) for r in got] == [("a", 1990, 1), ("a", 1991, 2), ("a", 1992, 3), ("b", 2001, 1)]
+    series = forecast.model_input(df.withColumnRenamed("v", "annual"), ["k"])
+    split = {(r.k, r.ds.year): r.split for r in forecast.time_split(series, 1995).collect()}
+    assert split[("a", 1995)] == "train" and split[("a", 1996)] == "test" and split[("b", 2001)] == "test"
+
+
+def test_first_anomalies_keep_the_earliest(spark):
+    rows = [("g", y, 100.0) for y in range(2000, 2040)] + [("g", 1990 + i, 1000.0) for i in range(7)]
+    df = spark.createDataFrame(rows, "g string, year int, annual double")
+    first = anomalies.first_anomalies(anomalies.flag_anomalies(df, "annual", ["g"]), "year", ["g"], n=5).collect()
+    assert sorted((r.kind, r.rank, r.year) for r in first) == [("high", i + 1, 1990 + i) for i in range(5)]
