@@ -119,12 +119,19 @@ def _scaled_time(ds: str = "ds"):
     return F.datediff(F.col(ds), F.col("first_ds")).cast("double") / span
 
 
-def predict_trend(model: DataFrame, keys: Sequence[str] = (), periods: int = 45, freq: str = "year", width: float = 0.8) -> DataFrame:
+def predict_trend(
+    model: DataFrame,
+    keys: Sequence[str] = (),
+    periods: int = 45,
+    freq: str = "year",
+    width: float = 0.8,
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """Evaluate a fitted model on its calendar: training dates then `periods` future dates.
 
-    Returns keys, ds, is_future, yhat, yhat_lower, yhat_upper. The band is the
-    closed-form interval described in the module docstring at `width` coverage
-    (0.8 uses z = 1.28155).
+    Returns keys, ds, is_future, yhat, yhat_lower, yhat_upper, plus the model
+    columns named in `keep`. The band is the closed-form interval described in
+    the module docstring at `width` coverage (0.8 uses z = 1.28155).
     """
     ks = key_list(keys)
     z = Z80 if abs(width - 0.8) < 1e-12 else _normal_quantile(0.5 + width / 2.0)
@@ -145,6 +152,7 @@ def predict_trend(model: DataFrame, keys: Sequence[str] = (), periods: int = 45,
     return with_t.select(
         *ks, "ds", "is_future",
         yhat.alias("yhat"), (yhat - half).alias("yhat_lower"), (yhat + half).alias("yhat_upper"),
+        *keep,
     )
 
 

@@ -73,8 +73,10 @@ def backtest_of(gy: DataFrame, out: Outputs, cutoff: int = CUTOFF, periods: int
     spark = gy.sparkSession
     train = forecast.model_input(gy, G).filter(F.year("ds") <= cutoff)
     model = fit_changepoint_trend(train, G)
-    fc = predict_trend(model, G, periods, "year").select("gauge_id", "ds", "yhat", "yhat_lower", "yhat_upper")
-    fc = fc.join(model.select("gauge_id", F.col("n").alias("n_train")), "gauge_id")
+    # The training size rides along on every forecast row, so the fit runs once.
+    fc = predict_trend(model, G, periods, "year", keep=["n"]).select(
+        "gauge_id", "ds", "yhat", "yhat_lower", "yhat_upper", F.col("n").alias("n_train")
+    )
     write_table(fc, out.path("backtest_forecast"))
     stored = spark.read.parquet(out.path("backtest_forecast"))
     actual = gy.filter((F.col("year") > cutoff) & F.col("annual").isNotNull()).select(
