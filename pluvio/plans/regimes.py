@@ -17,8 +17,13 @@ Z_FEATURES = [f"z_{f}" for f in FEATURES]
 
 
 def regimes_of(archive: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
-    """Every gauge-year with its z-scores, cluster and category (NULL when incomplete)."""
-    z = standardize(archive.select("gauge_id", "year", *FEATURES), FEATURES, ["gauge_id"])
+    """Every gauge-year with its z-scores, cluster and category (NULL when incomplete).
+
+    The z-scores feed the k-means fit, the final assignment and the label
+    ranking, so they are materialised once in the shared checkpoint folder
+    instead of re-reading and re-de-duplicating the archive for each.
+    """
+    z = materialize(standardize(archive.select("gauge_id", "year", *FEATURES), FEATURES, ["gauge_id"]))
     clustered = cluster_periods(z, Z_FEATURES, k=k, seed=seed)
     return label_regimes(clustered, "z_annual")
 
