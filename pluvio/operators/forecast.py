@@ -256,12 +256,15 @@ def band_outline(fc: DataFrame, after: int, keys: Sequence[str] = ()) -> DataFra
         F.row_number().over(w).alias("i"),
         F.count(F.lit(1)).over(Window.partitionBy(*ks)).alias("n"),
     )
-    upper = base.select(*ks, F.col("i").alias("vertex"), "ds", F.lit("upper").alias("side"), F.col("yhat_upper").alias("value"))
-    lower = base.select(
-        *ks, (2 * F.col("n") - F.col("i") + 1).cast("int").alias("vertex"), "ds",
-        F.lit("lower").alias("side"), F.col("yhat_lower").alias("value"),
+    # Each forecast row yields both of its vertices, so the band needs no union.
+    vertices = F.array(
+        F.struct(F.col("i").alias("vertex"), F.col("ds"), F.lit("upper").alias("side"), F.col("yhat_upper").alias("value")),
+        F.struct(
+            (2 * F.col("n") - F.col("i") + 1).cast("int").alias("vertex"), F.col("ds"),
+            F.lit("lower").alias("side"), F.col("yhat_lower").alias("value"),
+        ),
     )
-    return upper.unionByName(lower)
+    return base.select(*ks, F.inline(vertices))
 
 
 def disaggregate(point: DataFrame, shares: DataFrame, keys: Sequence[str] = (), decimals: int = 1) -> DataFrame:
