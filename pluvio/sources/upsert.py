@@ -56,9 +56,14 @@ def _partition_key(partition_cols: Sequence[str]):
 
 
 def _write_partitions(rows: DataFrame, table_path: str, partition_cols: Sequence[str]) -> None:
-    """Overwrite exactly the partitions present in `rows`, one task per partition value."""
+    """Overwrite exactly the partitions present in `rows`.
+
+    Rows are clustered by partition value with a rebalance, so each partition is
+    written by few tasks, while adaptive execution splits a partition value too
+    large for one task (a busy year) and merges small ones.
+    """
     (
-        rows.repartition(*[F.col(c) for c in partition_cols])
+        rows.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
