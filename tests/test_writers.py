@@ -42,3 +42,28 @@ def test_national_csv_outputs(spark, data_root, out_dir):
     tail = spark.read.option("header", True).option("inferSchema", True).csv(out.path("national_forecast_tail"))
     years = sorted(r.year for r in tail.collect())
     assert years == list(range(2035, 2060))
+
+
+def test_upsert_rewrites_only_touched_partitions(spark, out_dir):
+    import glob
+
+    from pluvio.sources.upsert import upsert_partitions
+
+    path = os.path.join(out_dir, "t")
+
+    def replace(old, new):
+        if old is None:
+            return new
+        return old.join(new.select("k"), "k", "left_anti").unionByName(new)
+
+    first = spark.createDataFrame([(1, 1, 10.0), (2, 1, 20.0), (3, 2, 30.0)], "k int, month int, v double")
+    upsert_partitions(spark, first, path, ["month"], replace)
+    untouched = sorted(glob.glob(os.path.join(path, "month=1", "*.parquet")))
+    stamps = {f: os.path.getmtime(f) for f in untouched}
+    second = spark.createDataFrame([(3, 2, 33.0), (4, 2, 40.0)], "k int, month int, v double")
+    upsert_partitions(spark, second, path, ["month"], replace)
+    upsert_partitions(spark, second, path, ["month"], replace)
+    assert sorted(glob.glob(os.path.join(path, "month=1", "*.parquet"))) == untouched
+    assert all(os.path.getmtime(f) == t for f, t in stamps.items())
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "month", "v").collect())
+    assert got == [(1, 1, 10.0), (2, 1, 20.0), (3, 2, 33.0), (4, 2, 40.0)]
