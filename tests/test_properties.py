@@ -119,3 +119,18 @@ def test_row_order_does_not_matter(spark, rows):
     fa = sorted(tuple(r) for r in anomalies.flag_anomalies(a, "annual", ["gauge_id"]).select("gauge_id", "year", "kind").collect())
     fb = sorted(tuple(r) for r in anomalies.flag_anomalies(b, "annual", ["gauge_id"]).select("gauge_id", "year", "kind").collect())
     assert fa == fb
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.integers(0, 500_000), min_size=1, max_size=9), min_size=1, max_size=6))
+def test_exact_mean_rounding_matches_decimal_arithmetic(spark, groups):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    from pluvio.functions.columns import mean_round_even
+
+    rows = [(g, c / 100.0) for g, cents in enumerate(groups) for c in cents]
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = {r.g: r.m for r in df.groupBy("g").agg(mean_round_even("x", 2).alias("m")).collect()}
+    for g, cents in enumerate(groups):
+        exact = (Decimal(sum(cents)) / Decimal(100) / Decimal(len(cents))).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)
+        assert got[g] == float(exact)
