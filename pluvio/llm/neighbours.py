@@ -1,0 +1,45 @@
+"""Pair every row with the next one in key order, moving each row only once."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _place(value: Column, bounds: list[int]) -> Column:
+    """How many of the ascending `bounds` are at or below `value`, by binary search."""
+    width = 1 << len(bounds).bit_length()
+    padded = F.lit(bounds) if bounds else F.array().cast("array<bigint>")
+    steps = F.array(*[F.lit(width >> i) for i in range(1, width.bit_length())])
+
+    def descend(found: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(padded, found + step) <= value, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), descend)
+
+
+def with_next(rows: DataFrame, key: str, tie: str, carried: dict[str, str]) -> DataFrame:
+    """Add columns of the row with the next lower key; the last row gets those of the first.
+
+    key: a long column, null last; rows of one key follow each other by `tie`, another
+    long column. carried: for each column to take from the next row, its name here.
+    The keys are cut into ranges of about equal size; a copy of each range's first row
+    goes to the range before it, so ranges are ordered and paired independently.
+    """
+    order = F.coalesce(F.col(key), F.lit(-(1 << 63)))
+    n_ranges = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = [i / n_ranges for i in range(1, n_ranges)]
+    bounds = sorted(set(rows.select(order.alias("k")).agg(F.percentile_approx("k", cuts, 20 * n_ranges)).first()[0] or []))
+    ranged = rows.withColumn("_order", order).withColumn("_range", _place(F.col("_order"), bounds))
+    firsts = dict(rows.select(order.alias("k")).groupBy(_place(F.col("k"), bounds)).agg(F.max("k")).collect())
+    used = sorted(firsts)
+    first_of = F.lit([firsts.get(i, 0) for i in range(len(bounds) + 1)])
+    before = {r: used[(i + 1) % len(used)] for i, r in enumerate(used)}
+    target = F.lit([before.get(i, 0) for i in range(len(bounds) + 1)])
+    own = F.struct(F.col("_range").alias("at"), F.lit(False).alias("copy"))
+    ahead = F.struct(F.get(target, F.col("_range")).alias("at"), F.lit(True).alias("copy"))
+    placed = F.when(F.get(first_of, F.col("_range")) == F.col("_order"), F.array(own, ahead)).otherwise(F.array(own))
+    dealt = ranged.withColumn("_to", F.explode(placed))
+    window = Window.partitionBy("_to.at").orderBy("_to.copy", F.desc("_order"), tie)
+    paired = dealt.select("*", *[F.lead(c).over(window).alias(new) for c, new in carried.items()])
+    return paired.where(~F.col("_to.copy")).drop("_order", "_range", "_to")
