@@ -23,13 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pluvio.llm.words import blocks, mix
+from pluvio.llm.words import blocks, mix, slices
 from pluvio.sources.store import materialize
 
 SHINGLE = 5
 DEPTH = 4
 SMALL_BUCKET = 40
-BROADCAST_ROWS = 1_000_000
+SKETCH = 128
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +59,10 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(text: Column, runs: int) -> Column:
-    """For each text: two hashes of its shingle set, its size, the first shingle by each random order, and a byte of each."""
+    """For each text: two hashes of its shingle set, its size, the first shingle by each random order, and a sketch.
+
+    The sketch has a byte of the lowest shingle in each of `SKETCH` equal parts of the hash range, 0 where there is none.
+    """
     n_orders = runs * DEPTH
     odd = mix(np.arange(1, n_orders + 1, dtype=np.uint64)) | np.uint64(1)
     out = T.StructType(
@@ -68,30 +71,39 @@ def signatures(text: Column, runs: int) -> Column:
 
     @F.arrow_udf(out)
     def sign(texts: pa.Array) -> pa.Array:
-        owner, shingle = shingle_sets(texts)
         n = len(texts)
-        present, begin = np.unique(owner, return_index=True)
         a, b, size = (np.zeros(n, dtype=np.uint64) for _ in range(3))
         firsts = np.zeros((n, n_orders), dtype=np.uint64)
-        if len(present):
-            a[present] = np.add.reduceat(mix(shingle), begin)
-            b[present] = np.add.reduceat(mix(shingle ^ np.uint64(0x5851F42D4C957F2D)), begin)
-            size[present] = np.diff(np.append(begin, len(owner)))
+        sketch = np.zeros((n, SKETCH), dtype=np.uint8)
+        for offset, some in slices(texts):
+            owner, shingle = shingle_sets(some)
+            if not len(owner):
+                continue
+            present, begin = np.unique(owner, return_index=True)
+            a[present + offset] = np.add.reduceat(mix(shingle), begin)
+            b[present + offset] = np.add.reduceat(mix(shingle ^ np.uint64(0x5851F42D4C957F2D)), begin)
+            size[present + offset] = np.diff(np.append(begin, len(owner)))
             for i, factor in enumerate(odd):
                 order = shingle * factor
-                firsts[present, i] = np.minimum.reduceat(order ^ (order >> np.uint64(29)), begin)
+                firsts[present + offset, i] = np.minimum.reduceat(order ^ (order >> np.uint64(29)), begin)
+            # The shingles of a text ascend, so the lowest of each part of the range comes first.
+            part = (shingle // np.uint64((1 << 64) // SKETCH)).astype(np.int64)
+            lowest = np.ones(len(owner), dtype=bool)
+            lowest[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
+            sketch[owner[lowest] + offset, part[lowest]] = shingle[lowest] % np.uint64(255) + np.uint64(1)
         firsts = mix(firsts)
-        sketch = pa.FixedSizeBinaryArray.from_buffers(pa.binary(n_orders), n, [None, pa.py_buffer((firsts & np.uint64(255)).astype(np.uint8).tobytes())]).cast(pa.binary())
+        packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SKETCH), n, [None, pa.py_buffer(sketch.tobytes())]).cast(pa.binary())
         lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * n_orders, pa.int32()), pa.array(firsts.ravel().view(np.int64)))
-        return pa.StructArray.from_arrays([pa.array(x.view(np.int64)) for x in (a, b, size)] + [lists, sketch], names=["a", "b", "size", "firsts", "sketch"])
+        return pa.StructArray.from_arrays([pa.array(x.view(np.int64)) for x in (a, b, size)] + [lists, packed], names=["a", "b", "size", "firsts", "sketch"])
 
     return sign(text)
 
 
 def _alike(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
     """Sketches that may belong to sets at the threshold: agreement within 3.5 standard errors of it."""
-    least = threshold - 3.5 * math.sqrt(threshold * (1 - threshold) / a.shape[-1])
-    return (a == b).mean(axis=-1) >= least
+    filled = np.count_nonzero(a | b, axis=-1)
+    agreed = np.count_nonzero((a == b) & (a > 0), axis=-1)
+    return agreed >= threshold * filled - 3.5 * np.sqrt(threshold * (1 - threshold) * filled)
 
 
 def _bucket_pairs(members: Column, threshold: float) -> Column:
@@ -109,7 +121,7 @@ def _bucket_pairs(members: Column, threshold: float) -> Column:
         for n in np.unique(size):  # buckets of one size are compared together
             left, right = np.triu_indices(n, 1)
             which = np.flatnonzero(size == n)
-            for some in np.array_split(which, max(1, len(which) * len(left) // 200_000)):
+            for some in np.array_split(which, max(1, len(which) * len(left) // 50_000)):
                 i, j = (at[some][:, None] + left).ravel(), (at[some][:, None] + right).ravel()
                 ok = _alike(sketch[i], sketch[j], threshold)
                 x.append(ids[i[ok]])
@@ -200,10 +212,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     pairs = materialize(_candidates(nodes, runs, threshold))
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct().join(nodes.select("id", "lowest"), "id")
 
-    @F.arrow_udf(T.ArrayType(T.LongType()))
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def shingles(texts: pa.Array) -> pa.Array:
-        owner, hashes = shingle_sets(texts)
-        return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)), pa.int32()), pa.array(hashes.view(np.int64)))
+        """Half of each shingle's hash: plenty to tell the shingles of two texts apart."""
+        sizes, hashes = np.zeros(len(texts), dtype=np.int64), [np.zeros(0, dtype=np.int32)]
+        for offset, some in slices(texts):
+            owner, shingle = shingle_sets(some)
+            sizes[offset : offset + len(some)] = np.bincount(owner, minlength=len(some))
+            hashes.append((shingle >> np.uint64(32)).astype(np.uint32).view(np.int32))
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(np.concatenate(hashes)))
 
     # One text stands for each wanted set: that of its lowest id.
     rows = wanted.select(F.col("id").alias("node"), "lowest.id", "lowest.text_hash")

@@ -34,12 +34,13 @@ IDENTITY_TERMS = (
     ("disabled", "deaf", "blind", "elderly", "young", "other"),
 )
 PREFIXES = (4, 6, 8)
-FEATURE_BITS = 24
+FEATURE_BITS = 40
+TABLE_BITS = 20
 
 
 @dataclass
 class ToxicityModel:
-    """Feature hashes in ascending order, their weights, and the intercept."""
+    """Features (hashes whose highest bits differ), their weights, and the intercept."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -49,12 +50,11 @@ class ToxicityModel:
 def text_features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (text number, feature) pairs: each word and its first 4, 6 and 8 bytes.
 
-    With `known`, an ascending array of features, only those are returned, as positions in it.
+    With `known`, features of a model, only those are returned, as positions in it.
     """
-    table = None
     if known is not None:
-        table = np.full(1 << FEATURE_BITS, -1, dtype=np.int32)
-        table[known] = np.arange(len(known), dtype=np.int32)
+        table = np.full(1 << TABLE_BITS, -1, dtype=np.int32)
+        table[known >> (FEATURE_BITS - TABLE_BITS)] = np.arange(len(known), dtype=np.int32)
     found = [np.zeros(0, dtype=np.int64)]
     for block in blocks(texts):
         size = block.end - block.start
@@ -63,9 +63,11 @@ def text_features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.
             start = block.start[long]
             h = (block.hashes(start, start + k if k else block.end[long]) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
             text = block.text[long]
-            if table is not None:
-                h = table[h]
-                text, h = text[h >= 0], h[h >= 0]
+            if known is not None:
+                at = table[h >> (FEATURE_BITS - TABLE_BITS)]
+                hit = np.flatnonzero(at >= 0)
+                hit = hit[known[at[hit]] == h[hit]]
+                text, h = text[hit], at[hit].astype(np.int64)
             found.append(np.unique(text << FEATURE_BITS | h))
     pairs = np.unique(np.concatenate(found))
     return pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1)
@@ -81,7 +83,7 @@ def swap_terms(text: str | None, terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
 def _lists(text: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(n + 1)), pa.int32()), pa.array(values, pa.int32()))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(n + 1)), pa.int32()), pa.array(values, pa.int64()))
 
 
 def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +105,7 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit on a sample of about `max_texts` labelled rows (label 1: toxic; null rows are left out).
 
-    Features seen in at least 8 sampled texts and out of step with the label are
+    Features seen in at least 5 sampled texts and out of step with the label are
     kept, `max_features` at most. `fairness` weighs the squared score change under
     swapped identity terms. Without rows of both labels the model is constant.
     """
@@ -111,7 +113,7 @@ def learn_toxicity(
     total = labelled.where(F.col(label).isNotNull()).count()
     rows = rows.where(F.pmod(F.xxhash64("k", F.lit("sample")), F.lit(1 << 20)) < min(1.0, max_texts / max(total, 1)) * (1 << 20))
 
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    @F.arrow_udf(T.ArrayType(T.LongType()))
     def featured(texts: pa.Array) -> pa.Array:
         return _lists(*text_features(texts), len(texts))
 
@@ -126,12 +128,13 @@ def learn_toxicity(
     rate = toxic / n
     step = (F.sum("y") - F.count("*") * rate) / F.sqrt(F.count("*") * rate * (1 - rate))
     chosen = (
-        sample.select("y", F.explode("x").alias("f")).groupBy("f").agg(F.count("*").alias("n"), F.abs(step).alias("z")).where("n >= 8 and z > 3")
+        sample.select("y", F.explode("x").alias("f")).groupBy("f").agg(F.count("*").alias("n"), F.abs(step).alias("z")).where("n >= 5 and z > 3")
         .orderBy(F.desc("z"), "f").limit(max_features).select("f")
     )
-    known = np.sort(chosen.toArrow()["f"].to_numpy().astype(np.int64))
+    known = np.sort(chosen.toArrow()["f"].to_numpy())
+    known = known[np.unique(known >> (FEATURE_BITS - TABLE_BITS), return_index=True)[1]]
 
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    @F.arrow_udf(T.ArrayType(T.LongType()))
     def restricted(lists: pa.Array) -> pa.Array:
         lists = lists.fill_null([]) if lists.null_count else lists
         text, f = _flat(pa.chunked_array([lists]))
@@ -139,7 +142,7 @@ def learn_toxicity(
         hit = known[at] == f if len(known) else np.zeros(len(f), bool)
         return _lists(text[hit], at[hit], len(lists))
 
-    got = sample.select("y", restricted("x").alias("x"), F.col("x2").isNotNull().alias("has"), restricted(F.coalesce("x2", F.array().cast("array<int>"))).alias("x2")).toArrow()
+    got = sample.select("y", restricted("x").alias("x"), F.col("x2").isNotNull().alias("has"), restricted(F.coalesce("x2", F.array().cast("array<bigint>"))).alias("x2")).toArrow()
     return ToxicityModel(known, *_fit(got["y"].to_numpy(), _flat(got["x"]), _flat(got["x2"]), np.asarray(got["has"]), len(known), fairness, ridge))
 
 

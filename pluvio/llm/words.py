@@ -116,3 +116,13 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES, kind: type[Block] = Block)
             yield kind(raw[lo:hi], np.array([0, hi - lo]), i, *tables)
             lo = hi
         i += 1
+
+
+def slices(texts: pa.Array, limit: int = 4 * BLOCK_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Cut a batch into runs of texts of about `limit` bytes, a longer text on its own: (first text, run)."""
+    size = np.concatenate(([0], np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))))
+    i = 0
+    while i < len(texts):
+        j = max(i + 1, int(np.searchsorted(size, size[i] + limit, side="right")) - 1)
+        yield i, texts.slice(i, j - i)
+        i = j
