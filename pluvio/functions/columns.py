@@ -95,19 +95,19 @@ def days_in_month(year: str | Column, month: str | Column) -> Column:
     return F.when((m == 2) & leap, F.lit(29)).otherwise(base)
 
 
-def mean_round_even(c: str | Column, decimals: int = 2) -> Column:
+def mean_round_even(c: str | Column, decimals: int = 2, data_decimals: int = 2) -> Column:
     """Aggregate: mean of the non-NULL values, rounded half to even at `decimals`, exactly.
 
-    Values are summed as whole units of 10**-decimals (exact for values with at
-    most that many decimals, as the rainfall measures are), and the half-even
-    decision is made with integer arithmetic, so the result does not depend on
+    Values are summed as whole units of their own precision (`data_decimals`, or
+    `decimals` if that is finer), and only the mean is rounded, with integer arithmetic, so the result does not depend on
     summation order or partitioning. NULL when there are no values.
     """
-    scale = 10**decimals
-    units = F.sum(F.round(_col(c) * F.lit(float(scale))).cast("long"))
-    n = F.count(_col(c))
+    scale, finer = 10**decimals, 10 ** max(0, data_decimals - decimals)
+    units = F.sum(F.round(_col(c) * F.lit(float(scale * finer))).cast("long"))
+    count = F.count(_col(c))
+    n = count * finer
     r = F.pmod(units, n)
     q = (units - r) / n
     q = q.cast("long")
     up = (F.lit(2) * r > n) | ((F.lit(2) * r == n) & (F.pmod(q, F.lit(2)) == 1))
-    return F.when(n > 0, (q + F.when(up, F.lit(1)).otherwise(F.lit(0))).cast("double") / F.lit(float(scale)))
+    return F.when(count > 0, (q + F.when(up, F.lit(1)).otherwise(F.lit(0))).cast("double") / F.lit(float(scale)))

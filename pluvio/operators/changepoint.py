@@ -69,10 +69,12 @@ def fit_changepoint_trend(
     if clash:
         raise ValueError(f"key columns {clash} clash with model columns; rename them first")
     if ks:
-        # An explicit partition count keeps the CPU-heavy fit spread over every
-        # core; adaptive execution would otherwise merge the small gathered rows
-        # into a few tasks.
-        series = series.repartition(series.sparkSession.sparkContext.defaultParallelism, *[F.col(k) for k in ks])
+        # An explicit partition count keeps the CPU-heavy fit spread out; adaptive
+        # execution would otherwise merge the small gathered rows into a few tasks.
+        # The shuffle setting is sized to the data, the core count to the cluster.
+        session = series.sparkSession
+        n = max(int(session.conf.get("spark.sql.shuffle.partitions")), session.sparkContext.defaultParallelism)
+        series = series.repartition(n, *[F.col(k) for k in ks])
     gathered = (
         series.filter(F.col(y).isNotNull() & ~F.isnan(F.col(y)) & F.col(ds).isNotNull())
         .groupBy(*ks)

@@ -53,29 +53,30 @@ def cluster_periods(
     MLlib's k-means|| initialisation and Lloyd iterations run distributed; only
     the assembled feature vectors are cached for the iterations. Rows with a
     missing feature keep a NULL cluster. The fit is iterated to a fixed point
-    (tol 0 up to `max_iter`), so every row is nearest its own cluster's mean.
+    (tol 0), so every row is nearest its own cluster's mean; an error is raised if
+    `max_iter` iterations do not get there. Without a complete row all clusters are NULL.
     """
     complete = F.lit(True)
     for f in features:
         complete = complete & F.col(f).isNotNull()
     full = df.filter(complete)
-    # Every Lloyd iteration is a pass over the feature rows: size them to the
-    # cluster's cores (one small shuffle of the vectors) instead of inheriting
-    # the upstream shuffle's partition count. MLlib caches the vectors itself
-    # for the iterations and releases them after the fit. A longer k-means||
-    # initialisation (5 steps) starts closer to the fixed point, so fewer
-    # full passes are needed.
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if full.isEmpty():
+        return df.withColumn(cluster, F.lit(None).cast("int"))
+    # Every Lloyd iteration is a pass over the feature rows, which MLlib caches
+    # itself and releases after the fit: pass stored rows, so that Spark has sized
+    # their partitions. A longer k-means|| initialisation (5 steps) starts closer
+    # to the fixed point, so fewer full passes are needed.
     vec = VectorAssembler(inputCols=list(features), outputCol="__features").transform(full)
-    vec = vec.select("__features").repartition(parallelism)
+    vec = vec.select("__features")
     for attempt in range(5):
         model = KMeans(
             k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0, initSteps=5,
             featuresCol="__features", predictionCol="__cluster",
         ).fit(vec)
+        if model.summary.numIter >= max_iter:
+            raise RuntimeError(f"k-means reached no fixed point in {max_iter} iterations; raise max_iter")
         # A centre left without members breaks the partition into k regimes; the
-        # training summary already holds the sizes, so retrying costs nothing
-        # unless it happens. Fewer than k distinct points cannot fill k clusters.
+        # training summary holds the sizes after one more pass. Fewer than k distinct points cannot fill k clusters.
         if min(model.summary.clusterSizes) > 0:
             break
     # transform keeps every input column, so the rows need no join back.

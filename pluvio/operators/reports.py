@@ -24,13 +24,13 @@ CURRENT_COLUMNS = [
 ]
 
 
-def effective_reports(reports: DataFrame, columns: Sequence[str] | None = None, keys: Sequence[str] = PERIOD) -> DataFrame:
-    """One row per period: the superseding report.
+def effective_reports(reports: DataFrame, columns: Sequence[str], keys: Sequence[str] = PERIOD) -> DataFrame:
+    """One row per period: the superseding report, with `keys` and `columns` only.
 
     A grouped `max_by` with a partial (map-side) step, so copies and old
     revisions are reduced inside each input task before the shuffle.
     """
-    cols = list(columns) if columns is not None else [c for c in reports.columns if c not in keys]
+    cols = list(columns)
     order = F.struct(*[F.col(c) for c in SUPERSEDE_ORDER])
     best = F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("__e")
     return reports.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__e.{c}").alias(c) for c in cols])

@@ -25,13 +25,13 @@ from pluvio.operators.reports import (
 from pluvio.sources.archive import load_archive
 from pluvio.sources.store import Outputs, write_table
 from pluvio.sources.tables import read_table
-from pluvio.sources.upsert import upsert_partitions
+from pluvio.sources.upsert import read_upserted, upsert_partitions
 
 DAY_MICROS = 86_400_000_000
 
 
 def _effective(spark: SparkSession, data_dir: str) -> DataFrame:
-    return effective_reports(read_table(spark, data_dir, "monthly_reports"))
+    return effective_reports(read_table(spark, data_dir, "monthly_reports"), ["rain_mm"])
 
 
 def report_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def upsert_reports(spark: SparkSession, batch: DataFrame, table_path: str) -> No
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*CURRENT_COLUMNS)
+    return read_upserted(spark, table_path).select(*CURRENT_COLUMNS)
 
 
 def report_latest_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -106,7 +106,7 @@ def forecast_full_of(gy: DataFrame, out: Outputs, periods: int = PERIODS) -> Dat
 
 def monthly_series(reports: DataFrame, last_year: int = 2024) -> DataFrame:
     """Effective monthly totals per gauge as (gauge_id, ds = month start, y); NULLs dropped."""
-    eff = effective_reports(reports)
+    eff = effective_reports(reports, ["rain_mm"])
     return eff.filter((F.col("year") <= last_year) & F.col("rain_mm").isNotNull()).select(
         "gauge_id", month_start("year", "month").alias("ds"), F.col("rain_mm").alias("y")
     )

@@ -1,22 +1,83 @@
-"""Partition-scoped upserts into Parquet tables.
+"""Partition-scoped upserts into Parquet tables, published in one atomic step.
 
 Without a transactional table format, an upsert rewrites only the partitions a
-batch touches: the touched partition values are read from the batch (they are
-calendar periods, so there are few of them), the old rows of those partitions
-are merged with the batch, the merged rows are checkpointed into the shared
-checkpoint folder (so the rewrite no longer reads the files it replaces), and
-the partitions are overwritten in dynamic mode. Untouched partitions are never
-read or written.
+batch touches (they are calendar periods, so there are few of them). The merged
+rows go to a new version folder beside the old files; then a manifest that names
+the folder of every current partition is renamed into place. Readers follow the
+newest manifest, so they see a table either before or after an upsert, and a job
+killed at any moment leaves the last published table whole. Files of replaced
+versions stay until an operator removes them.
 """
 
 from __future__ import annotations
 
+import json
+import posixpath
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.sources.store import read_or_none, shared_dir
+MANIFESTS = "_manifests"
+
+
+def _fs(spark: SparkSession, path: str):
+    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return new, new(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _manifest(spark: SparkSession, table_path: str) -> tuple[int, dict[str, str]]:
+    """Number of the newest manifest and its {partition: version}; (0, {}) without one."""
+    new, fs = _fs(spark, table_path)
+    folder = new(posixpath.join(table_path, MANIFESTS))
+    numbers = [int(s.getPath().getName()) for s in fs.listStatus(folder) if s.getPath().getName().isdigit()] if fs.exists(folder) else []
+    if not numbers:
+        return 0, {}
+    newest = max(numbers)
+    stream = fs.open(new(folder, str(newest)))
+    try:
+        return newest, json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
+    finally:
+        stream.close()
+
+
+def publish(spark: SparkSession, table_path: str, number: int, partitions: dict[str, str]) -> None:
+    """Make `partitions` the current table, by renaming a finished manifest into place."""
+    new, fs = _fs(spark, table_path)
+    folder = posixpath.join(table_path, MANIFESTS)
+    draft = new(folder, f".{uuid.uuid4().hex}")
+    stream = fs.create(draft)
+    try:
+        stream.write(bytearray(json.dumps(partitions, sort_keys=True).encode("utf-8")))
+    finally:
+        stream.close()
+    if not fs.rename(draft, new(folder, str(number))):
+        raise RuntimeError(f"{table_path}: another writer published version {number} first; run the upsert again")
+
+
+def _read(spark: SparkSession, table_path: str, partitions: dict[str, str]) -> DataFrame | None:
+    paths = [posixpath.join(table_path, f"version={v}", p) for p, v in sorted(partitions.items())]
+    return spark.read.option("basePath", table_path).parquet(*paths).drop("version") if paths else None
+
+
+def read_upserted(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The current rows of a table that `upsert_partitions` keeps; None before its first rows."""
+    return _read(spark, table_path, _manifest(spark, table_path)[1])
+
+
+def _written(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """Partition folders `a=1/b=2` that a write left under `folder`."""
+    new, fs = _fs(spark, folder)
+    found = [""]
+    for _ in range(depth):
+        found = [
+            posixpath.join(f, s.getPath().getName())
+            for f in found
+            for s in fs.listStatus(new(posixpath.join(folder, f) if f else folder))
+            if s.isDirectory() and "=" in s.getPath().getName()
+        ]
+    return found
 
 
 def upsert_partitions(
@@ -25,47 +86,24 @@ def upsert_partitions(
     table_path: str,
     partition_cols: Sequence[str],
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-) -> None:
-    """Merge `batch` into the table at `table_path`.
+) -> list[tuple]:
+    """Merge `batch` into the table at `table_path`; returns the partition values it touched.
 
     `merge(old_rows_or_None, batch)` must return the new rows of the touched
     partitions and be idempotent, so that a retried or replayed batch leaves the
-    table unchanged. A table that does not exist yet is written straight from
-    `merge(None, batch)`, without reading anything back.
-    """
-    current = read_or_none(spark, table_path)
-    if current is None:
-        _write_partitions(merge(None, batch), table_path, partition_cols)
-        return
-    key = _partition_key(partition_cols)
-    parts = [r[0] for r in batch.select(key).distinct().collect()]
-    if not parts:
-        return
-    # A flat IN over the partition key keeps the filter small however many
-    # partitions a batch touches; it refers to partition columns only, so it
-    # prunes the scan to those partitions.
-    merged = merge(current.filter(key.isin(parts)), batch)
-    # The rewrite reads the partitions it replaces: cut the lineage first.
-    shared_dir(spark)
-    _write_partitions(merged.checkpoint(eager=True), table_path, partition_cols)
-
-
-def _partition_key(partition_cols: Sequence[str]):
-    """One string per partition value combination (partition values are never NULL here)."""
-    return F.concat_ws("/", *[F.col(c).cast("string") for c in partition_cols])
-
-
-def _write_partitions(rows: DataFrame, table_path: str, partition_cols: Sequence[str]) -> None:
-    """Overwrite exactly the partitions present in `rows`.
-
-    Rows are clustered by partition value with a rebalance, so each partition is
-    written by few tasks, while adaptive execution splits a partition value too
-    large for one task (a busy year) and merges small ones.
+    table unchanged. One writer at a time: a second one fails when it publishes.
     """
-    (
-        rows.hint("rebalance", *partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(table_path)
-    )
+    number, current = _manifest(spark, table_path)
+    touched = [tuple(r) for r in batch.select(*partition_cols).distinct().collect()]
+    if not touched:
+        return []
+    names = {"/".join(f"{c}={v}" for c, v in zip(partition_cols, values, strict=True)) for values in touched}
+    old = _read(spark, table_path, {p: v for p, v in current.items() if p in names})
+    version = f"{number + 1}-{uuid.uuid4().hex[:8]}"
+    folder = posixpath.join(table_path, f"version={version}")
+    # The rebalance gives each partition few writing tasks, and lets adaptive
+    # execution split a partition value too large for one task.
+    merge(old, batch).hint("rebalance", *partition_cols).write.partitionBy(*partition_cols).parquet(folder)
+    kept = {p: v for p, v in current.items() if p not in names}
+    publish(spark, table_path, number + 1, kept | {p: version for p in _written(spark, folder, len(partition_cols))})
+    return touched

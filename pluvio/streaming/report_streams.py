@@ -24,9 +24,9 @@ from pluvio.operators.reports import (
     normalized_channel,
 )
 from pluvio.sources.schemas import MONTHLY_REPORTS
-from pluvio.sources.store import Outputs, read_or_none, write_table
+from pluvio.sources.store import Outputs
 from pluvio.sources.tables import read_table
-from pluvio.sources.upsert import upsert_partitions
+from pluvio.sources.upsert import read_upserted, upsert_partitions
 
 DAY_MICROS = 86_400_000_000
 
@@ -65,8 +65,7 @@ def _current_path(out: Outputs, name: str) -> str:
 def _upsert_current(batch: DataFrame, path: str) -> list[tuple[int, int]]:
     """Upsert one micro-batch into a current-reports table; returns the touched periods."""
     rows = batch.select(*CURRENT_COLUMNS)
-    upsert_partitions(batch.sparkSession, rows, path, ["year", "month"], merge_current)
-    return [(r[0], r[1]) for r in rows.select("year", "month").distinct().collect()]
+    return upsert_partitions(batch.sparkSession, rows, path, ["year", "month"], merge_current)
 
 
 def report_stream_latest(
@@ -86,7 +85,7 @@ def report_stream_latest(
 
     feed = report_feed_stream(spark, data_dir, max_files_per_trigger)
     _run(feed.writeStream.foreachBatch(apply), out.stream_state("report_stream_latest"))
-    current = read_or_none(spark, path)
+    current = read_upserted(spark, path)
     if current is None:
         return spark.createDataFrame([], read_table(spark, data_dir, "monthly_reports").select(*CURRENT_COLUMNS).schema)
     return current.select(*CURRENT_COLUMNS)
@@ -124,60 +123,51 @@ def stream_subdivision_month_means(
         for y, m in periods:
             t = (F.col("year") == y) & (F.col("month") == m)
             cond = t if cond is None else cond | t
-        current = batch.sparkSession.read.parquet(current_path).filter(cond)
+        current = read_upserted(batch.sparkSession, current_path).filter(cond)
         fresh = _period_means(current, gauges)
         upsert_partitions(batch.sparkSession, fresh, means_path, ["year", "month"], lambda old, new: new)
 
     feed = report_feed_stream(spark, data_dir, max_files_per_trigger)
     _run(feed.writeStream.foreachBatch(apply), out.stream_state("stream_subdivision_month_means"))
-    means = read_or_none(spark, means_path)
+    means = read_upserted(spark, means_path)
     schema = "subdivision_id bigint, year int, month int, n_gauges bigint, mean_mm double"
     if means is None:
         return spark.createDataFrame([], schema)
     return means.filter(F.col("n_gauges") > 0).select("subdivision_id", "year", "month", "n_gauges", "mean_mm")
 
 
+def _distinct_receipts(old: DataFrame | None, batch: DataFrame) -> DataFrame:
+    return (batch if old is None else old.unionByName(batch)).dropDuplicates(["report_id"])
+
+
 def stream_late_report_counts(
-    spark: SparkSession,
-    data_dir: str,
-    late_days: int = 30,
-    dedupe_delay: str = "1 day",
-    out_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, data_dir: str, late_days: int = 30, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Received and late reports per channel and receipt month, from the feed stream.
 
-    Copies are dropped with a watermark on receipt time: a copy carries the
-    original's receipt time, so it is either matched in the de-duplication state
-    or, once that state has expired, older than the watermark and dropped as
-    late; it is never counted twice, and the state stays bounded. Counts are
-    kept per (channel, month), a table bounded by the calendar, and rewritten
-    whole each micro-batch.
+    Every micro-batch adds its reports (id, channel, late or not) to a table kept by
+    receipt month. A re-delivered copy carries its original's receipt time, so it
+    falls into the same month and counts once, however late or out of order it
+    arrives. The counts are taken from that table.
     """
     out = Outputs(spark, data_dir, out_dir)
-    path = out.path("late_report_counts")
+    path = out.path("report_receipts")
     late = lateness_micros() > F.lit(late_days * DAY_MICROS)
-    counts = (
-        report_feed_stream(spark, data_dir, max_files_per_trigger)
-        .withWatermark("reported_at", dedupe_delay)
-        .dropDuplicatesWithinWatermark(["report_id"])
-        .select(
-            normalized_channel("channel").alias("channel"),
-            F.trunc(utc_date("reported_at"), "month").alias("receipt_month"),
-            late.alias("late"),
-        )
-        .groupBy("channel", "receipt_month")
-        .agg(F.count(F.lit(1)).alias("n_reports"), F.count_if("late").alias("n_late"))
-    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, path)
+        rows = batch.select(
+            "report_id", normalized_channel("channel").alias("channel"), late.alias("late"), F.trunc(utc_date("reported_at"), "month").alias("receipt_month")
+        )
+        upsert_partitions(batch.sparkSession, rows, path, ["receipt_month"], _distinct_receipts)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(apply), out.stream_state("stream_late_report_counts"))
-    stored = read_or_none(spark, path)
+    feed = report_feed_stream(spark, data_dir, max_files_per_trigger)
+    _run(feed.writeStream.foreachBatch(apply), out.stream_state("stream_late_report_counts"))
+    stored = read_upserted(spark, path)
     if stored is None:
         return spark.createDataFrame([], "channel string, receipt_month date, n_reports bigint, n_late bigint")
-    return stored.select("channel", "receipt_month", "n_reports", "n_late")
+    return stored.groupBy("channel", F.col("receipt_month").cast("date").alias("receipt_month")).agg(
+        F.count(F.lit(1)).alias("n_reports"), F.count_if("late").alias("n_late")
+    )
 
 
 def stream_watermarked_month_totals(
@@ -192,8 +182,9 @@ def stream_watermarked_month_totals(
     Reports received later than the allowance after their period end are
     dropped, decided on receipt time, as are reports received before the
     period ends. Within the allowance each gauge
-    contributes its superseding report. A month's totals are emitted once the
-    watermark passes it, through the exactly-once Parquet file sink.
+    contributes its superseding report. A month's totals are emitted, through the
+    exactly-once Parquet file sink, once a report has been received (for any month)
+    at least a day past the allowance.
     Columns: subdivision_id, year, month, n_gauges, total_mm.
     """
     out = Outputs(spark, data_dir, out_dir)
@@ -202,19 +193,24 @@ def stream_watermarked_month_totals(
     feed = report_feed_stream(spark, data_dir, max_files_per_trigger)
     end = period_end_micros("year", "month")
     received = F.unix_micros("reported_at")
-    # Reports received before their month ends are invalid; leaving them out also keeps the
-    # watermark (latest period end seen, minus the allowance) behind every receipt time, so no
-    # on-time report is ever dropped as late, whatever the micro-batch boundaries.
     on_time = (received >= end) & (received <= end + F.lit(allowance_days * DAY_MICROS))
+    # Time moves on with every receipt, not only with the months reported: each report also
+    # gives a marker at its receipt day less the allowance, and those drive the watermark.
+    # An on-time report's month never ends before its own marker.
+    day = F.lit(DAY_MICROS)
+    marker = F.floor((received - F.lit(allowance_days * DAY_MICROS)) / day).cast("long") * day - day
+    events = F.array(F.struct(F.lit(True).alias("marker"), marker.alias("at")), F.struct(F.lit(False).alias("marker"), F.when(on_time, end).alias("at")))
     rows = (
-        feed.filter(on_time)
-        .withColumn("period_end", F.timestamp_micros(end))
-        .join(gauges, "gauge_id", "inner")
-        .withWatermark("period_end", f"{allowance_days} days")
-    )
-    per_gauge = rows.groupBy("gauge_subdivision", "gauge_id", "period_end", "year", "month").agg(
-        F.max_by("rain_mm", F.struct("revision", "reported_at", "report_id")).alias("rain_mm")
+        feed.join(gauges, "gauge_id", "inner")
+        .select("*", F.inline(events))
+        .filter("at is not null")
+        .withColumn("period_end", F.timestamp_micros("at"))
+        .withWatermark("period_end", "0 seconds")
     )
+    data = [F.when(~F.col("marker"), F.col(c)).alias(c) for c in ("gauge_subdivision", "gauge_id", "year", "month")]
+    per_gauge = rows.select("marker", "period_end", *data, "rain_mm", "revision", "reported_at", "report_id").groupBy(
+        "marker", "gauge_subdivision", "gauge_id", "period_end", "year", "month"
+    ).agg(F.max_by("rain_mm", F.struct("revision", "reported_at", "report_id")).alias("rain_mm")).filter(~F.col("marker"))
     totals = per_gauge.groupBy("gauge_subdivision", "period_end", "year", "month").agg(
         F.count("rain_mm").alias("n_gauges"), F.sum("rain_mm").alias("total_mm")
     ).select(F.col("gauge_subdivision").alias("subdivision_id"), "year", "month", "n_gauges", "total_mm")

@@ -1,5 +1,6 @@
 """Jobs without an exact statement: checked against brute force within their stated tolerances."""
 
+import datetime
 import os
 
 import duckdb
@@ -98,6 +99,10 @@ def test_watermarked_totals_match_brute_force(spark, data_root, out_dir):
                   arg_max_null(rain_mm, (revision, reported_at, report_id)) AS rain_mm FROM ontime GROUP BY ALL)
         SELECT gsub, year, month, count(rain_mm), sum(rain_mm) FROM eff GROUP BY ALL"""))
     assert got and got_split, "some months must close within the feed"
+    newest = _duck(d, "SELECT max(epoch_us(reported_at)) FROM monthly_reports")[0][0] // 86_400_000_000
+    ends = {k: (datetime.date(k[1] + k[2] // 12, k[2] % 12 + 1, 1) - datetime.date(1970, 1, 1)).days for k in want}
+    closed = {k for k, end in ends.items() if end + 30 < newest - 1}
+    assert closed <= set(got) and closed <= set(got_split)
     for result in (got, got_split):
         for k, (n, t) in result.items():
             wn, wt = want[k]

@@ -250,3 +250,18 @@ def test_first_anomalies_keep_the_earliest(spark):
     df = spark.createDataFrame(rows, "g string, year int, annual double")
     first = anomalies.first_anomalies(anomalies.flag_anomalies(df, "annual", ["g"]), "year", ["g"], n=5).collect()
     assert sorted((r.kind, r.rank, r.year) for r in first) == [("high", i + 1, 1990 + i) for i in range(5)]
+
+
+def test_mean_is_rounded_once(spark):
+    df = spark.createDataFrame([(0.14,), (0.14,), (0.18,)], "x double")
+    assert df.agg(mean_round_even("x", 1)).first()[0] == 0.2
+
+
+def test_clusters_are_null_without_a_complete_row_and_caps_raise(spark):
+    from pluvio.operators.regimes import cluster_periods
+
+    none = spark.createDataFrame([(1.0, None), (None, 2.0)], "a double, b double")
+    assert [r.cluster for r in cluster_periods(none, ["a", "b"]).collect()] == [None, None]
+    some = spark.createDataFrame([(float(i * i % 17), float(i % 7)) for i in range(60)], "a double, b double")
+    with pytest.raises(RuntimeError):
+        cluster_periods(some, ["a", "b"], max_iter=1)

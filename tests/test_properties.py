@@ -103,9 +103,9 @@ def test_effective_report_matches_sort_and_is_order_free(spark, specs):
         if copy:
             rows.append(row)
     df = spark.createDataFrame(rows, MONTHLY_REPORTS)
-    got = {(r.gauge_id, r.month): r.report_id for r in effective_reports(df).collect()}
+    got = {(r.gauge_id, r.month): r.report_id for r in effective_reports(df, ["report_id"]).collect()}
     shuffled = spark.createDataFrame(list(reversed(rows)), MONTHLY_REPORTS).repartition(3)
-    assert got == {(r.gauge_id, r.month): r.report_id for r in effective_reports(shuffled).collect()}
+    assert got == {(r.gauge_id, r.month): r.report_id for r in effective_reports(shuffled, ["report_id"]).collect()}
     pdf = pd.DataFrame(rows, columns=[f.name for f in MONTHLY_REPORTS.fields])
     best = pdf.sort_values(["revision", "reported_at", "report_id"], ascending=False).groupby(["gauge_id", "month"]).head(1)
     assert got == {(int(g), int(m)): int(i) for g, m, i in zip(best["gauge_id"], best["month"], best["report_id"])}

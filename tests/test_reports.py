@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from pluvio.operators.reports import duplicate_audit, effective_reports, validate_reports
@@ -31,7 +33,7 @@ def _rows():
 
 
 def test_effective_report_prefers_revision_then_time_then_id(spark):
-    eff = {(r.gauge_id, r.month): r for r in effective_reports(_reports(spark, _rows())).collect()}
+    eff = {(r.gauge_id, r.month): r for r in effective_reports(_reports(spark, _rows()), ["report_id", "rain_mm", "revision"]).collect()}
     assert eff[(10, 1)].report_id == 3 and eff[(10, 1)].rain_mm is None
     assert eff[(10, 2)].report_id == 4 and eff[(11, 1)].report_id == 5
 
@@ -134,3 +136,45 @@ def test_stateful_streams_resume_without_double_counting(spark, data_root, out_d
     assert tot1 == tot2
     keys = [(r[0], r[1], r[2]) for r in tot1]
     assert len(keys) == len(set(keys))
+
+
+def test_late_counts_do_not_depend_on_arrival_order(spark, data_root, out_dir):
+    """The feed dealt into files without regard to receipt time, one file per micro-batch."""
+    src = os.path.join(data_root, "odd")
+    feed = spark.read.parquet(os.path.join(src, "monthly_reports.parquet"))
+    shuffled = os.path.join(out_dir, "shuffled")
+    target = os.path.join(shuffled, "monthly_reports.parquet")
+    feed.repartition(3, F.xxhash64("report_id", "rain_mm", "channel")).write.parquet(target)
+    counts = report_streams.stream_late_report_counts(spark, shuffled, out_dir=out_dir, max_files_per_trigger=1)
+    assert counts.agg(F.sum("n_reports")).first()[0] == feed.select("report_id").distinct().count()
+
+
+def test_upsert_killed_before_publishing_keeps_the_table(spark, out_dir, monkeypatch):
+    from pluvio.sources import upsert
+
+    rows, path = _rows(), os.path.join(out_dir, "current")
+    report_feed.upsert_reports(spark, _reports(spark, rows[:3]), path)
+    before = sorted(map(tuple, report_feed.read_current(spark, path).collect()))
+
+    def killed(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(upsert, "publish", killed)
+        with pytest.raises(KeyboardInterrupt):
+            report_feed.upsert_reports(spark, _reports(spark, rows[3:]), path)
+    assert sorted(map(tuple, report_feed.read_current(spark, path).collect())) == before
+    report_feed.upsert_reports(spark, _reports(spark, rows[3:]), path)
+    whole = os.path.join(out_dir, "whole")
+    report_feed.upsert_reports(spark, _reports(spark, rows), whole)
+    assert sorted(map(tuple, report_feed.read_current(spark, path).collect())) == sorted(map(tuple, report_feed.read_current(spark, whole).collect()))
+
+
+def test_feed_jobs_leave_out_the_remarks(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    jobs = [
+        report_feed.report_completeness, report_feed.rolling_monthly_mean, report_feed.monthly_report_anomalies,
+        report_feed.archive_report_discrepancy, report_feed.report_monthly_climatology,
+    ]
+    for job in jobs:
+        assert "remarks" not in job(spark, d)._jdf.queryExecution().executedPlan().toString()

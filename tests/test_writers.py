@@ -47,7 +47,7 @@ def test_national_csv_outputs(spark, data_root, out_dir):
 def test_upsert_rewrites_only_touched_partitions(spark, out_dir):
     import glob
 
-    from pluvio.sources.upsert import upsert_partitions
+    from pluvio.sources.upsert import read_upserted, upsert_partitions
 
     path = os.path.join(out_dir, "t")
 
@@ -58,12 +58,34 @@ def test_upsert_rewrites_only_touched_partitions(spark, out_dir):
 
     first = spark.createDataFrame([(1, 1, 10.0), (2, 1, 20.0), (3, 2, 30.0)], "k int, month int, v double")
     upsert_partitions(spark, first, path, ["month"], replace)
-    untouched = sorted(glob.glob(os.path.join(path, "month=1", "*.parquet")))
+    untouched = sorted(glob.glob(os.path.join(path, "version=*", "month=1", "*.parquet")))
     stamps = {f: os.path.getmtime(f) for f in untouched}
     second = spark.createDataFrame([(3, 2, 33.0), (4, 2, 40.0)], "k int, month int, v double")
     upsert_partitions(spark, second, path, ["month"], replace)
     upsert_partitions(spark, second, path, ["month"], replace)
-    assert sorted(glob.glob(os.path.join(path, "month=1", "*.parquet"))) == untouched
+    assert sorted(glob.glob(os.path.join(path, "version=*", "month=1", "*.parquet"))) == untouched
     assert all(os.path.getmtime(f) == t for f, t in stamps.items())
-    got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "month", "v").collect())
+    got = sorted(tuple(r) for r in read_upserted(spark, path).select("k", "month", "v").collect())
     assert got == [(1, 1, 10.0), (2, 1, 20.0), (3, 2, 33.0), (4, 2, 40.0)]
+
+
+def test_gauge_year_merge_rewrites_only_years_with_news(spark, data_root, out_dir):
+    import glob
+
+    from pluvio.plans.ingest import gauge_year_merge
+
+    src, copy = os.path.join(data_root, "sf0.001"), os.path.join(out_dir, "data")
+    for name in ("gauge_years", "gauges", "subdivisions", "monthly_reports"):
+        spark.read.parquet(os.path.join(src, f"{name}.parquet")).write.parquet(os.path.join(copy, f"{name}.parquet"))
+
+    def files():
+        return set(glob.glob(os.path.join(out_dir, "**", "version=*", "year=*", "*.parquet"), recursive=True))
+
+    before = sorted(map(tuple, gauge_year_merge(spark, copy, out_dir=out_dir).collect()), key=str)
+    first = files()
+    assert sorted(map(tuple, gauge_year_merge(spark, copy, out_dir=out_dir).collect()), key=str) == before and files() == first
+    reports = spark.read.parquet(os.path.join(copy, "monthly_reports.parquet"))
+    late = reports.where("year = 2018").limit(1).selectExpr("*").withColumn("revision", F.lit(9)).withColumn("rain_mm", F.lit(7777.0))
+    late.withColumn("report_id", F.lit(-1).cast("long")).write.mode("append").parquet(os.path.join(copy, "monthly_reports.parquet"))
+    gauge_year_merge(spark, copy, out_dir=out_dir).count()
+    assert {os.path.basename(os.path.dirname(f)) for f in files() - first} == {"year=2018"}
