@@ -16,6 +16,7 @@ pairs; each link is confirmed on the full sets.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,11 @@ from pluvio.llm.words import blocks, mix, slices
 from pluvio.sources.store import materialize
 
 SHINGLE = 5
-DEPTH = 4
+DEPTH = 3
 SMALL_BUCKET = 40
 SKETCH = 128
+BLOCK_TEXTS = 256  # texts of a dense bucket compared with as many others at once
+BLOCK_SHINGLES = 2_000_000  # shingles of those texts together
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -136,30 +139,93 @@ def _bucket_pairs(members: Column, threshold: float) -> Column:
     return pairs(members)
 
 
-def _candidates(nodes: DataFrame, runs: int, threshold: float) -> DataFrame:
-    """Distinct pairs (x < y) of nodes that met in a bucket and whose sketches are alike."""
-
-    @F.arrow_udf(T.BooleanType())
-    def alike(a: pa.Array, b: pa.Array) -> pa.Array:
-        left, right = (np.frombuffer(b"".join(v.to_pylist()), dtype=np.uint8).reshape(len(v), -1) for v in (a, b))
-        return pa.array(_alike(left, right, threshold))
+def _meetings(nodes: DataFrame, runs: int, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Follow every node's paths to the buckets where they end.
 
+    Returns the distinct pairs (x < y) that met in a small bucket and whose sketches
+    are alike; the members of dense buckets (id, run, path), which no split made
+    small; and those of the small ones.
+    """
     paths = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.struct(r.alias("run"), F.slice("firsts", r * DEPTH + 1, DEPTH).alias("steps")))
-    here = nodes.where("size > 0").select("id", "sketch", F.explode(paths).alias("p")).select("id", "sketch", "p.steps", F.xxhash64("p.run", F.col("p.steps")[0]).alias("path"))
-    found = []
+    here = nodes.where("size > 0").select("id", "sketch", F.explode(paths).alias("p")).select("id", "sketch", "p.run", "p.steps", F.xxhash64("p.run", F.col("p.steps")[0]).alias("path"))
+    pairs, ended = [], []
     for level in range(1, DEPTH + 1):
-        shared = here.groupBy("path").agg(F.count("*").alias("n"), F.min(F.struct("id", "sketch")).alias("first")).where("n > 1")
+        shared = here.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
         met = materialize(here.join(shared, "path"))
-        small = met.where(F.col("n") <= SMALL_BUCKET).groupBy("path").agg(F.collect_list(F.struct("id", "sketch")).alias("members"))
-        found.append(small.select(F.explode(_bucket_pairs(F.col("members"), threshold)).alias("e")).select("e.x", "e.y"))
-        large = met.where(F.col("n") > SMALL_BUCKET)
-        found.append(large.where(F.col("id") != F.col("first.id")).where(alike("first.sketch", "sketch")).select(F.col("first.id").alias("x"), F.col("id").alias("y")))
+        small, large = met.where(F.col("n") <= SMALL_BUCKET), met.where(F.col("n") > SMALL_BUCKET)
+        ended.append(small.select("id", "run", "path"))
+        members = small.groupBy("path").agg(F.collect_list(F.struct("id", "sketch")).alias("members"))
+        pairs.append(members.select(F.explode(_bucket_pairs(F.col("members"), threshold)).alias("e")).select("e.x", "e.y"))
         if level < DEPTH:
-            here = large.select("id", "sketch", "steps", F.xxhash64("path", F.col("steps")[level]).alias("path"))
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionAll(more)
-    return out.distinct()
+            here = large.select("id", "sketch", "run", "steps", F.xxhash64("path", F.col("steps")[level]).alias("path"))
+    return reduce(DataFrame.unionAll, pairs).distinct(), large.select("id", "run", "path"), reduce(DataFrame.unionAll, ended)
+
+
+def _shared(owner: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
+    """How many shingles each two of n sets have in common."""
+    _, column, count = np.unique(shingle, return_inverse=True, return_counts=True)
+    often = count[column] > 1
+    owner, column = owner[often], column[often]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total, at = np.zeros((n, n)), 0
+    while at < len(column):
+        end = int(np.searchsorted(column, column[at] + 4096))
+        has = np.zeros((n, 4096), dtype=np.float32)
+        has[owner[at:end], column[at:end] - column[at]] = 1
+        total += has @ has.T
+        at = end
+    return total
+
+
+def _dense_links(dense: DataFrame, ended: DataFrame, sets: DataFrame, runs: int, threshold: float) -> DataFrame:
+    """Links between the members of dense buckets: id, root (a member it is connected to) and n (its links).
+
+    A pair counts in the first dense bucket where it meets, and not at all if it also
+    meets in a small one, whose pairs are listed. Sets at the threshold differ in size
+    by its inverse at most, so only blocks of neighbouring size bands are compared.
+    """
+    ends = ended.join(dense.select("id").distinct(), "id", "left_semi").select("id", "run", F.col("path").bitwiseOR(F.lit(1)).alias("end"))
+    ends = ends.unionAll(dense.select("id", "run", F.shiftleft(F.shiftright("path", 1), 1).alias("end")))
+    ends = ends.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("run", "end"))).alias("end"))
+    ends = ends.select("id", F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.coalesce(F.try_element_at("end", r), F.lit(0))).alias("ends"))
+    band = F.floor(F.log(F.size("shingles")) / -math.log(threshold) + 1e-9)
+    rows = dense.join(ends, "id").join(sets.select("id", "shingles", band.alias("band")), "id")
+    per_block = F.greatest(F.lit(1.0), F.least(F.lit(float(BLOCK_TEXTS)), BLOCK_SHINGLES * F.pow(F.lit(threshold), F.col("band") + 1)))
+    sizes = rows.groupBy("path", "band").agg(F.count("*").alias("n")).select("path", "band", F.ceil(F.col("n") / per_block).alias("blocks"))
+    sizes = sizes.groupBy("path").agg(F.map_from_entries(F.collect_list(F.struct("band", "blocks"))).alias("blocks"))
+
+    def blocks_of(b: Column) -> Column:
+        n = F.coalesce(F.try_element_at("blocks", b), F.lit(0))
+        return F.when(n > 0, F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda i: F.shiftleft(b, 32) + i)).otherwise(F.array().cast("array<bigint>"))
+
+    own = F.shiftleft("band", 32) + F.pmod(F.xxhash64("id", F.lit("block")), F.try_element_at("blocks", F.col("band")))
+    placed = rows.join(sizes, "path").withColumn("own", own)
+    others = F.concat(*[blocks_of(F.col("band") + i) for i in (-1, 0, 1)])
+    cells = placed.select("id", "run", "path", "own", "ends", "shingles", F.explode(others).alias("other"))
+    cells = cells.select("id", "run", "path", "own", "ends", "shingles", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        ids, block, run = cell["id"].to_numpy(), cell["own"].to_numpy(), cell["run"][0].as_py()
+        n, lists = len(ids), cell["shingles"].combine_chunks()
+        owner = np.repeat(np.arange(n), np.diff(lists.offsets.to_numpy()))
+        common, size = _shared(owner, lists.flatten().to_numpy(), n), np.bincount(owner, minlength=n)
+        linked = common >= threshold * (size[:, None] + size - common)
+        linked &= (block[:, None] != block) | (cell["low"][0].as_py() == cell["high"][0].as_py())
+        np.fill_diagonal(linked, False)
+        for r, end in enumerate(cell["ends"].combine_chunks().flatten().to_numpy().reshape(n, -1).T):
+            linked &= ~((end[:, None] == end) & (end != 0) & ((end & 1 == 1) | (r < run)))
+        root = np.arange(n)
+        while True:  # every member takes the lowest number around it until none changes
+            lower = np.minimum(root, np.where(linked, root, n).min(axis=1))
+            if (lower == root).all():
+                break
+            root = lower
+        links = linked.sum(axis=1)
+        some = links > 0
+        return pa.table({"id": ids[some], "root": ids[root[some]], "n": links[some].astype(np.int64)})
+
+    return cells.groupBy("path", "low", "high").applyInArrow(compare, "id long, root long, n long")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -199,18 +265,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     text_class (the lowest id with the same shingle set), class_id (the lowest id it is
     linked to over any number of steps), class_key (a number for the class that stays
     apart even if ids repeat), n_links (other rows with the same set, plus the
-    confirmed links of its set to others). Texts without words, null ones included, are equal to each
-    other. Null ids count as the lowest long. `recall` is the chance that a pair right
-    at the threshold meets in some run if its buckets are split once.
+    links of its set to other sets). Texts without words, null ones included, are equal to each
+    other. Null ids count as the lowest long. `recall` is the least chance that a pair
+    right at the threshold is found; closer pairs are found more often. The work in a
+    dense group grows with the square of its different texts.
     """
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**2))
+    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**DEPTH))
     keyed = docs.select(F.col(doc_id).alias("doc"), F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63))).alias("id"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("text_hash"))
     signed = materialize(keyed.select("doc", "id", "text_hash", signatures(F.col("text"), runs).alias("s")).select("doc", "id", "text_hash", "s.*"))
     # Ids may repeat over different texts: nodes are numbered by their set, ids only name them.
     nodes = signed.groupBy("a", "b").agg(F.min(F.struct("id", "text_hash")).alias("lowest"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("firsts").alias("firsts"), F.first("sketch").alias("sketch"))
     nodes = materialize(nodes.withColumn("id", F.xxhash64("a", "b")))
-    pairs = materialize(_candidates(nodes, runs, threshold))
-    wanted = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct().join(nodes.select("id", "lowest"), "id")
+    met, dense, ended = _meetings(nodes, runs, threshold)
+    pairs = materialize(met)
+    wanted = pairs.select(F.explode(F.array("x", "y")).alias("id")).unionAll(dense.select("id")).distinct().join(nodes.select("id", "lowest"), "id")
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def shingles(texts: pa.Array) -> pa.Array:
@@ -225,9 +293,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # One text stands for each wanted set: that of its lowest id.
     rows = wanted.select(F.col("id").alias("node"), "lowest.id", "lowest.text_hash")
     sets = keyed.join(rows, ["id", "text_hash"]).select(F.col("node").alias("id"), shingles("text").alias("shingles"))
-    links = materialize(_confirmed(pairs, materialize(sets.dropDuplicates(["id"])), threshold))
-    roots = connected(links)
-    degree = links.select(F.explode(F.array("x", "y")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
+    sets = materialize(sets.dropDuplicates(["id"]))
+    links = materialize(_confirmed(pairs, sets, threshold))
+    counted = materialize(_dense_links(dense, ended, sets, runs, threshold))
+    roots = connected(links.unionAll(counted.select("id", "root")))
+    degree = links.select(F.explode(F.array("x", "y")).alias("id"), F.lit(1).cast("long").alias("n")).unionAll(counted.select("id", "n")).groupBy("id").agg(F.sum("n").alias("links"))
     named = nodes.select("a", "b", "id", F.col("lowest.id").alias("text_class"), "copies").join(roots, "id", "left").join(degree, "id", "left")
     named = named.withColumn("root", F.coalesce("root", "id"))
     lowest = named.groupBy("root").agg(F.min("text_class").alias("class_id"))

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from pluvio.llm import jobs
+from pluvio.llm import near_duplicates as near_duplicate_module
 from pluvio.llm.decontaminate import contamination
 from pluvio.llm.fingerprints import fingerprint, likeness, with_paragraphs, without_paragraphs
 from pluvio.llm.near_duplicates import near_duplicates
@@ -118,7 +119,10 @@ def test_contamination_matches_brute_force(spark):
     assert none.count() == len(docs) and none.where("n_hit > 0").count() == 0
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("small_bucket", [near_duplicate_module.SMALL_BUCKET, 4])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, small_bucket):
+    monkeypatch.setattr(near_duplicate_module, "SMALL_BUCKET", small_bucket)
+    monkeypatch.setattr(near_duplicate_module, "BLOCK_TEXTS", 8)
     rng, base = random.Random(8), texts(8, 25, 120)
     rows = list(enumerate(base))
     for i in range(60):  # near copies of one text, more than a small bucket holds, and of others
@@ -132,14 +136,17 @@ def test_near_duplicates_match_brute_force(spark):
         w = re.findall(r"\w+", (t or "").lower())
         return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
-    sets, root = {i: shingles(t) for i, t in rows}, {i: i for i, _ in rows}
+    sets, root, links = {i: shingles(t) for i, t in rows}, {i: i for i, _ in rows}, dict.fromkeys((i for i, _ in rows), 0)
     for i in sorted(sets):
         for j in sorted(sets):
             both = len(sets[i] & sets[j])
             if i < j and (sets[i] == sets[j] or both >= 0.8 * (len(sets[i]) + len(sets[j]) - both) > 0):
+                links[i] += 1
+                links[j] += 1
                 a, b = sorted((root[i], root[j]))
                 root = {k: a if r == b else r for k, r in root.items()}
     assert {i: r.class_id for i, r in got.items()} == root
+    assert all(r.n_links <= links[i] for i, r in got.items()) and sum(r.n_links for r in got.values()) >= 0.98 * sum(links.values()) > 2000
     assert got[201].n_links == 2 and near_duplicates(table(spark, [])).count() == 0
 
 
