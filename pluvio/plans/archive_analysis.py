@@ -197,7 +197,7 @@ def train_test_split(spark: SparkSession, data_dir: str, cutoff: int = 2000) ->
 
 def future_calendar(spark: SparkSession, data_dir: str, cutoff: int = 2000, periods: int = 45) -> DataFrame:
     """Training dates up to the cutoff, then 45 year-ends from the last training year."""
-    train = forecast.model_input(load_archive(spark, data_dir), G).filter(F.year("ds") <= cutoff)
+    train = forecast.model_input(load_archive(spark, data_dir).filter(F.col("year") <= cutoff), G)
     return forecast.future_calendar(train, G, periods, "year")
 
 

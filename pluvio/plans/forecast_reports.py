@@ -28,7 +28,7 @@ PERIODS = 45
 
 def stand_in_forecast(archive: DataFrame, cutoff: int = CUTOFF, periods: int = PERIODS) -> DataFrame:
     """Straight-line forecast per gauge (gauge_id, ds, yhat, yhat_lower, yhat_upper)."""
-    train = forecast.model_input(archive, G).filter(F.year("ds") <= cutoff)
+    train = forecast.model_input(archive.filter(F.col("year") <= cutoff), G)
     model = forecast.fit_linear_trend(train, G)
     return forecast.linear_forecast(model, G, periods, "year")
 

@@ -90,7 +90,7 @@ def national_headline(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF,
         *climatology.record_aggs("annual", "year"),
         (F.try_divide(F.avg("jun_sep"), F.avg("annual")) * F.lit(100.0)).alias("monsoon_share_pct"),
     ).select("mean_annual", *climatology.record_columns("annual", "year"), "monsoon_share_pct")
-    model = forecast.fit_linear_trend(forecast.model_input(nat, []).filter(F.year("ds") <= cutoff), [])
+    model = forecast.fit_linear_trend(forecast.model_input(nat.filter(F.col("year") <= cutoff), []), [])
     fc = forecast.linear_forecast(model, [], periods, "year")
     last = forecast.final_forecast(fc, []).select(
         F.col("last_year").alias("last_forecast_year"), F.col("last_yhat").alias("last_forecast")

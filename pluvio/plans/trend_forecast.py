@@ -25,8 +25,9 @@ FORECAST_COLUMNS = ["gauge_id", "ds", "year", "yhat", "yhat_lower", "yhat_upper"
 
 
 def _annual_series(spark: SparkSession, data_dir: str, cutoff: int | None) -> DataFrame:
-    series = forecast.model_input(load_archive(spark, data_dir), G)
-    return series if cutoff is None else series.filter(F.year("ds") <= cutoff)
+    # Cut by the stored year, not by the derived date: that reaches the scan.
+    archive = load_archive(spark, data_dir)
+    return forecast.model_input(archive if cutoff is None else archive.filter(F.col("year") <= cutoff), G)
 
 
 def _with_year(fc: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def backtest_forecast(
 def backtest_of(gy: DataFrame, out: Outputs, cutoff: int = CUTOFF, periods: int = PERIODS) -> DataFrame:
     """The backtest from a clean archive (gauge_id, year, annual), writing under `out`."""
     spark = gy.sparkSession
-    train = forecast.model_input(gy, G).filter(F.year("ds") <= cutoff)
+    train = forecast.model_input(gy.filter(F.col("year") <= cutoff), G)
     model = fit_changepoint_trend(train, G)
     # The training size rides along on every forecast row, so the fit runs once.
     fc = predict_trend(model, G, periods, "year", keep=["n"]).select(

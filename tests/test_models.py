@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pluvio.operators.changepoint import fit_changepoint_trend, predict_trend
 from pluvio.operators.regimes import cluster_periods, label_regimes
-from pluvio.plans import national, regimes, trend_forecast
+from pluvio.plans import archive_analysis, forecast_reports, national, regimes, trend_forecast
 
 
 def _planted_series(spark, seeds=(1, 2, 3)):
@@ -110,6 +110,13 @@ def test_national_forecasts(spark, data_root, out_dir):
     assert bt.n_test == 15 and bt.mae <= bt.rmse
 
 
+def test_training_cutoff_reaches_the_scan(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    for job in (trend_forecast.fit_trend, archive_analysis.future_calendar, forecast_reports.final_forecast):
+        plan = job(spark, d)._jdf.queryExecution().executedPlan().toString()
+        assert "LessThanOrEqual(year,2000)" in plan
+
+
 def _assert_fixed_point(rows, feats):
     pts = np.array([[getattr(r, f) for f in feats] for r in rows])
     lab = np.array([r.cluster for r in rows])
