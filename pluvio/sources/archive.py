@@ -12,7 +12,7 @@ from pluvio.sources.tables import read_table
 def clean_archive(raw: DataFrame, keys: tuple[str, ...] = ("gauge_id", "year")) -> DataFrame:
     """NaN measures become NULL and re-exported copies collapse to one row per key.
 
-    Copies are exact, so any survivor is the row. The de-duplication is a hash
+    Copies are exact, so any survivor is the row. The de-duplication is an
     aggregate with a map-side partial step, so even a key with a huge number of
     copies is reduced inside each input task before anything is shuffled.
     """
