@@ -7,16 +7,15 @@ texts stay together with a probability equal to their similarity. Only buckets t
 are still large are split on; in small ones all pairs are compared. Runs repeat until
 a pair right at the threshold is found with the target probability.
 
-Texts with equal shingle sets are one node from the start. In a large bucket every
-text is also paired with the bucket's first one, so a large group of near copies is
-linked through it and never expanded into all its pairs. Sketches only preselect
-pairs; each link is confirmed on the full sets.
+Texts with equal shingle sets are one node from the start. Buckets that stay large to
+the end of the path are compared block by block, which yields the number of links and
+one connected text for each member, never a list of all pairs. Sketches only
+preselect pairs; each link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -139,26 +138,38 @@ def _bucket_pairs(members: Column, threshold: float) -> Column:
     return pairs(members)
 
 
-def _meetings(nodes: DataFrame, runs: int, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Follow every node's paths to the buckets where they end.
+def _path_ends(nodes: DataFrame, runs: int) -> DataFrame:
+    """Follow every node's paths to the buckets where they end: columns id, size, sketch and ends.
 
-    Returns the distinct pairs (x < y) that met in a small bucket and whose sketches
-    are alike; the members of dense buckets (id, run, path), which no split made
-    small; and those of the small ones.
+    `ends` has one entry (run, level, path, n members) for each run in which the node
+    meets others: its first small bucket, or the last one if no split made it small.
+    All levels are counted at once; a bucket's members all share the bucket above it.
     """
-    paths = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.struct(r.alias("run"), F.slice("firsts", r * DEPTH + 1, DEPTH).alias("steps")))
-    here = nodes.where("size > 0").select("id", "sketch", F.explode(paths).alias("p")).select("id", "sketch", "p.run", "p.steps", F.xxhash64("p.run", F.col("p.steps")[0]).alias("path"))
-    pairs, ended = [], []
-    for level in range(1, DEPTH + 1):
-        shared = here.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
-        met = materialize(here.join(shared, "path"))
-        small, large = met.where(F.col("n") <= SMALL_BUCKET), met.where(F.col("n") > SMALL_BUCKET)
-        ended.append(small.select("id", "run", "path"))
-        members = small.groupBy("path").agg(F.collect_list(F.struct("id", "sketch")).alias("members"))
-        pairs.append(members.select(F.explode(_bucket_pairs(F.col("members"), threshold)).alias("e")).select("e.x", "e.y"))
-        if level < DEPTH:
-            here = large.select("id", "sketch", "run", "steps", F.xxhash64("path", F.col("steps")[level]).alias("path"))
-    return reduce(DataFrame.unionAll, pairs).distinct(), large.select("id", "run", "path"), reduce(DataFrame.unionAll, ended)
+    steps = []
+    for run in range(runs):
+        path = F.lit(run)
+        for level in range(DEPTH):
+            path = F.xxhash64(path, F.col("firsts")[run * DEPTH + level])
+            steps.append(F.struct(F.lit(run).alias("run"), F.lit(level).alias("level"), path.alias("path")))
+    here = nodes.where("size > 0").select("id", F.explode(F.array(*steps)).alias("p")).select("id", "p.run", "p.level", "p.path")
+    shared = here.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
+    met = here.join(shared, "path").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("run", "level", "path", "n"))).alias("met"))
+
+    def end(run: Column) -> Column:
+        small = F.filter("met", lambda m: (m["run"] == run) & (m["n"] <= SMALL_BUCKET))
+        last = F.filter("met", lambda m: (m["run"] == run) & (m["level"] == DEPTH - 1))
+        return F.coalesce(F.get(small, F.lit(0)), F.get(last, F.lit(0)))
+
+    ends = F.filter(F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), end), lambda e: e.isNotNull())
+    met = met.select("id", ends.alias("ends")).where(F.size("ends") > 0)
+    return materialize(met.join(nodes.select("id", "size", "sketch"), "id"))
+
+
+def _met_in_small(ends: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs (x < y) that met in a small bucket and whose sketches are alike."""
+    small = ends.select("id", "sketch", F.explode(F.filter("ends", lambda e: e["n"] <= SMALL_BUCKET)["path"]).alias("path"))
+    members = small.groupBy("path").agg(F.collect_list(F.struct("id", "sketch")).alias("members"))
+    return members.select(F.explode(_bucket_pairs(F.col("members"), threshold)).alias("e")).select("e.x", "e.y").distinct()
 
 
 def _shared(owner: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
@@ -178,19 +189,24 @@ def _shared(owner: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
     return total
 
 
-def _dense_links(dense: DataFrame, ended: DataFrame, sets: DataFrame, runs: int, threshold: float) -> DataFrame:
+def _dense_links(dense: DataFrame, sets: DataFrame, runs: int, threshold: float) -> DataFrame:
     """Links between the members of dense buckets: id, root (a member it is connected to) and n (its links).
 
     A pair counts in the first dense bucket where it meets, and not at all if it also
     meets in a small one, whose pairs are listed. Sets at the threshold differ in size
     by its inverse at most, so only blocks of neighbouring size bands are compared.
     """
-    ends = ended.join(dense.select("id").distinct(), "id", "left_semi").select("id", "run", F.col("path").bitwiseOR(F.lit(1)).alias("end"))
-    ends = ends.unionAll(dense.select("id", "run", F.shiftleft(F.shiftright("path", 1), 1).alias("end")))
-    ends = ends.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("run", "end"))).alias("end"))
-    ends = ends.select("id", F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.coalesce(F.try_element_at("end", r), F.lit(0))).alias("ends"))
-    band = F.floor(F.log(F.size("shingles")) / -math.log(threshold) + 1e-9)
-    rows = dense.join(ends, "id").join(sets.select("id", "shingles", band.alias("band")), "id")
+
+    def marked(run: Column) -> Column:
+        """The path at which a run ends, odd for small buckets and even for dense ones; 0 for none."""
+        path = F.get(F.filter("ends", lambda e: e["run"] == run), F.lit(0))
+        even = F.shiftleft(F.shiftright(path["path"], 1), 1)
+        return F.coalesce(F.when(path["n"] <= SMALL_BUCKET, even + 1).otherwise(even), F.lit(0))
+
+    band = F.floor(F.log("size") / -math.log(threshold) + 1e-9)
+    ends = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), marked)
+    rows = dense.select("id", band.alias("band"), ends.alias("marks"), F.explode(F.filter("ends", lambda e: e["n"] > SMALL_BUCKET)).alias("e"))
+    rows = rows.select("id", "band", F.col("marks").alias("ends"), "e.run", "e.path")
     per_block = F.greatest(F.lit(1.0), F.least(F.lit(float(BLOCK_TEXTS)), BLOCK_SHINGLES * F.pow(F.lit(threshold), F.col("band") + 1)))
     sizes = rows.groupBy("path", "band").agg(F.count("*").alias("n")).select("path", "band", F.ceil(F.col("n") / per_block).alias("blocks"))
     sizes = sizes.groupBy("path").agg(F.map_from_entries(F.collect_list(F.struct("band", "blocks"))).alias("blocks"))
@@ -200,7 +216,7 @@ def _dense_links(dense: DataFrame, ended: DataFrame, sets: DataFrame, runs: int,
         return F.when(n > 0, F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda i: F.shiftleft(b, 32) + i)).otherwise(F.array().cast("array<bigint>"))
 
     own = F.shiftleft("band", 32) + F.pmod(F.xxhash64("id", F.lit("block")), F.try_element_at("blocks", F.col("band")))
-    placed = rows.join(sizes, "path").withColumn("own", own)
+    placed = rows.join(sizes, "path").withColumn("own", own).join(sets, "id")
     others = F.concat(*[blocks_of(F.col("band") + i) for i in (-1, 0, 1)])
     cells = placed.select("id", "run", "path", "own", "ends", "shingles", F.explode(others).alias("other"))
     cells = cells.select("id", "run", "path", "own", "ends", "shingles", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
@@ -245,17 +261,21 @@ def connected(pairs: DataFrame) -> DataFrame:
     edges = materialize(pairs.where("x <> y").select(F.greatest("x", "y").alias("v"), F.least("x", "y").alias("u")).distinct())
     state = None
     while True:
-        both = edges.unionAll(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))
+        both = _edges(edges, ("v", "u"), ("u", "v"))
         lowest = both.groupBy("v").agg(F.least(F.min("u"), F.col("v")).alias("m"))
-        out = both.join(lowest, "v").where("u > v").select(F.col("u").alias("v"), F.col("m").alias("u")).where("u <> v").distinct()
+        out = both.join(lowest, "v").where("u > v and u <> m").select(F.col("u").alias("v"), F.col("m").alias("u"))
         lower = out.groupBy("v").agg(F.min("u").alias("m"))
-        hung = out.join(lower, "v").select(F.col("u").alias("v"), F.col("m").alias("u")).where("u <> v")
-        edges = materialize(hung.unionAll(lower.select("v", F.col("m").alias("u"))).distinct())
+        edges = materialize(_edges(out.join(lower, "v"), ("u", "m"), ("v", "m")).where("v <> u").distinct())
         now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first())
         if now == state:
             break
         state = now
-    return edges.select(F.col("v").alias("id"), F.col("u").alias("root")).unionAll(edges.select(F.col("u").alias("id"), F.col("u").alias("root")).distinct())
+    return _edges(edges, ("v", "u"), ("u", "u")).groupBy(F.col("v").alias("id")).agg(F.min("u").alias("root"))
+
+
+def _edges(rows: DataFrame, *ends: tuple[str, str]) -> DataFrame:
+    """An edge (v, u) from each row for each of the named pairs of columns."""
+    return rows.select(F.explode(F.array(*[F.struct(F.col(v).alias("v"), F.col(u).alias("u")) for v, u in ends])).alias("e")).select("e.v", "e.u")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8, recall: float = 0.95) -> DataFrame:
@@ -276,8 +296,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # Ids may repeat over different texts: nodes are numbered by their set, ids only name them.
     nodes = signed.groupBy("a", "b").agg(F.min(F.struct("id", "text_hash")).alias("lowest"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("firsts").alias("firsts"), F.first("sketch").alias("sketch"))
     nodes = materialize(nodes.withColumn("id", F.xxhash64("a", "b")))
-    met, dense, ended = _meetings(nodes, runs, threshold)
-    pairs = materialize(met)
+    ends = _path_ends(nodes, runs)
+    pairs = materialize(_met_in_small(ends, threshold))
+    dense = ends.where(F.exists("ends", lambda e: e["n"] > SMALL_BUCKET))
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("id")).unionAll(dense.select("id")).distinct().join(nodes.select("id", "lowest"), "id")
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
@@ -295,7 +316,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = keyed.join(rows, ["id", "text_hash"]).select(F.col("node").alias("id"), shingles("text").alias("shingles"))
     sets = materialize(sets.dropDuplicates(["id"]))
     links = materialize(_confirmed(pairs, sets, threshold))
-    counted = materialize(_dense_links(dense, ended, sets, runs, threshold))
+    counted = materialize(_dense_links(dense, sets, runs, threshold))
     roots = connected(links.unionAll(counted.select("id", "root")))
     degree = links.select(F.explode(F.array("x", "y")).alias("id"), F.lit(1).cast("long").alias("n")).unionAll(counted.select("id", "n")).groupBy("id").agg(F.sum("n").alias("links"))
     named = nodes.select("a", "b", "id", F.col("lowest.id").alias("text_class"), "copies").join(roots, "id", "left").join(degree, "id", "left")
