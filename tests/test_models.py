@@ -93,13 +93,32 @@ def test_forecast_full_and_monthly_laws(spark, data_root, out_dir):
 
 
 def test_backtest_metrics(spark, data_root, out_dir):
-    m = trend_forecast.backtest_forecast(spark, os.path.join(data_root, "sf0.001"), out_dir=out_dir).collect()
-    assert m
-    for r in m:
+    """The metrics equal those recomputed from the stored forecast and the archive."""
+    from pluvio.sources.archive import load_archive
+    from pluvio.sources.store import Outputs
+
+    d = os.path.join(data_root, "sf0.001")
+    metrics = trend_forecast.backtest_forecast(spark, d, out_dir=out_dir).collect()
+    assert metrics
+    stored = spark.read.parquet(Outputs(spark, d, out_dir).path("backtest_forecast")).collect()
+    forecast = {(r.gauge_id, r.ds.year): r.yhat for r in stored if (r.ds.month, r.ds.day) == (12, 31)}
+    train, pairs = {}, {}
+    for r in load_archive(spark, d).select("gauge_id", "year", "annual").where("annual is not null").collect():
+        if r.year <= 2000:
+            train[r.gauge_id] = train.get(r.gauge_id, 0) + 1
+        elif (r.gauge_id, r.year) in forecast:
+            pairs.setdefault(r.gauge_id, []).append((r.annual, forecast[r.gauge_id, r.year]))
+    for r in metrics:
+        assert r.n_train == train[r.gauge_id]
+        assert r.n_test == len(pairs.get(r.gauge_id, []))
         if r.n_test == 0:
             assert r.mae is None and r.rmse is None
-        else:
-            assert r.mae <= r.rmse + 1e-9
+            continue
+        actual, guess = np.array(pairs[r.gauge_id]).T
+        miss, some = np.abs(actual - guess), actual != 0
+        assert r.mae == pytest.approx(miss.mean())
+        assert r.rmse == pytest.approx(np.sqrt((miss**2).mean()))
+        assert r.mape == pytest.approx(100 * (miss[some] / np.abs(actual[some])).mean())
 
 
 def test_national_forecasts(spark, data_root, out_dir):
