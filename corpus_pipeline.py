@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pluvio.llm.decontaminate import contamination, is_contaminated
 from pluvio.llm.jobs import END_ID, TOKENIZER, held_out, read_texts, toxicity_model
-from pluvio.llm.language_crf import UNDETERMINED, language_of, learn_languages
+from pluvio.llm.language_crf import UNDETERMINED, has_letter, language_of, learn_languages
 from pluvio.llm.near_duplicates import near_duplicates
 from pluvio.llm.packing import Limits, pack_documents
 from pluvio.llm.toxicity import toxicity
@@ -29,8 +29,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in which a known language can be made out."""
+    """Keep the documents in which a known language can be made out; if none is known, all that have a letter."""
     model = learn_languages(docs.where(~held_out(F.col("doc_id"), 4, 2)), "doc_id", "text", "lang")
+    if not model.languages:
+        return docs.where(has_letter(F.col("text")))
     return docs.where(language_of(F.col("text"), model)["lang"] != UNDETERMINED)
 
 

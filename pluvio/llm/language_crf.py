@@ -219,6 +219,11 @@ def learn_languages(labelled: DataFrame, key: str, text: str, lang: str, max_tex
     return train(got["t"].to_pylist(), got["l"].to_pylist())
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has any letter; false for null."""
+    return F.coalesce(text, F.lit("")).rlike(r"\p{L}")
+
+
 def language_of(text: Column, model: LanguageModel) -> Column:
     """A struct (lang, score): the language of each text and its mean probability over the words.
 
@@ -233,4 +238,4 @@ def language_of(text: Column, model: LanguageModel) -> Column:
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], names=["lang", "score"])
 
     none = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-    return F.when(F.coalesce(text, F.lit("")).rlike(r"\p{L}"), judge(text)).otherwise(none) if model.languages else none
+    return F.when(has_letter(text), judge(text)).otherwise(none) if model.languages else none

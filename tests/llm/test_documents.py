@@ -190,3 +190,10 @@ def test_pipeline_stages_chain_on_odd_tables(spark, data_root):
     docs = {r.doc_id for r in jobs.read_texts(spark, os.path.join(data_root, "odd"), "documents").collect()}
     assert pieces and {r.doc_id for r in pieces} <= docs
     assert zlib.crc32(np.array(pieces[0].ids, "<u4").tobytes()) == spark.createDataFrame([(pieces[0].ids,)], "i array<int>").select(jobs.ids_crc32(F.col("i"))).first()[0]
+
+
+@pytest.mark.parametrize("languages", [[None] * 4, ["en", None, None, None]])
+def test_language_stage_keeps_unlabelled_documents(spark, languages):
+    rows = [(1, None), (2, "some text"), (3, "été"), (4, "12 !?")]
+    docs = spark.createDataFrame([(i, t, lang, None, None, 1, "x") for (i, t), lang in zip(rows, languages, strict=True)], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {2, 3}
