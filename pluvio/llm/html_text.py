@@ -24,15 +24,24 @@ TOKEN = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)",
     re.DOTALL,
 )
-HIDDEN = re.compile(r"(?:^|[\s\"'])hidden(?=[\s=/]|$)(?!\s*=\s*[\"']?until-found)|style\s*=\s*(?:\"[^\"]*|'[^']*|\S*?)(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
-START = re.compile(r"(?:^|\s)start\s*=\s*[\"']?(-?\d{1,9})", re.IGNORECASE)
-SPAN = re.compile(r"(?:^|\s)colspan\s*=\s*[\"']?(\d{1,3})", re.IGNORECASE)
-VALUE = re.compile(r"(?:^|\s)alt\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"?+|'([^']*+)'?+|(\S++))?+)?+")
+HIDING = re.compile(r"hidden|style|display|visibility", re.IGNORECASE)  # a tag without any of these names is shown
+DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([a-z-]++)", re.IGNORECASE)
 SPACES = re.compile(r"[ \t\r\n\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-UNSEEN = frozenset("head script style template noscript title iframe noembed noframes datalist object audio video canvas svg math select".split())
+UNSEEN = frozenset("head script style template noscript title iframe noembed noframes datalist object audio video canvas".split())
+UNSEEN_SVG = frozenset("defs symbol clippath mask pattern marker title desc metadata style script".split())
+UNSEEN_MATH = frozenset("annotation annotation-xml mphantom style script".split())
+SVG_TEXT = frozenset("text tspan textpath a foreignobject".split())  # only text directly in these is drawn
+APART = frozenset("text mtd".split())  # drawn at a place of their own, so never joined to their neighbours
+# HTML inside SVG or MathML: allowed in the first, and the second end the drawing when they stand elsewhere in it.
+HOSTS = frozenset("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
+BREAKOUT = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li menu meta nobr ol p pre ruby s small span strong strike "
+    "sub sup table tt u ul var".split()
+)
 BLOCKS = frozenset(
     "address article aside blockquote body caption center details dialog dd div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup "
     "hr html legend li main menu nav ol optgroup option p pre search section summary table tbody td tfoot th thead tr ul".split()
@@ -51,19 +60,76 @@ IMPLIED = {
     "tr": (ROWS, frozenset(["table"])),
     **{x: (SECTIONS, frozenset(["table"])) for x in ("thead", "tbody", "tfoot")},
     "body": (frozenset(["head"]), frozenset()),
+    "option": (frozenset(["option"]), frozenset(["select", "datalist"])),
+    "optgroup": (frozenset(["option", "optgroup"]), frozenset(["select", "datalist"])),
+    **{x: (frozenset(["select"]), frozenset()) for x in ("select", "input", "textarea")},
 }
-BARRIERS = frozenset(["td", "th", "table", "caption"])  # a stray end tag inside does not reach out of these
+BARRIERS = frozenset(["td", "th", "table", "caption", "foreignobject"])  # a stray end tag inside does not reach out of these
 WIDEST = 40  # cells up to this width are padded to align; longer ones just run on
 DEEPEST = 12  # tables nested deeper are rendered as plain blocks
 
 
 @dataclass
 class Node:
-    """An element: its tag, raw attributes and children (elements and text)."""
+    """An element: its tag, raw attributes, children (elements and text), and whether it is part of an `svg` or `math`."""
 
     tag: str
     attributes: str = ""
     children: list = field(default_factory=list)
+    drawing: str = ""
+
+    def values(self) -> dict[str, str]:
+        """The attributes by name in lower case; of repeated ones the first counts."""
+        found: dict[str, str] = {}
+        for x in ATTRIBUTE.finditer(self.attributes):
+            found.setdefault(x[1].lower(), html.unescape(x[2] or x[3] or x[4] or ""))
+        return found
+
+    def number(self, name: str, default: int) -> int:
+        """The whole number an attribute starts with."""
+        found = re.match(r"\s*([+-]?\d{1,9})", self.values().get(name, "")) if self.attributes else None
+        return int(found[1]) if found else default
+
+    def unseen(self) -> bool:
+        """Whether a browser leaves out the element with all it contains."""
+        if self.tag in {"svg": UNSEEN_SVG, "math": UNSEEN_MATH}.get(self.drawing, UNSEEN):
+            return True
+        if not self.attributes or not HIDING.search(self.attributes):
+            return False
+        values = self.values()
+        style = {k: values[k].strip().lower() for k in ("display", "visibility") if self.drawing == "svg" and k in values}
+        style |= {x[1].lower(): x[2].lower() for x in DECLARATION.finditer(values.get("style", ""))}
+        if style.get("display") == "none" or style.get("visibility") == "hidden":
+            return True
+        return "hidden" in values and "display" not in style and not self.drawing and values["hidden"].lower() != "until-found"
+
+    def inside(self, *tags: str) -> list[Node]:
+        """All elements with one of these tags within this one, in page order."""
+        found, todo = [], [self]
+        while todo:
+            node = todo.pop()
+            if node.tag in tags:
+                found.append(node)
+            todo.extend(x for x in reversed(node.children) if isinstance(x, Node))
+        return found
+
+
+def closed_at_once(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not part of an attribute's value."""
+    return attributes.endswith("/") and max((x.end() for x in ATTRIBUTE.finditer(attributes)), default=0) < len(attributes)
+
+
+def shown_options(select: Node) -> list[Node]:
+    """What a select shows: all options of a list, else the selected one or the first that can be chosen."""
+    options, groups = select.inside("option"), select.inside("optgroup")
+    if "multiple" in select.values() or select.number("size", 1) > 1:
+        gone = {id(x) for group in groups if group.unseen() for x in group.inside("option", "optgroup")}
+        lines = [x for x in select.inside("option", "optgroup") if id(x) not in gone and not x.unseen()]
+        return [Node("div", "", [x.values().get("label") or Node("span", "", x.children if x.tag == "option" else [])]) for x in lines]
+    barred = {id(x) for group in groups if "disabled" in group.values() for x in group.inside("option")}
+    chosen = [x for x in options if "selected" in x.values()][-1:]
+    chosen = chosen or [x for x in options if "disabled" not in x.values() and id(x) not in barred][:1]
+    return [Node("span", "", [x.values().get("label") or Node("span", "", x.children)]) for x in chosen]
 
 
 def parse(page: str) -> Node:
@@ -108,14 +174,22 @@ def parse(page: str) -> Node:
                     if stack[i].tag in BARRIERS and tag not in SECTIONS and tag != "table":
                         break
             continue
+        if tag in BREAKOUT and stack[-1].drawing:
+            depth = len(stack)
+            while stack[depth - 1].drawing and stack[depth - 1].tag not in HOSTS:
+                depth -= 1
+            close(depth)
         if tag in IMPLIED:
             end_implied(*IMPLIED[tag])
         if tag in CLOSES_P:
             if opened["head"] > 0:
                 end_implied(frozenset(["head"]), frozenset())
             end_implied(frozenset(["p"]), BARRIERS)
-        node = Node(tag, found["attributes"])
-        stack[-1].children.append(node)
+        around = stack[-1]
+        node = Node(tag, found["attributes"], drawing=tag if tag in ("svg", "math") else "" if around.tag in HOSTS else around.drawing)
+        around.children.append(node)
+        if node.drawing and closed_at_once(node.attributes):
+            continue
         if tag in RAW:
             done = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE).search(page, at)
             body = page[at : done.start() if done else n]
@@ -185,13 +259,26 @@ class Renderer:
                 elif tag == "li":
                     self.marker = ""
                 continue
-            if tag in UNSEEN or (node.attributes and HIDDEN.search(node.attributes)):
+            if node.unseen():
+                continue
+            if tag == "select":
+                todo.extend((x, False, False, None) for x in reversed(shown_options(node)))
+                continue
+            if node.drawing:
+                children = node.children
+                if node.drawing == "svg" and tag not in SVG_TEXT:
+                    children = [x for x in children if isinstance(x, Node)]
+                elif tag == "mfrac":
+                    over, *under = [x for x in children if isinstance(x, Node)] or [""]
+                    children = [over, *(y for x in under for y in ("/", x))]
+                if tag in APART:
+                    children = [" ", *children, " "]
+                todo.extend((x, False, False, None) for x in reversed(children))
                 continue
             if tag == "br":
                 self.end_line(always=True)
             elif tag == "img":
-                alt = VALUE.search(node.attributes)
-                self.text(html.unescape(next((x for x in alt.groups() if x), "")) if alt else "")
+                self.text(node.values().get("alt", ""))
             elif tag == "table" and self.depth < DEEPEST:
                 self.block(True)
                 self.table(node)
@@ -208,8 +295,7 @@ class Renderer:
                 if tag in ("ul", "ol", "menu", "blockquote", "dd"):
                     self.indent += 4
                 if tag == "ol":
-                    first = START.search(node.attributes)
-                    inner = [int(first[1]) if first else 1]
+                    inner = [node.number("start", 1)]
                 elif tag == "li":
                     self.marker = f"{items[0]}. " if isinstance(items, list) else "- "
                     if isinstance(items, list):
@@ -227,15 +313,14 @@ class Renderer:
             if isinstance(node, str):
                 if node.strip():
                     self.text(node)
-            elif node.tag in UNSEEN or (node.attributes and HIDDEN.search(node.attributes)):
+            elif node.unseen():
                 continue
             elif node.tag in CELLS:
                 if row is None:
                     row = []
                     rows.append(row)
-                span = SPAN.search(node.attributes)
                 inner = Node("div", "", node.children)
-                row.append((Renderer(self.depth + 1).flow(inner), max(1, int(span[1])) if span else 1))
+                row.append((Renderer(self.depth + 1).flow(inner), min(max(1, node.number("colspan", 1)), 1000)))
             elif node.tag in ("tr", "thead", "tbody", "tfoot", "colgroup"):
                 if node.tag == "tr":
                     row = []

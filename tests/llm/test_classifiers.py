@@ -91,3 +91,20 @@ def test_page_rendering(spark):
         "Big Title", "", "one", "", "two & three", "four", "", "  - a", "  - b", "     3. c", "", "Name       Value", "long name  1", "", "after end",
     ]
     assert [r[0] for r in spark.createDataFrame([(None,), ("",), ("<a b='",), ("<td>x",), ("<div>" * 20_000 + "y",)], "h string").select(page_text(F.col("h"))).collect()] == ["", "", "", "x", "y"]
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<p title="the hidden valley">a</p><b aria-label="Show hidden items">b</b><i class="hidden md:block">c</i>', "a\n\nbc"),
+        ('<b style="backface-visibility:hidden">a</b><b title="style=display:none">b</b><b style="color:red; display : none">no</b><b HIDDEN=\'\'>no</b>', "ab"),
+        ("<math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>no</annotation></semantics></math>!", "x=1/2!"),
+        ('<svg><title>no</title><defs/><path d="M0"/><g>no<text x=1>one</text><text>t<tspan>wo</tspan></text></g></svg>, <svg><path><p>after', "one two ,\n\nafter"),
+        ("<svg><foreignObject><section>in</section></foreignObject></svg>", "in"),
+        ("in <select><option>no<option selected>blue<option>no</select> or <select><option disabled>no<option>red</select>.", "in blue or red."),
+        ("<select multiple><option>a<optgroup label=g><option>b</select>", "a\ng\nb"),
+        ("<select><option>a<input>after", "aafter"),
+    ],
+)
+def test_shown_text_is_kept(page, text):
+    assert render(page) == text
