@@ -49,15 +49,16 @@ class Packer:
     def add(self, document: object, length: int, loss_from: int = 0) -> None:
         """Take a document whose tokens from `loss_from` on bear loss; whole sequences leave at once."""
         start = 0
-        size = min(self.limits.tokens, self.limits.loss_tokens)
-        while length - start >= size:
-            self.emit((document, start, size), self.sequence, 0)
-            self.sequence += 1
+        while start < length:
+            size = min(length - start, self.limits.tokens, max(loss_from - start, 0) + self.limits.loss_tokens)
+            if size == self.limits.tokens:
+                self.emit((document, start, size), self.sequence, 0)
+                self.sequence += 1
+            else:
+                self.pool.append((document, start, size, max(0, start + size - max(start, loss_from))))
+                if len(self.pool) >= 2 * OPEN_PIECES:
+                    self.fill(OPEN_PIECES)
             start += size
-        if start < length:
-            self.pool.append((document, start, length - start, length - max(start, loss_from) if loss_from < length else 0))
-            if len(self.pool) >= 2 * OPEN_PIECES:
-                self.fill(OPEN_PIECES)
 
     def fill(self, keep: int = 0) -> None:
         """Build sequences until at most `keep` pieces wait; with 0 the last one may stay part empty."""
@@ -74,11 +75,11 @@ class Packer:
                     i = int(np.where(fits, need @ (left * self.scale * self.scale), -1.0).argmax())
                     take = int(need[i, 0])
                 else:
-                    room = int(min(left[0], left[2])) if left[1] else 0
-                    if room < self.limits.crumb:
+                    room = np.where(waiting, np.minimum(left[0], need[:, 0] - need[:, 2] + left[2]), -1) if left[1] else np.zeros(1)
+                    if room.max() < self.limits.crumb:
                         break
-                    i = int(np.where(waiting, need[:, 0], -1).argmax())
-                    take = min(room, int(need[i, 0]) - 1)
+                    i = int(np.where(room == room.max(), need[:, 0], -1).argmax())
+                    take = int(room[i])
                 document, start, length, loss = pieces[i]
                 self.emit((document, start, take), self.sequence, offset)
                 offset += take
@@ -95,15 +96,19 @@ class Packer:
         self.pool = [p for p, w in zip(pieces, waiting, strict=True) if w]
 
 
-def pack_documents(docs: DataFrame, key: str, text: str, tokenizer_path: str, end_id: int, limits: Limits = Limits()) -> DataFrame:
+def pack_documents(docs: DataFrame, key: str, text: str, tokenizer_path: str, end_id: int, limits: Limits = Limits(), prompt_tokens: str | None = None) -> DataFrame:
     """Tokenise whole texts, each closed by `end_id`, and pack them into sequences.
 
     Returns a row for each piece: `key`, start (tokens of its document before it),
     length, ids (its tokens), doc_tokens, sequence_id and offset in the sequence.
     A null text counts as empty and still yields its closing token. Equal rows are
     packed one by one. Sequence ids are unique, not consecutive.
+
+    `prompt_tokens` names a column with the number of tokens at the start of each
+    document that bear no loss (null: none); without it all tokens bear loss.
     """
-    columns = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    prompts = [F.coalesce(F.col(prompt_tokens).cast("long"), F.lit(0)).alias("prompt")] if prompt_tokens else []
+    columns = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), *prompts)
     kind = columns.schema["key"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,10 +139,11 @@ def pack_documents(docs: DataFrame, key: str, text: str, tokenizer_path: str, en
             key_type = batch.schema.field(0).type
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                for document, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1)), strict=True):
+                unlearned = part.column(2).to_pylist() if prompt_tokens else [0] * len(part)
+                for document, ids, prompt in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1)), unlearned, strict=True):
                     held[number] = np.append(ids, np.int32(end_id))
                     left[number] = len(ids) + 1
-                    packer.add((number, document), len(ids) + 1)
+                    packer.add((number, document), len(ids) + 1, prompt)
                     number += 1
                 if len(out) > 2048:
                     yield flush()

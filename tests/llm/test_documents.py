@@ -197,3 +197,16 @@ def test_language_stage_keeps_unlabelled_documents(spark, languages):
     rows = [(1, None), (2, "some text"), (3, "été"), (4, "12 !?")]
     docs = spark.createDataFrame([(i, t, lang, None, None, 1, "x") for (i, t), lang in zip(rows, languages, strict=True)], SCHEMA)
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {2, 3}
+
+
+def test_packing_limits_loss_bearing_tokens(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(i, t, None if i % 5 == 0 else 7 * i) for i, t in enumerate(texts(6, 60, 200))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, prompt int").coalesce(1)
+    got = pack_documents(docs, "doc_id", "text", path, 2, Limits(512, loss_tokens=100), prompt_tokens="prompt").collect()
+    prompt, loss = {i: p or 0 for i, _, p in rows}, {}
+    for r in got:
+        loss[r.sequence_id] = loss.get(r.sequence_id, 0) + max(0, r.start + r.length - max(r.start, prompt[r.doc_id]))
+    assert 0 < max(loss.values()) <= 100
+    whole = {r.doc_id: r.doc_tokens for r in got}
+    assert {i: sum(r.length for r in got if r.doc_id == i) for i in prompt} == whole
