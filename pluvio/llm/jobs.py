@@ -1,4 +1,4 @@
-"""Jobs over a folder of text tables: `documents`, `labels`, `benchmark` and `pages`.
+"""Jobs over a folder of text tables: `documents`, `labels`, `benchmark`, `pages` and `embeddings`.
 
 Each takes (spark, data_dir) and returns one table over all rows of its input.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.llm.decontaminate import contamination, is_contaminated
+from pluvio.llm.embedding_links import embedding_links
 from pluvio.llm.fingerprints import as_text, fingerprint, likeness
 from pluvio.llm.html_text import page_text
 from pluvio.llm.language_crf import language_of, learn_languages
@@ -135,3 +136,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learn_languages(docs.where(~held_out(F.col("doc_id"), 4, 2)), "doc_id", "text", "lang")
     judged = docs.select("doc_id", language_of(F.col("text"), model).alias("judged"))
     return judged.select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"), F.col("judged.lang").alias("lang_pred"), "judged.score")
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors with a cosine of 0.95 or more: links and component of each, and which one of a component to keep."""
+    return embedding_links(read_texts(spark, data_dir, "embeddings"))

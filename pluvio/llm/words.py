@@ -33,6 +33,14 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
+def rolling_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums and factors for hashes of sequences: (sums[j] - sums[i]) * factors[i] depends on values i to j - 1 alone."""
+    n = len(values)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(values * _powers(_BASE, n)[:n], out=sums[1:])
+    return sums, _powers(pow(_BASE, -1, 1 << 64), n)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit word."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -83,11 +91,29 @@ class Block:
         return mix((self._sums[hi] - self._sums[lo]) * self._down[lo])
 
 
+def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors that hash up to n bytes, and those that make a hash independent of its place."""
+    return _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n)
+
+
+def _last_gap(gaps: np.ndarray, raw: np.ndarray, lo: int, hi: int, end: int) -> int:
+    """Past the last gap from lo to hi or, without one, past the first gap after hi; at most `end`."""
+    before = np.flatnonzero(gaps[raw[lo:hi]])
+    if len(before):
+        return lo + int(before[-1]) + 1
+    while hi < end:
+        after = np.flatnonzero(gaps[raw[hi : min(end, hi + BLOCK_BYTES)]])
+        if len(after):
+            return hi + int(after[0]) + 1
+        hi = min(end, hi + BLOCK_BYTES)
+    return end
+
+
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES, kind: type[Block] = Block) -> Iterator[Block]:
     """Cut a batch of texts into blocks; null counts as empty.
 
-    A text above `limit` bytes is cut between words into several blocks (inside
-    a word only where one word alone is longer than the limit).
+    A text above `limit` bytes is cut between words into several blocks, never inside
+    a word: a stretch without a gap makes its block as much longer as it needs.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
@@ -97,8 +123,7 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES, kind: type[Block] = Block)
     if data is None or at[-1] == at[0]:
         return
     raw = np.frombuffer(data, dtype=np.uint8)
-    widest = min(limit, int(at[-1] - at[0]))
-    tables = _powers(_BASE, widest), _powers(pow(_BASE, -1, 1 << 64), widest)
+    tables = _tables(min(limit, int(at[-1] - at[0])))
     i = 0
     while i < len(texts):
         j = int(np.searchsorted(at, at[i] + limit, side="right")) - 1
@@ -111,8 +136,9 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES, kind: type[Block] = Block)
         while lo < end:
             hi = min(end, lo + limit)
             if hi < end:
-                gaps = np.flatnonzero(kind.GAPS[raw[lo:hi]])
-                hi = lo + int(gaps[-1]) + 1 if len(gaps) else hi
+                hi = _last_gap(kind.GAPS, raw, lo, hi, end)
+                if hi - lo > len(tables[0]) - 1:
+                    tables = _tables(hi - lo)
             yield kind(raw[lo:hi], np.array([0, hi - lo]), i, *tables)
             lo = hi
         i += 1
