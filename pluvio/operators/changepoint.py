@@ -33,7 +33,7 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,12 +115,19 @@ def fit_changepoint_trend(
     )
 
 
-def _scaled_time(ds: str = "ds"):
+def scaled_time(ds: str = "ds") -> Column:
     """Time since the first training date as a fraction of the training span."""
     span = F.datediff("last_ds", "first_ds").cast("double")
     return F.datediff(F.col(ds), F.col("first_ds")).cast("double") / span
 
 
+def trend_value(t: Column) -> Column:
+    """A fitted model's trend at scaled time `t`, from the columns of its row."""
+    bends = F.zip_with("changepoints", "deltas", lambda s, d: F.struct(s.alias("s"), d.alias("d")))
+    hinge = F.aggregate(bends, F.lit(0.0), lambda acc, c: acc + c["d"] * F.greatest(F.lit(0.0), t - c["s"]))
+    return F.col("y_scale") * (F.col("m") + F.col("k") * t + hinge)
+
+
 def predict_trend(
     model: DataFrame,
     keys: Sequence[str] = (),
@@ -138,18 +145,13 @@ def predict_trend(
     ks = key_list(keys)
     z = Z80 if abs(width - 0.8) < 1e-12 else _normal_quantile(0.5 + width / 2.0)
     cal = calendar_rows(model, ks, periods, freq)
-    t = _scaled_time("ds")
-    hinge = F.aggregate(
-        F.zip_with("changepoints", "deltas", lambda s, d: F.struct(s.alias("s"), d.alias("d"))),
-        F.lit(0.0),
-        lambda acc, c: acc + c["d"] * F.greatest(F.lit(0.0), F.col("__t") - c["s"]),
-    )
+    t = scaled_time("ds")
     n_cp = F.size("changepoints").cast("double")
     b = F.coalesce(F.try_divide(F.aggregate("deltas", F.lit(0.0), lambda acc, d: acc + F.abs(d)), n_cp), F.lit(0.0)) + F.lit(1e-8)
     ahead = F.greatest(F.lit(0.0), F.col("__t") - F.lit(1.0))
     var = F.col("sigma") * F.col("sigma") + F.lit(2.0 / 3.0) * n_cp * b * b * ahead * ahead * ahead
     with_t = cal.withColumn("__t", t)
-    yhat = F.col("y_scale") * (F.col("m") + F.col("k") * F.col("__t") + hinge)
+    yhat = trend_value(F.col("__t"))
     half = F.lit(z) * F.col("y_scale") * F.sqrt(var)
     return with_t.select(
         *ks, "ds", "is_future",

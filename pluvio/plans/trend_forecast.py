@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.functions.columns import month_start
+from pluvio.functions.columns import month_start, year_end, year_to_date
 from pluvio.operators import forecast
-from pluvio.operators.changepoint import fit_changepoint_trend, predict_trend
+from pluvio.operators.changepoint import fit_changepoint_trend, predict_trend, scaled_time, trend_value
 from pluvio.operators.reports import effective_reports
 from pluvio.sources.archive import load_archive
 from pluvio.sources.store import Outputs, materialize, write_table
@@ -118,3 +118,48 @@ def monthly_trend_forecast(spark: SparkSession, data_dir: str, last_year: int =
     series = monthly_series(read_table(spark, data_dir, "monthly_reports"), last_year)
     model = fit_changepoint_trend(series, G)
     return _with_year(predict_trend(model, G, periods, "month"))
+
+
+def method_errors(annual: DataFrame, origins: tuple[int, ...], horizon: int = 15, fewest: int = 10) -> DataFrame:
+    """Errors of three forecasts made at past origins, pooled over them: gauge_id, n_test, mae_mean, mae_line, mae_trend.
+
+    annual: gauge_id, year and annual, never null. At each origin with enough values so far, the mean, the
+    straight line and the changepoint trend of those values alone are compared with the next `horizon` years.
+    """
+    at = annual.select("*", F.explode(F.array(*[F.lit(o) for o in origins])).alias("origin"))
+    known = at.where("year <= origin")
+    keys = ["gauge_id", "origin"]
+    simple = known.groupBy(*keys).agg(
+        F.count("*").alias("n_known"), F.avg("annual").alias("mean"), F.regr_slope("annual", "year").alias("slope"), F.regr_intercept("annual", "year").alias("intercept")
+    ).where(F.col("n_known") >= fewest)
+    train = known.join(simple.select(*keys), keys, "left_semi")
+    models = fit_changepoint_trend(train.select(*keys, year_to_date("year").alias("ds"), F.col("annual").alias("y")), keys)
+    tests = at.where((F.col("year") > F.col("origin")) & (F.col("year") <= F.col("origin") + horizon))
+    pairs = tests.join(simple, keys).join(models, keys).withColumn("ds", year_end("year"))
+    pairs = pairs.select("gauge_id", "annual", "mean", (F.col("intercept") + F.col("slope") * F.col("year")).alias("line"), trend_value(scaled_time("ds")).alias("trend"))
+    return pairs.groupBy("gauge_id").agg(F.count("*").alias("n_test"), *[F.avg(F.abs(F.col("annual") - F.col(m))).alias(f"mae_{m}") for m in ("mean", "line", "trend")])
+
+
+def forecast_model_selection(spark: SparkSession, data_dir: str, periods: int = PERIODS, out_dir: str | None = None) -> DataFrame:
+    """Each gauge's best forecast method by its error at the origins 1960 to 2000.
+
+    Writes the errors (``forecast_methods``), which it returns, and each gauge's forecast of 45 year-ends by its best
+    method over its whole history (``selected_forecast``).
+    """
+    out = Outputs(spark, data_dir, out_dir)
+    annual = materialize(load_archive(spark, data_dir).where("annual is not null").select("gauge_id", "year", "annual"))
+    errors = method_errors(annual, (1960, 1970, 1980, 1990, 2000))
+    least = F.least("mae_mean", "mae_line", "mae_trend")
+    best = F.when(F.col("mae_mean") == least, "mean").when(F.col("mae_line") == least, "line").otherwise("trend")
+    write_table(errors.withColumn("best", best), out.path("forecast_methods"))
+    chosen = spark.read.parquet(out.path("forecast_methods"))
+    series = forecast.model_input(annual, G).join(chosen.select("gauge_id", "best"), "gauge_id")
+    line = forecast.fit_linear_trend(series.where("best <> 'trend'"), ["gauge_id", "best"])
+    flat = F.col("best") == "mean"
+    middle = F.col("a") + F.col("b") * F.aggregate("history", F.lit(0.0), lambda s, d: s + F.year(d)) / F.size("history")
+    line = line.withColumns({"a": F.when(flat, middle).otherwise(F.col("a")), "b": F.when(flat, 0.0).otherwise(F.col("b"))})
+    simple = forecast.linear_forecast(line, ["gauge_id"], periods, keep=["best", "is_future"])
+    bent = predict_trend(fit_changepoint_trend(series.where("best = 'trend'"), ["gauge_id", "best"]), ["gauge_id", "best"], periods)
+    columns = ["gauge_id", "ds", "best", "yhat"]
+    write_table(simple.where("is_future").select(*columns).unionByName(bent.where("is_future").select(*columns)), out.path("selected_forecast"))
+    return chosen
