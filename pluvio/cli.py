@@ -12,22 +12,27 @@ from pyspark.sql import SparkSession
 
 from pluvio.plans import (
     archive_analysis,
+    extremes,
     forecast_reports,
     ingest,
     national,
+    quality,
     regimes,
     regional,
     report_feed,
     trend_forecast,
+    trends,
 )
 from pluvio.streaming import report_streams
 
-_MODULES = [archive_analysis, forecast_reports, ingest, national, regimes, regional, report_feed, trend_forecast, report_streams]
+_MODULES = [
+    archive_analysis, extremes, forecast_reports, ingest, national, quality, regimes, regional, report_feed, trend_forecast, trends, report_streams,
+]
 # Public helpers in the job modules that are building blocks rather than jobs.
 _NOT_JOBS = {
     "gauge_zones", "regional_means", "national_means", "stand_in_forecast", "regimes_of",
     "merge_archive_reports", "monthly_series", "upsert_reports", "read_current", "report_feed_stream",
-    "headline_of", "backtest_of", "forecast_full_of",
+    "shift_test", "filled_months", "method_errors", "headline_of", "backtest_of", "forecast_full_of",
 }
 
 

@@ -13,6 +13,7 @@ from pluvio.operators._keys import attach_stats, key_list
 
 # Regime names from the wettest to the driest cluster.
 REGIME_LABELS = ["Wet years", "Normal years", "Dry years"]
+SEEDS = 5  # tried in turn while a cluster ends without members
 
 
 def standardize(df: DataFrame, features: Sequence[str], keys: Sequence[str] = (), prefix: str = "z_") -> DataFrame:
@@ -68,7 +69,7 @@ def cluster_periods(
     # to the fixed point, so fewer full passes are needed.
     vec = VectorAssembler(inputCols=list(features), outputCol="__features").transform(full)
     vec = vec.select("__features")
-    for attempt in range(5):
+    for attempt in range(SEEDS):
         model = KMeans(
             k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0, initSteps=5,
             featuresCol="__features", predictionCol="__cluster",
@@ -79,6 +80,10 @@ def cluster_periods(
         # training summary holds the sizes after one more pass. Fewer than k distinct points cannot fill k clusters.
         if min(model.summary.clusterSizes) > 0:
             break
+    else:
+        distinct = vec.distinct().limit(k).count()
+        if distinct == k:
+            raise RuntimeError(f"k-means left a cluster empty with each of {SEEDS} seeds; choose another seed or fewer clusters")
     # transform keeps every input column, so the rows need no join back.
     clustered = model.transform(VectorAssembler(inputCols=list(features), outputCol="__features").transform(full))
     clustered = clustered.withColumn(cluster, F.col("__cluster").cast("int")).drop("__features", "__cluster")

@@ -90,7 +90,7 @@ def fit_arrays(
     cp: np.ndarray,
     cpmask: np.ndarray,
     tau: float = 0.5,
-    max_outer: int = 200,
+    max_outer: int = 2000,
     max_inner: int = 4000,
     tol: float = 1e-7,
 ) -> dict[str, np.ndarray]:
@@ -200,6 +200,8 @@ def fit_frame(pdf: pd.DataFrame, key_cols: list[str], n_cp: int, cp_range: float
             cpmask[j, : len(c)] = 1.0
             meta.append((i, first, last, scale, tt[c], d))
         fit = fit_arrays(t, y, mask, cp, cpmask, tau=tau)
+        if not fit["converged"].all():
+            raise RuntimeError(f"the trend fit of {int((~fit['converged']).sum())} series did not settle; nothing was forecast from unfinished fits")
         for j, (i, first, last, scale, cpt, d) in enumerate(meta):
             src = part.iloc[i]
             s = len(cpt)

@@ -6,15 +6,18 @@ statistics over the whole series run in one partition by design.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvio.functions.columns import MEASURES
 from pluvio.operators import anomalies, climatology, describe, forecast, windows
 from pluvio.operators.changepoint import fit_changepoint_trend, predict_trend
 from pluvio.operators.regimes import cluster_periods, label_regimes, standardize
-from pluvio.sources.archive import load_national
-from pluvio.sources.csv import csv_export
-from pluvio.sources.store import Outputs, write_table
+from pluvio.sources.archive import clean_archive, load_national
+from pluvio.sources.csv import csv_export, read_archive_csv, read_wide_csv, write_wide_csv
+from pluvio.sources.store import Outputs, exists, write_table
 
 FEATURES = ["jan_feb", "mar_may", "jun_sep", "oct_dec", "annual"]
 CUTOFF = 2000
@@ -40,8 +43,7 @@ def national_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return vs_total.unionByName(vs_monsoon).select("season", "against", "correlation")
 
 
-def _regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    nat = load_national(spark, data_dir)
+def _regimes(nat: DataFrame) -> DataFrame:
     z = standardize(nat.select("year", *FEATURES), FEATURES, [])
     clustered = cluster_periods(z, [f"z_{f}" for f in FEATURES], k=3, seed=42)
     return label_regimes(clustered, "z_annual")
@@ -49,12 +51,12 @@ def _regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """National years grouped into wet, normal and dry regimes by k-means (k=3, seed 42)."""
-    return _regimes(spark, data_dir).select("year", "cluster", "category")
+    return _regimes(load_national(spark, data_dir)).select("year", "cluster", "category")
 
 
 def national_regime_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of annual within each national regime."""
-    reg = _regimes(spark, data_dir).filter(F.col("category").isNotNull())
+    reg = _regimes(load_national(spark, data_dir)).filter(F.col("category").isNotNull())
     return describe.group_describe(reg, "annual", ["category"])
 
 
@@ -62,6 +64,33 @@ def _national_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.model_input(load_national(spark, data_dir), [])
 
 
+def national_csv_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The national dashboard from the raw archive as headed text, ``gauge_years.csv`` in the data folder.
+
+    The archive is averaged to a yearly summary, exported as ``summary_csv``; a later run that finds it reads it instead
+    of the raw files. Returns each year's annual total, ten-year mean, anomaly and regime. Also exports, as headed text,
+    the annual totals of each regime described (``regimes_csv``), low and high years (``low_years_csv``,
+    ``high_years_csv``) and the trend forecast from the years up to 2000 (``forecast_csv``).
+    """
+    out = Outputs(spark, data_dir, out_dir)
+    if not exists(spark, out.path("summary_csv")):
+        raw = read_archive_csv(spark, posixpath.join(data_dir.rstrip("/"), "gauge_years.csv"))
+        write_wide_csv(climatology.average_regions(clean_archive(raw), [], "year", MEASURES, 2), out.path("summary_csv"))
+    summary = read_wide_csv(spark, out.path("summary_csv"))
+    annual = summary.select("year", "annual")
+    flagged = anomalies.flag_anomalies(annual, "annual", []).select("year", F.col("kind").alias("anomaly"))
+    regimes = _regimes(summary).select("year", "category")
+    rows = windows.rolling_mean(annual, "annual", "year", [], 10).join(flagged, "year").join(regimes, "year")
+    write_table(rows.select("year", "annual", "rolling_mean", "anomaly", "category"), out.path("csv_dashboard"))
+    board = spark.read.parquet(out.path("csv_dashboard"))
+    csv_export(describe.group_describe(board.where("category is not null"), "annual", ["category"]), out.path("regimes_csv"), ["category"])
+    for kind in ("low", "high"):
+        csv_export(board.where(F.col("anomaly") == kind).select("year", "annual"), out.path(f"{kind}_years_csv"), ["year"])
+    model = fit_changepoint_trend(forecast.model_input(summary.where(F.col("year") <= CUTOFF), []), [])
+    csv_export(predict_trend(model, [], PERIODS).select("ds", "yhat", "yhat_lower", "yhat_upper"), out.path("forecast_csv"), ["ds"])
+    return board
+
+
 def national_backtest(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF, periods: int = PERIODS, out_dir: str | None = None) -> DataFrame:
     """Changepoint trend on national totals up to 2000, scored on the later years.
 

@@ -8,11 +8,12 @@ the hot subdivision then only affects map-side partial aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.columns import MEASURES, SEASONS, mean_round_even
 from pluvio.operators import anomalies, climatology, describe, windows
+from pluvio.operators.areal import areal_means
 from pluvio.operators.climatology import average_regions
 from pluvio.sources.archive import load_archive
 from pluvio.sources.store import Outputs, load_or_build, write_table
@@ -158,3 +159,15 @@ def zone_seasonal_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     return climatology.to_long(wide, ["zone"], SEASONS, label="season", value="mean_mm", ordinal="season_order").select(
         "zone", "season", "season_order", "mean_mm"
     )
+
+
+def area_weighted_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual rainfall over the area of each subdivision and of the nation, so that crowded gauges don't outweigh sparsely gauged land."""
+    annual = load_archive(spark, data_dir).where("annual is not null").select("gauge_id", "year", F.col("annual").alias("value"))
+    gauges = read_table(spark, data_dir, "gauges").withColumnRenamed("subdivision_id", "region")
+    areas = read_table(spark, data_dir, "subdivisions").select("subdivision_id", "area_km2")
+    areal = areal_means(annual, gauges).withColumnRenamed("region", "subdivision_id").join(areas, "subdivision_id", "left")
+    year = Window.partitionBy("year")
+    weight = F.when(F.col("area_km2").isNotNull(), F.col("areal_mm") * F.col("area_km2"))
+    national = F.try_divide(F.sum(weight).over(year), F.sum("area_km2").over(year))
+    return areal.select("subdivision_id", "year", "n_gauges", "areal_mm", national.alias("national_mm"))

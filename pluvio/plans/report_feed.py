@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.functions.columns import MONTHS
+from pluvio.functions.columns import MONTHS, SEASON_MONTHS, SEASONS
 from pluvio.operators import anomalies, windows
 from pluvio.operators.reports import (
     CURRENT_COLUMNS,
@@ -158,3 +158,25 @@ def report_monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     return eff.groupBy("gauge_id", "month").agg(
         F.count("rain_mm").alias("n_years"), F.avg("rain_mm").alias("mean_mm")
     )
+
+
+def season_departure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each reported season departs from its long-term archive normal, per subdivision.
+
+    A gauge counts in a season for which all months are reported, if the archive gives it a normal.
+    """
+    season_of = {MONTHS.index(m) + 1: s for s, months in SEASON_MONTHS.items() for m in months}
+    season = F.create_map(*[F.lit(x) for pair in season_of.items() for x in pair])[F.col("month")]
+    length = F.create_map(*[F.lit(x) for s, months in SEASON_MONTHS.items() for x in (s, len(months))])[F.col("season")]
+    reported = _effective(spark, data_dir).where("month between 1 and 12 and rain_mm is not null").groupBy("gauge_id", "year", season.alias("season")).agg(
+        F.count("*").alias("months"), F.sum("rain_mm").alias("total")
+    )
+    normals = load_archive(spark, data_dir).groupBy("gauge_id").agg(*[F.avg(s).alias(s) for s in SEASONS])
+    gauges = read_table(spark, data_dir, "gauges").select("gauge_id", "subdivision_id")
+    known = reported.where(F.col("months") == length).join(normals.join(gauges, "gauge_id"), "gauge_id")
+    normal = F.create_map(*[x for s in SEASONS for x in (F.lit(s), F.col(s))])[F.col("season")]
+    means = known.withColumn("normal", normal).where("normal is not null").groupBy("subdivision_id", "year", "season").agg(
+        F.count("*").alias("n_gauges"), F.avg("total").alias("actual_mm"), F.avg("normal").alias("normal_mm")
+    )
+    departure = F.try_divide(100 * (F.col("actual_mm") - F.col("normal_mm")), F.col("normal_mm"))
+    return means.withColumn("departure_pct", departure)

@@ -46,6 +46,13 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*[F.col(f"`{src}`").alias(dst) for src, dst in zip(WIDE_CSV_HEADER, WIDE_CSV_NAMES)])
 
 
+def read_archive_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the raw archive from headed text: GAUGE_ID and SUBDIVISION, then the columns of a yearly export. Any other header fails."""
+    ids = [T.StructField("GAUGE_ID", T.LongType(), True), T.StructField("SUBDIVISION", T.StringType(), True)]
+    raw = csv_scan(spark, path, T.StructType(ids + wide_source_schema().fields))
+    return raw.toDF("gauge_id", "subdivision", *WIDE_CSV_NAMES)
+
+
 def write_wide_csv(df: DataFrame, path: str) -> None:
     """Export a wide yearly table with the source header names, ordered by year."""
     out = df.select(*[F.col(dst).alias(src) for src, dst in zip(WIDE_CSV_HEADER, WIDE_CSV_NAMES)])

@@ -126,5 +126,5 @@ def test_regime_forecast_report(spark, data_root, out_dir):
 def test_dashboard_refresh_writes_every_table(spark, data_root, out_dir):
     d = os.path.join(data_root, "sf0.001")
     manifest = {r.table: r.rows for r in ingest.dashboard_refresh(spark, d, out_dir=out_dir).collect()}
-    assert {"national_summary", "backtest_metrics", "forecast_full", "dashboard_headline", "dashboard_regimes"} <= set(manifest)
+    assert {"dashboard_national_summary", "backtest_metrics", "forecast_full", "dashboard_headline", "dashboard_regimes"} <= set(manifest)
     assert all(n > 0 for n in manifest.values())
