@@ -17,7 +17,6 @@ from pluvio.llm import near_duplicates as near_duplicate_module
 from pluvio.llm.decontaminate import contamination
 from pluvio.llm.fingerprints import fingerprint, likeness, with_paragraphs, without_paragraphs
 from pluvio.llm.near_duplicates import near_duplicates
-from pluvio.llm.neighbours import with_next
 from pluvio.llm.packing import Limits, Packer, pack_documents
 from pluvio.llm.sharding import number_in_shards, rendezvous_shard
 from pluvio.llm.tokens import WordTokenizer
@@ -81,14 +80,28 @@ def test_fingerprints_add_up(spark):
     assert tuple(r) == (True, True, True, False, 1.0, True)
 
 
-def test_next_row_in_key_order(spark):
-    ids = random.Random(1).sample(range(-50, 10**12), 300)
-    got = {r.k: r.after for r in with_next(spark.createDataFrame([(i, 0) for i in ids], "k long, tie long").withColumn("v", F.col("k")), "k", "tie", {"v": "after"}).collect()}
-    order = sorted(ids, reverse=True)
-    assert got == dict(zip(order, order[1:] + order[:1], strict=True))
-    one = with_next(spark.createDataFrame([(None, 0, 5)], "k long, tie long, v long"), "k", "tie", {"v": "after"})
-    assert [r.after for r in one.collect()] == [5]
-    assert with_next(spark.createDataFrame([], "k long, tie long, v long"), "k", "tie", {"v": "after"}).count() == 0
+def test_fingerprints_ignore_the_order_of_any_lines(spark):
+    rng = random.Random(9)
+    lines = ["", " ", "x. ", "y", " led by space", "two. sentences!  ", "tab\t", "漢字" * 30, "the same", "the same", "one two three four five six seven eight"]
+    rows = []
+    for _ in range(60):
+        some = [rng.choice(lines) for _ in range(rng.randint(1, 8))]
+        cut = rng.randint(1, len(some))
+        mixed = rng.sample(some, len(some))
+        rows.append(["\n".join(x) if x else None for x in (some, mixed, some[:cut], some[cut:])])
+    df = spark.createDataFrame(rows, "whole string, mixed string, a string, b string")
+    whole, mixed, a, b = (F.col(f"f.{c}") for c in ("whole", "mixed", "a", "b"))
+    df = df.select("b", F.struct(*[fingerprint(F.col(c)).alias(c) for c in df.columns]).alias("f"))
+    checks = df.select((whole == mixed).alias("order"), (F.col("b").isNull() | ((with_paragraphs(a, b) == whole) & (without_paragraphs(whole, b) == a))).alias("parts"))
+    assert checks.distinct().collect() == [(True, True)]
+
+
+def test_half_of_a_single_sentence_counts_as_like(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(400)]
+    rows = [(" ".join(words), " ".join(words[:200] + words[::-1][:200])), ("no space" + "漢字かな" * 300, "no space" + "漢字かな" * 300 + "!")]
+    got = [r[0] for r in spark.createDataFrame(rows, "a string, b string").select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect()]
+    assert 0.2 < got[0] < 0.8 < got[1]
 
 
 def test_contamination_matches_brute_force(spark):
