@@ -23,9 +23,9 @@ from pluvio.operators.reports import (
     validate_reports,
 )
 from pluvio.sources.archive import load_archive
+from pluvio.sources.batches import name_of, read_batches, write_batch
 from pluvio.sources.store import Outputs, write_table
 from pluvio.sources.tables import read_table
-from pluvio.sources.upsert import read_upserted, upsert_partitions
 
 DAY_MICROS = 86_400_000_000
 
@@ -100,16 +100,17 @@ def report_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def upsert_reports(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
-    """Upsert a batch of received reports into the current-reports table at `table_path`.
+    """Add a batch of received reports to the current-reports table at `table_path`.
 
-    The table is partitioned by (year, month); only touched periods are
-    rewritten. Re-applying a batch leaves the table unchanged.
+    Only the reports that count within the batch are kept. Adding a batch again leaves the table unchanged.
     """
-    upsert_partitions(spark, batch.select(*CURRENT_COLUMNS), table_path, ["year", "month"], merge_current)
+    effective = merge_current(None, batch)
+    write_batch(effective, table_path, name_of(effective))
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_upserted(spark, table_path).select(*CURRENT_COLUMNS)
+    """The superseding report of each gauge and month, over all batches."""
+    return merge_current(None, read_batches(spark, table_path))
 
 
 def report_latest_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

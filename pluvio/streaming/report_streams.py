@@ -2,8 +2,8 @@
 
 Every job records its progress in a checkpoint folder beside its output
 tables, so a stop and restart resumes where it left off. Sinks are either
-idempotent upserts driven by `foreachBatch` (a replayed micro-batch rewrites the
-same rows) or Spark's exactly-once file sink. The jobs run with an
+numbered batches written by `foreachBatch` (a replayed micro-batch replaces
+itself) or Spark's exactly-once file sink. The jobs run with an
 ``availableNow`` trigger: they consume whatever has arrived and stop, which is
 how a scheduled refresh uses them; a long-running deployment only swaps the
 trigger.
@@ -16,17 +16,14 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.columns import period_end_micros, utc_date
 from pluvio.operators.reports import (
-    CURRENT_COLUMNS,
-    PERIOD,
-    effective_reports,
     lateness_micros,
     merge_current,
     normalized_channel,
 )
+from pluvio.sources.batches import read_batches, write_batch
 from pluvio.sources.schemas import MONTHLY_REPORTS
 from pluvio.sources.store import Outputs
 from pluvio.sources.tables import read_table
-from pluvio.sources.upsert import read_upserted, upsert_partitions
 
 DAY_MICROS = 86_400_000_000
 
@@ -58,14 +55,13 @@ def _run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _current_path(out: Outputs, name: str) -> str:
-    return out.path(f"{name}_current_reports")
-
-
-def _upsert_current(batch: DataFrame, path: str) -> list[tuple[int, int]]:
-    """Upsert one micro-batch into a current-reports table; returns the touched periods."""
-    rows = batch.select(*CURRENT_COLUMNS)
-    return upsert_partitions(batch.sparkSession, rows, path, ["year", "month"], merge_current)
+def _latest_reports(spark: SparkSession, data_dir: str, out: Outputs, name: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Read on in the feed, keep each micro-batch's effective reports, and return the superseding ones of all batches."""
+    path = out.path(f"{name}_current_reports")
+    feed = report_feed_stream(spark, data_dir, max_files_per_trigger)
+    _run(feed.writeStream.foreachBatch(lambda batch, number: write_batch(merge_current(None, batch), path, number)), out.stream_state(name))
+    stored = read_batches(spark, path)
+    return merge_current(None, read_table(spark, data_dir, "monthly_reports").limit(0) if stored is None else stored)
 
 
 def report_stream_latest(
@@ -73,30 +69,10 @@ def report_stream_latest(
 ) -> DataFrame:
     """Keep a current-reports table up to date from the feed stream and return it.
 
-    Each micro-batch is merged into the table partition by partition; the merge
-    keeps the superseding report per (gauge, year, month), so the final table
-    does not depend on batch boundaries, restarts or replays.
+    The superseding report per (gauge, year, month) is picked over all micro-batches on reading, so
+    the result does not depend on batch boundaries, restarts or replays.
     """
-    out = Outputs(spark, data_dir, out_dir)
-    path = _current_path(out, "stream_latest")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        _upsert_current(batch, path)
-
-    feed = report_feed_stream(spark, data_dir, max_files_per_trigger)
-    _run(feed.writeStream.foreachBatch(apply), out.stream_state("report_stream_latest"))
-    current = read_upserted(spark, path)
-    if current is None:
-        return spark.createDataFrame([], read_table(spark, data_dir, "monthly_reports").select(*CURRENT_COLUMNS).schema)
-    return current.select(*CURRENT_COLUMNS)
-
-
-def _period_means(current: DataFrame, gauges: DataFrame) -> DataFrame:
-    """Mean effective rain per (subdivision, year, month), keeping zero-count rows as markers."""
-    j = current.drop("subdivision_id").join(gauges.select("gauge_id", "subdivision_id"), "gauge_id", "inner")
-    return j.groupBy("subdivision_id", "year", "month").agg(
-        F.count("rain_mm").alias("n_gauges"), F.avg("rain_mm").alias("mean_mm")
-    )
+    return _latest_reports(spark, data_dir, Outputs(spark, data_dir, out_dir), "report_stream_latest", max_files_per_trigger)
 
 
 def stream_subdivision_month_means(
@@ -104,40 +80,13 @@ def stream_subdivision_month_means(
 ) -> DataFrame:
     """Mean monthly rainfall per subdivision, maintained from the feed stream.
 
-    Each micro-batch is upserted into a current-reports table; then the means of
-    the periods it touched are recomputed from that table and replace those
-    periods in the means table. A later revision therefore replaces its gauge's
-    earlier contribution, and the result is the same whatever the batching.
-    Periods whose reports are all NULL keep a zero-count row, filtered out on read.
+    The means are taken over the superseding reports of all micro-batches, so a later
+    revision replaces its gauge's earlier contribution whatever the batching.
     """
-    out = Outputs(spark, data_dir, out_dir)
-    current_path = _current_path(out, "stream_means")
-    means_path = out.path("subdivision_month_means")
-    gauges = read_table(spark, data_dir, "gauges")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        periods = _upsert_current(batch, current_path)
-        if not periods:
-            return
-        cond = None
-        for y, m in periods:
-            t = (F.col("year") == y) & (F.col("month") == m)
-            cond = t if cond is None else cond | t
-        current = read_upserted(batch.sparkSession, current_path).filter(cond)
-        fresh = _period_means(current, gauges)
-        upsert_partitions(batch.sparkSession, fresh, means_path, ["year", "month"], lambda old, new: new)
-
-    feed = report_feed_stream(spark, data_dir, max_files_per_trigger)
-    _run(feed.writeStream.foreachBatch(apply), out.stream_state("stream_subdivision_month_means"))
-    means = read_upserted(spark, means_path)
-    schema = "subdivision_id bigint, year int, month int, n_gauges bigint, mean_mm double"
-    if means is None:
-        return spark.createDataFrame([], schema)
-    return means.filter(F.col("n_gauges") > 0).select("subdivision_id", "year", "month", "n_gauges", "mean_mm")
-
-
-def _distinct_receipts(old: DataFrame | None, batch: DataFrame) -> DataFrame:
-    return (batch if old is None else old.unionByName(batch)).dropDuplicates(["report_id"])
+    current = _latest_reports(spark, data_dir, Outputs(spark, data_dir, out_dir), "stream_subdivision_month_means", max_files_per_trigger)
+    gauges = read_table(spark, data_dir, "gauges").select("gauge_id", "subdivision_id")
+    means = current.drop("subdivision_id").where("rain_mm is not null").join(gauges, "gauge_id").groupBy("subdivision_id", "year", "month")
+    return means.agg(F.count("*").alias("n_gauges"), F.avg("rain_mm").alias("mean_mm"))
 
 
 def stream_late_report_counts(
@@ -145,29 +94,22 @@ def stream_late_report_counts(
 ) -> DataFrame:
     """Received and late reports per channel and receipt month, from the feed stream.
 
-    Every micro-batch adds its reports (id, channel, late or not) to a table kept by
-    receipt month. A re-delivered copy carries its original's receipt time, so it
-    falls into the same month and counts once, however late or out of order it
-    arrives. The counts are taken from that table.
+    Every micro-batch adds its reports (id, channel, late or not). Re-delivered copies agree with
+    their original in all of these, and each report counts once, however late or out of order it arrives.
     """
     out = Outputs(spark, data_dir, out_dir)
     path = out.path("report_receipts")
     late = lateness_micros() > F.lit(late_days * DAY_MICROS)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "report_id", normalized_channel("channel").alias("channel"), late.alias("late"), F.trunc(utc_date("reported_at"), "month").alias("receipt_month")
-        )
-        upsert_partitions(batch.sparkSession, rows, path, ["receipt_month"], _distinct_receipts)
-
+    receipt = ["report_id", normalized_channel("channel").alias("channel"), late.alias("late"), F.trunc(utc_date("reported_at"), "month").alias("receipt_month")]
     feed = report_feed_stream(spark, data_dir, max_files_per_trigger)
-    _run(feed.writeStream.foreachBatch(apply), out.stream_state("stream_late_report_counts"))
-    stored = read_upserted(spark, path)
+    _run(
+        feed.writeStream.foreachBatch(lambda batch, number: write_batch(batch.select(*receipt).dropDuplicates(["report_id"]), path, number)),
+        out.stream_state("stream_late_report_counts"),
+    )
+    stored = read_batches(spark, path)
     if stored is None:
         return spark.createDataFrame([], "channel string, receipt_month date, n_reports bigint, n_late bigint")
-    return stored.groupBy("channel", F.col("receipt_month").cast("date").alias("receipt_month")).agg(
-        F.count(F.lit(1)).alias("n_reports"), F.count_if("late").alias("n_late")
-    )
+    return stored.dropDuplicates(["report_id"]).groupBy("channel", "receipt_month").agg(F.count(F.lit(1)).alias("n_reports"), F.count_if("late").alias("n_late"))
 
 
 def stream_watermarked_month_totals(

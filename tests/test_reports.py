@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pluvio.operators.reports import duplicate_audit, effective_reports, validate_reports
 from pluvio.plans import report_feed
 from pluvio.sources.schemas import GAUGES, MONTHLY_REPORTS
+from pluvio.sources.batches import write_batch
 from pluvio.streaming import report_streams
 
 T = dt.datetime
@@ -149,20 +150,13 @@ def test_late_counts_do_not_depend_on_arrival_order(spark, data_root, out_dir):
     assert counts.agg(F.sum("n_reports")).first()[0] == feed.select("report_id").distinct().count()
 
 
-def test_upsert_killed_before_publishing_keeps_the_table(spark, out_dir, monkeypatch):
-    from pluvio.sources import upsert
-
+def test_upsert_killed_while_writing_keeps_the_table(spark, out_dir):
     rows, path = _rows(), os.path.join(out_dir, "current")
     report_feed.upsert_reports(spark, _reports(spark, rows[:3]), path)
     before = sorted(map(tuple, report_feed.read_current(spark, path).collect()))
-
-    def killed(*args):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as m:
-        m.setattr(upsert, "publish", killed)
-        with pytest.raises(KeyboardInterrupt):
-            report_feed.upsert_reports(spark, _reports(spark, rows[3:]), path)
+    failing = _reports(spark, rows[3:]).withColumn("rain_mm", F.raise_error(F.lit("killed")).cast("double"))
+    with pytest.raises(Exception, match="killed"):
+        write_batch(failing, path, "cut_off")
     assert sorted(map(tuple, report_feed.read_current(spark, path).collect())) == before
     report_feed.upsert_reports(spark, _reports(spark, rows[3:]), path)
     whole = os.path.join(out_dir, "whole")
@@ -170,6 +164,13 @@ def test_upsert_killed_before_publishing_keeps_the_table(spark, out_dir, monkeyp
     assert sorted(map(tuple, report_feed.read_current(spark, path).collect())) == sorted(map(tuple, report_feed.read_current(spark, whole).collect()))
 
 
+def test_an_empty_feed_gives_an_empty_table(spark, data_root, out_dir):
+    feed = spark.read.parquet(os.path.join(data_root, "sf0.001", "monthly_reports.parquet")).limit(0)
+    feed.write.parquet(os.path.join(out_dir, "empty", "monthly_reports.parquet"))
+    for job in (report_feed.report_latest_upsert, report_streams.report_stream_latest, report_streams.stream_late_report_counts):
+        assert job(spark, os.path.join(out_dir, "empty"), out_dir=out_dir).count() == 0
+
+
 def test_feed_jobs_leave_out_the_remarks(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     jobs = [

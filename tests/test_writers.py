@@ -1,10 +1,12 @@
 """Side effects of the writing jobs: where rows land and that reruns change nothing."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
 
 from pluvio.plans import ingest, national, report_feed
+from pluvio.sources.batches import name_of, read_batches, write_batch
 from pluvio.sources.store import Outputs
 
 
@@ -44,34 +46,21 @@ def test_national_csv_outputs(spark, data_root, out_dir):
     assert years == list(range(2035, 2060))
 
 
-def test_upsert_rewrites_only_touched_partitions(spark, out_dir):
-    import glob
-
-    from pluvio.sources.upsert import read_upserted, upsert_partitions
-
+def test_batches_are_kept_apart_and_replace_themselves(spark, out_dir):
     path = os.path.join(out_dir, "t")
-
-    def replace(old, new):
-        if old is None:
-            return new
-        return old.join(new.select("k"), "k", "left_anti").unionByName(new)
-
-    first = spark.createDataFrame([(1, 1, 10.0), (2, 1, 20.0), (3, 2, 30.0)], "k int, month int, v double")
-    upsert_partitions(spark, first, path, ["month"], replace)
-    untouched = sorted(glob.glob(os.path.join(path, "version=*", "month=1", "*.parquet")))
-    stamps = {f: os.path.getmtime(f) for f in untouched}
-    second = spark.createDataFrame([(3, 2, 33.0), (4, 2, 40.0)], "k int, month int, v double")
-    upsert_partitions(spark, second, path, ["month"], replace)
-    upsert_partitions(spark, second, path, ["month"], replace)
-    assert sorted(glob.glob(os.path.join(path, "version=*", "month=1", "*.parquet"))) == untouched
-    assert all(os.path.getmtime(f) == t for f, t in stamps.items())
-    got = sorted(tuple(r) for r in read_upserted(spark, path).select("k", "month", "v").collect())
-    assert got == [(1, 1, 10.0), (2, 1, 20.0), (3, 2, 33.0), (4, 2, 40.0)]
-
-
-def test_gauge_year_merge_rewrites_only_years_with_news(spark, data_root, out_dir):
-    import glob
-
+    assert read_batches(spark, path) is None
+    first = spark.createDataFrame([(1, 10.0), (2, 20.0)], "k int, v double")
+    write_batch(first, path, 0)
+    stamps = {f: os.path.getmtime(f) for f in glob.glob(os.path.join(path, "batch=0", "*.parquet"))}
+    second = spark.createDataFrame([(2, 22.0), (3, 30.0)], "k int, v double")
+    write_batch(second, path, 1)
+    write_batch(second, path, 1)
+    assert {f: os.path.getmtime(f) for f in glob.glob(os.path.join(path, "batch=0", "*.parquet"))} == stamps
+    assert sorted(map(tuple, read_batches(spark, path).collect())) == [(1, 10.0, 0), (2, 20.0, 0), (2, 22.0, 1), (3, 30.0, 1)]
+    assert name_of(first) == name_of(first.orderBy(F.desc("k"))) != name_of(second)
+
+
+def test_gauge_year_merge_adds_only_years_with_news(spark, data_root, out_dir):
     from pluvio.plans.ingest import gauge_year_merge
 
     src, copy = os.path.join(data_root, "sf0.001"), os.path.join(out_dir, "data")
@@ -79,7 +68,7 @@ def test_gauge_year_merge_rewrites_only_years_with_news(spark, data_root, out_di
         spark.read.parquet(os.path.join(src, f"{name}.parquet")).write.parquet(os.path.join(copy, f"{name}.parquet"))
 
     def files():
-        return set(glob.glob(os.path.join(out_dir, "**", "version=*", "year=*", "*.parquet"), recursive=True))
+        return set(glob.glob(os.path.join(out_dir, "**", "gauge_years_merged", "batch=*", "*.parquet"), recursive=True))
 
     before = sorted(map(tuple, gauge_year_merge(spark, copy, out_dir=out_dir).collect()), key=str)
     first = files()
@@ -87,5 +76,7 @@ def test_gauge_year_merge_rewrites_only_years_with_news(spark, data_root, out_di
     reports = spark.read.parquet(os.path.join(copy, "monthly_reports.parquet"))
     late = reports.where("year = 2018").limit(1).selectExpr("*").withColumn("revision", F.lit(9)).withColumn("rain_mm", F.lit(7777.0))
     late.withColumn("report_id", F.lit(-1).cast("long")).write.mode("append").parquet(os.path.join(copy, "monthly_reports.parquet"))
-    gauge_year_merge(spark, copy, out_dir=out_dir).count()
-    assert {os.path.basename(os.path.dirname(f)) for f in files() - first} == {"year=2018"}
+    after = sorted(map(tuple, gauge_year_merge(spark, copy, out_dir=out_dir).collect()), key=str)
+    assert first < files()
+    assert [(r.gauge_id, r.year) for r in spark.read.parquet(*(files() - first)).collect()] == [(late.first().gauge_id, 2018)]
+    assert len(after) == len(before) and len(set(after) - set(before)) == 1
