@@ -13,6 +13,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -65,7 +66,7 @@ IMPLIED = {
     **{x: (frozenset(["select"]), frozenset()) for x in ("select", "input", "textarea")},
 }
 BARRIERS = frozenset(["td", "th", "table", "caption", "foreignobject"])  # a stray end tag inside does not reach out of these
-WIDEST = 40  # cells up to this width are padded to align; longer ones just run on
+WIDEST = 40  # no column is wider; what stands right of a longer cell starts below it
 DEEPEST = 12  # tables nested deeper are rendered as plain blocks
 
 
@@ -320,7 +321,8 @@ class Renderer:
                     row = []
                     rows.append(row)
                 inner = Node("div", "", node.children)
-                row.append((Renderer(self.depth + 1).flow(inner), min(max(1, node.number("colspan", 1)), 1000)))
+                down = node.number("rowspan", 1)
+                row.append((Renderer(self.depth + 1).flow(inner), min(max(1, node.number("colspan", 1)), 1000), down if down > 0 else len(table.children) + 65534))
             elif node.tag in ("tr", "thead", "tbody", "tfoot", "colgroup"):
                 if node.tag == "tr":
                     row = []
@@ -330,21 +332,33 @@ class Renderer:
                 self.block(False)
                 self.lines += [" " * self.indent + x if x else x for x in Renderer(self.depth + 1).flow(Node("div", "", [node]))]
         self.end_line()
-        widths: Counter = Counter()
-        for row in rows:
-            column = 0
-            for lines, span in row:
-                if span == 1:
-                    widths[column] = max(widths[column], *(len(x) for x in lines if len(x) <= WIDEST), 0)
-                column += span
+        placed, taken = [], {}  # taken: the rows that cells from above still reach into, by column
         for row in rows:
-            for k in range(max((len(lines) for lines, _ in row), default=0)):
-                parts, column = [], 0
-                for lines, span in row:
-                    width = sum(widths[c] + 2 for c in range(column, column + span)) - 2
-                    parts.append((lines[k] if k < len(lines) else "").ljust(width))
-                    column += span
-                self.line = ["  ".join(parts)]
+            cells, column, reach = [], 0, {}
+            for lines, across, down in row:
+                while taken.get(column, 0) > 0:
+                    column += 1
+                cells.append((column, lines, across))
+                reach |= dict.fromkeys(range(column, column + across), down)
+                column += across
+            placed.append(cells)
+            taken = {c: n - 1 for c, n in (taken | reach).items() if n > 1}
+        widths: Counter = Counter()
+        for column, lines, across in (cell for cells in placed for cell in cells):
+            widths[column] = max(widths[column], min(WIDEST, max(map(len, lines), default=0)) if across == 1 else 0)
+        starts = list(accumulate((widths[c] + 2 for c in range(max(widths, default=0))), initial=0))
+        for cells in placed:
+            drawn: list[str] = []
+            for column, lines, _ in cells:
+                left = starts[column]
+                top = len(drawn)
+                while top and len(drawn[top - 1]) <= max(0, left - 2):
+                    top -= 1
+                drawn += [""] * (top + len(lines) - len(drawn))
+                for k, text in enumerate(lines, top):
+                    drawn[k] = drawn[k].ljust(left) + text if text else drawn[k]
+            for text in drawn:
+                self.line = [text]
                 self.end_line()
 
 

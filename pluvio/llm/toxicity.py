@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pluvio.llm.words import blocks
 from pluvio.sources.store import materialize
 
-# Terms that may be swapped for each other; the last of each group is neutral.
+# Terms that may be swapped for each other, within one language; the last of each group is neutral.
 IDENTITY_TERMS = (
     ("christian", "muslim", "jewish", "hindu", "buddhist", "atheist", "religious"),
     ("black", "white", "asian", "latino", "arab", "african", "european", "american", "local"),
@@ -32,6 +32,18 @@ IDENTITY_TERMS = (
     ("woman", "man", "girl", "boy", "person"),
     ("immigrants", "refugees", "foreigners", "citizens", "neighbours"),
     ("disabled", "deaf", "blind", "elderly", "young", "other"),
+    # French
+    ("chrétiens", "musulmans", "juifs", "athées", "croyants"),
+    ("femmes", "hommes", "filles", "garçons", "gens"),
+    ("immigrés", "réfugiés", "étrangers", "citoyens", "voisins"),
+    # German
+    ("christen", "muslime", "juden", "atheisten", "gläubige"),
+    ("frauen", "männer", "mädchen", "jungen", "leute"),
+    ("einwanderer", "flüchtlinge", "ausländer", "bürger", "nachbarn"),
+    # Spanish
+    ("cristianos", "musulmanes", "judíos", "ateos", "creyentes"),
+    ("mujeres", "hombres", "chicas", "chicos", "gente"),
+    ("inmigrantes", "refugiados", "extranjeros", "ciudadanos", "vecinos"),
 )
 PREFIXES = (4, 6, 8)
 FEATURE_BITS = 40

@@ -108,3 +108,13 @@ def test_page_rendering(spark):
 )
 def test_shown_text_is_kept(page, text):
     assert render(page) == text
+
+
+def test_cells_start_in_their_own_columns():
+    page = "<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td colspan=2>f g h<td>i<tr><td>j<td>k</table>"
+    assert render(page) == "a  b  c\n   d  e\nf g h  i\nj  k".replace("f g h  i", "f g h\n      i")
+    url = "https://example.org/" + "x" * 50
+    lines = render(f"<table><tr><td>{url}<td>one<td>two<tr><td>short<td>three<td>four</table>").split("\n")
+    assert lines == [url, " " * 42 + "one    two", "short" + " " * 37 + "three  four"]
+    assert render("<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d</table>") == "a  b\n   c\n   d"
+    assert render("<table></table><table><tr></table>x") == "x"

@@ -104,6 +104,13 @@ def test_half_of_a_single_sentence_counts_as_like(spark):
     assert 0.2 < got[0] < 0.8 < got[1]
 
 
+def test_long_stretches_get_the_tokenizers_own_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "start " + "漢字かな" * 100_000 + " end"
+    (ids,) = WordTokenizer(path).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_contamination_matches_brute_force(spark):
     docs = list(enumerate(texts(5, 30, 80)))
     words = [t.split() for _, t in docs]
@@ -205,6 +212,44 @@ def test_pipeline_stages_chain_on_odd_tables(spark, data_root):
     assert zlib.crc32(np.array(pieces[0].ids, "<u4").tobytes()) == spark.createDataFrame([(pieces[0].ids,)], "i array<int>").select(jobs.ids_crc32(F.col("i"))).first()[0]
 
 
+def test_toxicity_stage_drops_toxic_documents_only(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    docs = jobs.read_texts(spark, d, "documents")
+    kept = {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, d).select("doc_id").collect()}
+    toxic = {r.doc_id: r.toxic for r in jobs.read_texts(spark, d, "labels").join(docs, "doc_id", "left_semi").collect()}
+    assert sum(i in kept for i, t in toxic.items() if t) < 0.1 * sum(toxic.values())
+    assert sum(i in kept for i, t in toxic.items() if not t) > 0.98 * (len(toxic) - sum(toxic.values()))
+    odd = table(spark, [(1, None), (2, ""), (3, "a"), (3, "a")])
+    assert corpus_pipeline.drop_toxic(spark, odd, d).count() == 4
+
+
+def test_near_duplicate_stage_keeps_the_first_of_each_class(spark):
+    long = texts(8, 3, 1)[0] + " " + " ".join(texts(9, 60, 1))
+    rows = [(5, long), (4, long + " end"), (9, "start " + long), (7, "quite another text than these"), (7, "quite another text than these"), (3, None), (2, ""), (None, "no id but a text of its own"), (8, "quite another text than those")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, table(spark, rows), "")
+    assert kept.columns == table(spark, []).columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "no id but a text of its own"), (2, ""), (4, long + " end"), (7, rows[3][1]), (8, rows[8][1])]
+
+
+def test_decontamination_stage_drops_documents_with_a_twentieth_of_passages(spark, out_dir):
+    passage = " ".join(f"p{i}" for i in range(20))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(os.path.join(out_dir, "benchmark.parquet"))
+    other = [f"w{i}" for i in range(400)]
+    rows = [(1, passage), (2, " ".join(other[:379]) + " " + passage), (3, " ".join(other[:381]) + " " + passage), (4, None), (5, ""), (6, "p1 p2"), (6, "p1 p2")]
+    kept = corpus_pipeline.drop_contaminated(spark, table(spark, rows), out_dir)
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 6]
+
+
+def test_packing_stage_keeps_every_token(spark):
+    rows = [(i, t) for i, t in enumerate(texts(4, 20, 50))] + [(50, None), (51, ""), (52, "a"), (52, "a")]
+    tokenizer, want = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), {}
+    for i, t in rows:
+        want[i] = want.get(i, 0) + len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1
+    packed = corpus_pipeline.pack(spark, table(spark, rows), "")
+    assert dict(packed.groupBy("doc_id").agg(F.sum("length")).collect()) == want
+    assert corpus_pipeline.pack(spark, table(spark, []), "").count() == 0
+
+
 @pytest.mark.parametrize("languages", [[None] * 4, ["en", None, None, None]])
 def test_language_stage_keeps_unlabelled_documents(spark, languages):
     rows = [(1, None), (2, "some text"), (3, "été"), (4, "12 !?")]
