@@ -39,9 +39,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near copies: the one with the lowest id."""
     first = near_duplicates(docs).groupBy("class_key").agg(F.min(F.struct("doc_id", "text_hash")).alias("r"))
-    kept = first.select(F.col("r.doc_id").alias("found_id"), F.col("r.text_hash").alias("found_hash"))
-    rows = docs.join(kept, _same_row(kept, docs), "left_semi")
-    return rows.dropDuplicates(["doc_id", "text"])
+    row = ["found id", "found hash", "found null"]
+    kept = first.select(F.coalesce("r.doc_id", F.lit(0)).alias(row[0]), F.col("r.text_hash").alias(row[1]), F.col("r.doc_id").isNull().alias(row[2]))
+    named = docs.withColumns({row[0]: F.coalesce("doc_id", F.lit(0)), row[1]: F.xxhash64("text"), row[2]: F.col("doc_id").isNull()})
+    # The join and the removal of repeated rows share one shuffle of the texts.
+    return named.join(kept, row, "left_semi").dropDuplicates(row).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
