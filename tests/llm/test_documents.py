@@ -213,7 +213,7 @@ def test_pipeline_stages_chain_on_odd_tables(spark, data_root):
 
 
 def test_toxicity_stage_drops_toxic_documents_only(spark, data_root):
-    d = os.path.join(data_root, "sf0.01")
+    d = os.path.join(data_root, "sf0.1")  # smaller tables have too few toxic documents to learn from
     docs = jobs.read_texts(spark, d, "documents")
     kept = {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, d).select("doc_id").collect()}
     toxic = {r.doc_id: r.toxic for r in jobs.read_texts(spark, d, "labels").join(docs, "doc_id", "left_semi").collect()}
