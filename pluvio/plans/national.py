@@ -43,20 +43,24 @@ def national_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return vs_total.unionByName(vs_monsoon).select("season", "against", "correlation")
 
 
-def _regimes(nat: DataFrame) -> DataFrame:
+def _regimes_of(nat: DataFrame) -> DataFrame:
     z = standardize(nat.select("year", *FEATURES), FEATURES, [])
     clustered = cluster_periods(z, [f"z_{f}" for f in FEATURES], k=3, seed=42)
     return label_regimes(clustered, "z_annual")
 
 
+def _regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _regimes_of(load_national(spark, data_dir))
+
+
 def national_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """National years grouped into wet, normal and dry regimes by k-means (k=3, seed 42)."""
-    return _regimes(load_national(spark, data_dir)).select("year", "cluster", "category")
+    return _regimes(spark, data_dir).select("year", "cluster", "category")
 
 
 def national_regime_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of annual within each national regime."""
-    reg = _regimes(load_national(spark, data_dir)).filter(F.col("category").isNotNull())
+    reg = _regimes(spark, data_dir).filter(F.col("category").isNotNull())
     return describe.group_describe(reg, "annual", ["category"])
 
 
@@ -79,7 +83,7 @@ def national_csv_dashboard(spark: SparkSession, data_dir: str, out_dir: str | No
     summary = read_wide_csv(spark, out.path("summary_csv"))
     annual = summary.select("year", "annual")
     flagged = anomalies.flag_anomalies(annual, "annual", []).select("year", F.col("kind").alias("anomaly"))
-    regimes = _regimes(summary).select("year", "category")
+    regimes = _regimes_of(summary).select("year", "category")
     rows = windows.rolling_mean(annual, "annual", "year", [], 10).join(flagged, "year").join(regimes, "year")
     write_table(rows.select("year", "annual", "rolling_mean", "anomaly", "category"), out.path("csv_dashboard"))
     board = spark.read.parquet(out.path("csv_dashboard"))
