@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pluvio.functions.columns import month_start, year_end, year_to_date
 from pluvio.operators import forecast
 from pluvio.operators.changepoint import fit_changepoint_trend, predict_trend, scaled_time, trend_value
+from pluvio.operators.outlook import outlook
 from pluvio.operators.reports import effective_reports
 from pluvio.sources.archive import load_archive
 from pluvio.sources.store import Outputs, materialize, write_table
@@ -163,3 +164,17 @@ def forecast_model_selection(spark: SparkSession, data_dir: str, periods: int =
     columns = ["gauge_id", "ds", "best", "yhat"]
     write_table(simple.where("is_future").select(*columns).unionByName(bent.where("is_future").select(*columns)), out.path("selected_forecast"))
     return chosen
+
+
+def monsoon_outlook(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each gauge's monsoon total as foretold at the end of May, for the years after 2000.
+
+    Writes the outlook (``monsoon_outlook``), which it returns, and the root mean squared errors of the predictions
+    and of the normals (``monsoon_outlook_errors``).
+    """
+    out = Outputs(spark, data_dir, out_dir)
+    write_table(outlook(load_archive(spark, data_dir), read_table(spark, data_dir, "gauges")), out.path("monsoon_outlook"))
+    told = spark.read.parquet(out.path("monsoon_outlook"))
+    errors = [F.sqrt(F.avg(F.pow(F.col(c) - F.col("actual_mm"), 2))).alias(f"rmse_{c.removesuffix('_mm')}") for c in ("predicted_mm", "normal_mm")]
+    write_table(told.agg(F.count("actual_mm").alias("n"), *errors), out.path("monsoon_outlook_errors"))
+    return told
