@@ -252,24 +252,37 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     return both.where(common >= threshold * (F.size("of_x") + F.size("of_y") - common)).select("x", "y")
 
 
+def _add_lowest(rows: DataFrame, lowest: DataFrame, total: int) -> DataFrame:
+    """Rows (v, u) with the `m` that `lowest` (v, m, n) has for v.
+
+    n counts v's rows. Nodes with over a 10,000th of `total` are matched where their rows lie, so that none
+    gathers its rows in one task; there can only be some ten thousand of them, whatever the input.
+    """
+    busy = lowest.where(F.col("n") * 10_000 > total).select("v", "m")
+    split = rows.join(F.broadcast(busy), "v", "left").select("v", "u", "m")
+    rest = split.where("m is null").select("v", "u").join(lowest.select("v", "m"), "v").select("v", "u", "m")
+    return split.where("m is not null").unionAll(rest)
+
+
 def connected(pairs: DataFrame) -> DataFrame:
     """The lowest id that each id reaches over the pairs: columns id, root (roots included).
 
     Alternates between hanging each node's larger and smaller neighbours on its
     lowest one; the pairs never grow in number and end as stars after a few rounds.
     """
+
+    def summary(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first())
+
     edges = materialize(pairs.where("x <> y").select(F.greatest("x", "y").alias("v"), F.least("x", "y").alias("u")).distinct())
-    state = None
-    while True:
-        both = _edges(edges, ("v", "u"), ("u", "v"))
-        lowest = both.groupBy("v").agg(F.least(F.min("u"), F.col("v")).alias("m"))
-        out = both.join(lowest, "v").where("u > v and u <> m").select(F.col("u").alias("v"), F.col("m").alias("u"))
-        lower = out.groupBy("v").agg(F.min("u").alias("m"))
-        edges = materialize(_edges(out.join(lower, "v"), ("u", "m"), ("v", "m")).where("v <> u").distinct())
-        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first())
-        if now == state:
-            break
-        state = now
+    state, before = summary(edges), None
+    while state != before:  # v is above u in every edge
+        lowest = _edges(edges, ("v", "u"), ("u", "v")).groupBy("v").agg(F.least(F.min("u"), F.col("v")).alias("m"), F.count("*").alias("n"))
+        larger = _add_lowest(edges.select(F.col("u").alias("v"), F.col("v").alias("u")), lowest, state[0])
+        larger = larger.select(F.col("u").alias("v"), F.col("m").alias("u"))
+        lower = larger.groupBy("v").agg(F.min("u").alias("m"), F.count("*").alias("n"))
+        edges = materialize(_edges(_add_lowest(larger, lower, state[0]), ("u", "m"), ("v", "m")).where("v <> u").distinct())
+        before, state = state, summary(edges)
     return _edges(edges, ("v", "u"), ("u", "u")).groupBy(F.col("v").alias("id")).agg(F.min("u").alias("root"))
 
 

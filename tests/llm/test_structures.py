@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pluvio.llm import embedding_links as links_module
 from pluvio.llm.embedding_links import embedding_links
+from pluvio.llm.near_duplicates import connected
 from pluvio.llm.periodic_runs import periodic_runs
 from pluvio.llm.prefix_trie import prefix_trie
 from pluvio.llm.words import blocks
@@ -142,3 +143,14 @@ def test_vector_links_match_all_pairs(spark, monkeypatch, leaf):
 
 def test_vector_links_of_an_empty_table(spark):
     assert embedding_links(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_components_of_hubs_chains_and_repeated_pairs(spark):
+    ids = np.random.default_rng(5).permutation(300).tolist()
+    chain = list(zip(ids, ids[1:], strict=False))
+    hubs = [(5_000, 1_000 + i) for i in range(500)] + [(1_700 + i, 1_600) for i in range(500)] + [(2_000, 1_001)]
+    pairs = chain + chain[:50] + hubs + [(9_000, 9_000), (9_001, 9_002), (9_002, 9_001)]
+    found = {r.id: r.root for r in connected(spark.createDataFrame(pairs, "x long, y long")).collect()}
+    expected = {x: 0 for x in ids} | {x: 1_000 for pair in hubs for x in pair} | {9_001: 9_001, 9_002: 9_001}
+    assert found == expected
+    assert connected(spark.createDataFrame([], "x long, y long")).count() == 0
