@@ -48,6 +48,19 @@ def test_index_laws_and_missing_fits():
     assert np.abs(spi[:80]).max() <= 3
 
 
+def test_index_is_computed_in_rows_of_one_calendar_month(spark):
+    rng = np.random.default_rng(8)
+    mm = {g: rng.gamma(2, 40, (40, 12)).round(1) for g in (1, 2)}
+    months = spark.createDataFrame([(g, 1950 + y, row.tolist()) for g, rows in mm.items() for y, row in enumerate(rows)], "gauge_id long, year int, mm array<double>")
+    rows = monthly.standardized_index(monthly.three_month_totals(months)).collect()
+    assert sorted((r.gauge_id, r.month) for r in rows) == [(g, m) for g in (1, 2) for m in range(1, 13)]
+    for r in rows:
+        run = np.concatenate([[np.nan, np.nan], mm[r.gauge_id].ravel()])
+        totals = (run[:-2] + run[1:-1] + run[2:])[r.month - 1 :: 12]
+        np.testing.assert_allclose(np.array(r.spi, dtype=float), monthly.precipitation_index(totals, np.zeros(40, dtype=int)), rtol=1e-9)
+        assert r.normal_mm == pytest.approx(mm[r.gauge_id][:, r.month - 1].mean())
+
+
 def test_drought_events_match_a_loop_over_the_months(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     months = monthly.month_values(load_archive(spark, d), read_table(spark, d, "monthly_reports"))
