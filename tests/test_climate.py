@@ -61,6 +61,17 @@ def test_index_is_computed_in_rows_of_one_calendar_month(spark):
         assert r.normal_mm == pytest.approx(mm[r.gauge_id][:, r.month - 1].mean())
 
 
+def test_a_planted_drought_is_found_from_rows_of_one_month(spark):
+    mm = np.random.default_rng(9).uniform(90, 110, (40, 12)).round(1)
+    mm[20, 3:9] = 10.0
+    months = spark.createDataFrame([(7, 1950 + y, row.tolist()) for y, row in enumerate(mm)], "gauge_id long, year int, mm array<double>")
+    indexed = monthly.standardized_index(monthly.three_month_totals(months))
+    assert indexed.schema["spi"].dataType.simpleString() == "array<double>"
+    worst = monthly.drought_runs(monthly.by_month(indexed)).orderBy(F.desc("deficit_mm")).first()
+    start = worst.first_month.year * 12 + worst.first_month.month
+    assert start <= 1970 * 12 + 4 and start + worst.n_months > 1970 * 12 + 9 and worst.deficit_mm > 450
+
+
 def test_drought_events_match_a_loop_over_the_months(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     months = monthly.month_values(load_archive(spark, d), read_table(spark, d, "monthly_reports"))
