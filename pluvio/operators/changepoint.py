@@ -12,7 +12,7 @@ noise sigma ~ HalfNormal(0.5): it minimises
 
     RSS / (2 sigma^2) + n ln(sigma) + 2 sigma^2 + (k^2 + m^2) / 50 + sum |delta| / tau
 
-by alternating an ADMM lasso step for (k, m, delta) with the closed-form sigma
+by alternating an exact active-set lasso step for (k, m, delta) with the closed-form sigma
 update sigma^2 = 2 RSS / (n + sqrt(n^2 + 16 RSS)).
 
 The prediction band adds to the noise variance the variance of future slope
@@ -43,7 +43,7 @@ from pluvio.operators.forecast import Z80, calendar_rows
 
 MODEL_COLUMNS = [
     "n", "first_ds", "last_ds", "y_scale", "k", "m", "sigma", "changepoints", "deltas", "converged", "history",
-    "first_day", "last_day", "history_days", "days", "y", "pts", "ds", "is_future",
+    "first_day", "last_day", "history_days", "days", "y", "pts", "ds", "is_future", "bends",
 ]
 
 # Executors receive the solver by value, so the package need not be installed there.
@@ -121,10 +121,15 @@ def scaled_time(ds: str = "ds") -> Column:
     return F.datediff(F.col(ds), F.col("first_ds")).cast("double") / span
 
 
+def with_bends(model: DataFrame) -> DataFrame:
+    """Adds `bends`, the changepoints of each fitted model whose slope change is not 0; they are few."""
+    pairs = F.zip_with("changepoints", "deltas", lambda s, d: F.struct(s.alias("s"), d.alias("d")))
+    return model.withColumn("bends", F.filter(pairs, lambda c: c["d"] != 0))
+
+
 def trend_value(t: Column) -> Column:
-    """A fitted model's trend at scaled time `t`, from the columns of its row."""
-    bends = F.zip_with("changepoints", "deltas", lambda s, d: F.struct(s.alias("s"), d.alias("d")))
-    hinge = F.aggregate(bends, F.lit(0.0), lambda acc, c: acc + c["d"] * F.greatest(F.lit(0.0), t - c["s"]))
+    """A fitted model's trend at scaled time `t`, from the columns of its row and its `bends`."""
+    hinge = F.aggregate("bends", F.lit(0.0), lambda acc, c: acc + c["d"] * F.greatest(F.lit(0.0), t - c["s"]))
     return F.col("y_scale") * (F.col("m") + F.col("k") * t + hinge)
 
 
@@ -144,12 +149,13 @@ def predict_trend(
     """
     ks = key_list(keys)
     z = Z80 if abs(width - 0.8) < 1e-12 else _normal_quantile(0.5 + width / 2.0)
-    cal = calendar_rows(model, ks, periods, freq)
     t = scaled_time("ds")
     n_cp = F.size("changepoints").cast("double")
     b = F.coalesce(F.try_divide(F.aggregate("deltas", F.lit(0.0), lambda acc, d: acc + F.abs(d)), n_cp), F.lit(0.0)) + F.lit(1e-8)
+    # What a model's dates share is computed once, before its calendar is laid out in rows.
+    cal = calendar_rows(with_bends(model).withColumn("__spread", F.lit(2.0 / 3.0) * n_cp * b * b), ks, periods, freq)
     ahead = F.greatest(F.lit(0.0), F.col("__t") - F.lit(1.0))
-    var = F.col("sigma") * F.col("sigma") + F.lit(2.0 / 3.0) * n_cp * b * b * ahead * ahead * ahead
+    var = F.col("sigma") * F.col("sigma") + F.col("__spread") * ahead * ahead * ahead
     with_t = cal.withColumn("__t", t)
     yhat = trend_value(F.col("__t"))
     half = F.lit(z) * F.col("y_scale") * F.sqrt(var)

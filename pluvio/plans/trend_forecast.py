@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.columns import month_start, year_end, year_to_date
 from pluvio.operators import forecast
-from pluvio.operators.changepoint import fit_changepoint_trend, predict_trend, scaled_time, trend_value
+from pluvio.operators.changepoint import fit_changepoint_trend, predict_trend, scaled_time, trend_value, with_bends
 from pluvio.operators.outlook import outlook
 from pluvio.operators.reports import effective_reports
 from pluvio.sources.archive import load_archive
@@ -134,7 +134,7 @@ def method_errors(annual: DataFrame, origins: tuple[int, ...], horizon: int = 15
         F.count("*").alias("n_known"), F.avg("annual").alias("mean"), F.regr_slope("annual", "year").alias("slope"), F.regr_intercept("annual", "year").alias("intercept")
     ).where(F.col("n_known") >= fewest)
     train = known.join(simple.select(*keys), keys, "left_semi")
-    models = fit_changepoint_trend(train.select(*keys, year_to_date("year").alias("ds"), F.col("annual").alias("y")), keys)
+    models = with_bends(fit_changepoint_trend(train.select(*keys, year_to_date("year").alias("ds"), F.col("annual").alias("y")), keys))
     tests = at.where((F.col("year") > F.col("origin")) & (F.col("year") <= F.col("origin") + horizon))
     pairs = tests.join(simple, keys).join(models, keys).withColumn("ds", year_end("year"))
     pairs = pairs.select("gauge_id", "annual", "mean", (F.col("intercept") + F.col("slope") * F.col("year")).alias("line"), trend_value(scaled_time("ds")).alias("trend"))

@@ -220,3 +220,21 @@ def test_solver_meets_optimality_conditions():
         # sigma solves 4 s^2 + n s - RSS = 0 with s = sigma^2.
         rss = float(resid @ resid)
         assert abs(4 * s2 * s2 + n * s2 - rss) <= 1e-6 * max(rss, 1e-12) + 1e-12
+
+
+def test_solver_settles_exactly_in_few_steps():
+    from pluvio.operators import trend_solver as ts
+
+    t = np.linspace(0, 1, 110)[None, :].repeat(256, axis=0)
+    y = np.random.default_rng(5).gamma(9, 1.0, t.shape) + np.cumsum(np.random.default_rng(6).normal(0, 0.3, t.shape), axis=1)
+    y = y / np.abs(y).max(axis=1, keepdims=True)
+    mask, cp = np.ones_like(t), t[:, ts.changepoint_positions(110)]
+    fit = ts.fit_arrays(t, y, mask, cp, np.ones_like(cp), max_steps=150)
+    assert fit["converged"].all()
+    beta = np.column_stack([fit["k"], fit["m"], fit["delta"]])
+    x = ts._design(t, mask, cp, np.ones_like(cp))
+    pull = np.einsum("bnp,bn->bp", x, y - np.einsum("bnp,bp->bn", x, beta))[:, 2:] / (fit["sigma"][:, None] ** 2 / 0.5)
+    bent = fit["delta"] != 0
+    # The last update of the noise moves the bound by a hundred-thousandth at most.
+    np.testing.assert_allclose(pull[bent], np.sign(fit["delta"][bent]), rtol=2e-5)
+    assert np.abs(pull[~bent]).max() <= 1 + 2e-5
