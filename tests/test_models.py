@@ -238,3 +238,15 @@ def test_solver_settles_exactly_in_few_steps():
     # The last update of the noise moves the bound by a hundred-thousandth at most.
     np.testing.assert_allclose(pull[bent], np.sign(fit["delta"][bent]), rtol=2e-5)
     assert np.abs(pull[~bent]).max() <= 1 + 2e-5
+
+
+def test_trend_adds_up_the_few_slope_changes(spark):
+    from pluvio.operators import changepoint
+
+    rng = np.random.default_rng(2)
+    rows = [(g, dt.date(1920 + i, 1, 1), float(900 + 9 * abs(i - 40) + rng.normal(0, 30))) for g in (1, 2) for i in range(80)]
+    model = changepoint.with_bends(changepoint.fit_changepoint_trend(spark.createDataFrame(rows, "g long, ds date, y double"), ["g"]))
+    for r in model.select("*", changepoint.trend_value(F.lit(1.2)).alias("ahead")).collect():
+        assert 0 < len(r.bends) == sum(d != 0 for d in r.deltas) < len(r.deltas)
+        hinges = sum(d * max(0.0, 1.2 - s) for s, d in zip(r.changepoints, r.deltas, strict=True))
+        assert r.ahead == pytest.approx(r.y_scale * (r.m + r.k * 1.2 + hinges))
