@@ -21,7 +21,7 @@ b = mean |delta|: v(t) = sigma^2 + (2/3) S b^2 max(t - 1, 0)^3. Bounds are
 yhat -/+ z * y_scale * sqrt(v), so they never narrow into the future.
 
 Spark side: each series is gathered into one row (its dated values as two
-arrays, bounded by the calendar), and `mapInPandas` fits whole Arrow batches of
+arrays, bounded by the calendar), and a pandas UDF fits whole Arrow batches of
 series at once with batched NumPy linear algebra. Prediction is pure Spark SQL
 on the model row, with no Python.
 """
@@ -29,7 +29,7 @@ on the model row, with no Python.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -43,13 +43,31 @@ from pluvio.operators.forecast import Z80, calendar_rows
 
 MODEL_COLUMNS = [
     "n", "first_ds", "last_ds", "y_scale", "k", "m", "sigma", "changepoints", "deltas", "converged", "history",
-    "first_day", "last_day", "history_days", "days", "y", "pts", "ds", "is_future", "bends",
+    "first_day", "last_day", "days", "y", "pts", "fit", "ds", "is_future", "bends",
 ]
 
+FITTED = (
+    "n long, first_day int, last_day int, y_scale double, k double, m double, sigma double, "
+    "changepoints array<double>, deltas array<double>, converged boolean"
+)
+
 # Executors receive the solver by value, so the package need not be installed there.
 cloudpickle.register_pickle_by_value(trend_solver)
 
 
+def spread(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows dealt by key over all cores, for work that takes long a row.
+
+    An explicit partition count keeps adaptive execution from merging small rows into a few tasks.
+    The shuffle setting is sized to the data, the core count to the cluster.
+    """
+    if not keys:
+        return series
+    session = series.sparkSession
+    n = max(int(session.conf.get("spark.sql.shuffle.partitions")), session.sparkContext.defaultParallelism)
+    return series.repartition(n, *[F.col(k) for k in keys])
+
+
 def fit_changepoint_trend(
     series: DataFrame,
     keys: Sequence[str] = (),
@@ -58,60 +76,44 @@ def fit_changepoint_trend(
     changepoint_prior_scale: float = 0.5,
     n_changepoints: int = 25,
     changepoint_range: float = 0.8,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One model row per series with at least two distinct dates.
 
+    series: a row per date, or a row per series with `ds` and `y` as arrays, in order of date and
+    without missing values. Such rows are fitted where they are, and their columns named in `keep` stay on the model.
+
     Columns: keys, n, first_ds, last_ds, y_scale, k, m, sigma, changepoints
     (in scaled time), deltas, converged, history (the training dates).
     """
     ks = key_list(keys)
-    clash = sorted(set(ks) & set(MODEL_COLUMNS))
+    clash = sorted({*ks, *keep} & set(MODEL_COLUMNS))
     if clash:
         raise ValueError(f"key columns {clash} clash with model columns; rename them first")
-    if ks:
-        # An explicit partition count keeps the CPU-heavy fit spread out; adaptive
-        # execution would otherwise merge the small gathered rows into a few tasks.
-        # The shuffle setting is sized to the data, the core count to the cluster.
-        session = series.sparkSession
-        n = max(int(session.conf.get("spark.sql.shuffle.partitions")), session.sparkContext.defaultParallelism)
-        series = series.repartition(n, *[F.col(k) for k in ks])
-    gathered = (
-        series.filter(F.col(y).isNotNull() & ~F.isnan(F.col(y)) & F.col(ds).isNotNull())
-        .groupBy(*ks)
-        .agg(F.array_sort(F.collect_list(F.struct(F.unix_date(F.col(ds)).alias("d"), F.col(y).cast("double").alias("v")))).alias("pts"))
-        .select(*ks, F.transform("pts", lambda p: p["d"]).alias("days"), F.transform("pts", lambda p: p["v"]).alias("y"))
-    )
-    key_fields = [gathered.schema[k] for k in ks]
-    out_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("n", T.LongType()),
-            T.StructField("first_day", T.IntegerType()),
-            T.StructField("last_day", T.IntegerType()),
-            T.StructField("y_scale", T.DoubleType()),
-            T.StructField("k", T.DoubleType()),
-            T.StructField("m", T.DoubleType()),
-            T.StructField("sigma", T.DoubleType()),
-            T.StructField("changepoints", T.ArrayType(T.DoubleType())),
-            T.StructField("deltas", T.ArrayType(T.DoubleType())),
-            T.StructField("converged", T.BooleanType()),
-            T.StructField("history_days", T.ArrayType(T.IntegerType())),
-        ]
-    )
+    if isinstance(series.schema[ds].dataType, T.ArrayType):
+        gathered = series.select(*ks, *keep, F.transform(ds, lambda d: F.unix_date(d)).alias("days"), F.col(y).alias("y"))
+    else:
+        pts = F.array_sort(F.collect_list(F.struct(F.unix_date(F.col(ds)).alias("d"), F.col(y).cast("double").alias("v"))))
+        known = spread(series, ks).filter(F.col(y).isNotNull() & ~F.isnan(F.col(y)) & F.col(ds).isNotNull())
+        gathered = known.groupBy(*ks).agg(pts.alias("pts")).select(*ks, F.col("pts.d").alias("days"), F.col("pts.v").alias("y"))
     n_cp, cp_range, tau = n_changepoints, changepoint_range, changepoint_prior_scale
 
-    def fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield trend_solver.fit_frame(pdf, ks, n_cp, cp_range, tau)
+    @F.pandas_udf(FITTED)
+    def fit(days: pd.Series, values: pd.Series) -> pd.DataFrame:
+        return trend_solver.fit_frame(pd.DataFrame({"days": days, "y": values}), [], n_cp, cp_range, tau)
 
-    fitted = gathered.mapInPandas(fit_batches, out_schema)
+    # Only dates and values go to Python; the other columns wait beside it. As a function that Spark may not
+    # move, it runs once even if models are then filtered by what was fitted.
+    spans = F.try_element_at("days", F.lit(1)) < F.try_element_at("days", F.lit(-1))
+    fitted = gathered.where(spans).withColumn("fit", fit.asNondeterministic()("days", "y"))
     return fitted.select(
         *ks,
-        "n",
-        F.date_from_unix_date("first_day").alias("first_ds"),
-        F.date_from_unix_date("last_day").alias("last_ds"),
-        "y_scale", "k", "m", "sigma", "changepoints", "deltas", "converged",
-        F.transform("history_days", lambda d: F.date_from_unix_date(d)).alias("history"),
+        *keep,
+        "fit.n",
+        F.date_from_unix_date("fit.first_day").alias("first_ds"),
+        F.date_from_unix_date("fit.last_day").alias("last_ds"),
+        *[f"fit.{c}" for c in ("y_scale", "k", "m", "sigma", "changepoints", "deltas", "converged")],
+        F.transform("days", lambda d: F.date_from_unix_date(d)).alias("history"),
     )
 
 

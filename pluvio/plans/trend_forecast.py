@@ -1,18 +1,20 @@
 """Changepoint trend forecasts per gauge: fit, predict, interval, backtest and full history.
 
-Fitting runs in Python (NumPy inside `mapInPandas`, many gauges per Arrow
+Fitting runs in Python (NumPy inside a pandas UDF, many gauges per Arrow
 batch); everything else is Spark SQL. Jobs that both write and return a
 forecast write it first and read the table back, so the fit runs once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions.columns import month_start, year_end, year_to_date
 from pluvio.operators import forecast
-from pluvio.operators.changepoint import fit_changepoint_trend, predict_trend, scaled_time, trend_value, with_bends
+from pluvio.operators.changepoint import fit_changepoint_trend, predict_trend, scaled_time, spread, trend_value, with_bends
 from pluvio.operators.outlook import outlook
 from pluvio.operators.reports import effective_reports
 from pluvio.sources.archive import load_archive
@@ -22,6 +24,7 @@ from pluvio.sources.tables import read_table
 G = ["gauge_id"]
 CUTOFF = 2000
 PERIODS = 45
+ORIGINS = (1960, 1970, 1980, 1990, 2000)
 FORECAST_COLUMNS = ["gauge_id", "ds", "year", "yhat", "yhat_lower", "yhat_upper"]
 
 
@@ -121,23 +124,44 @@ def monthly_trend_forecast(spark: SparkSession, data_dir: str, last_year: int =
     return _with_year(predict_trend(model, G, periods, "month"))
 
 
+def yearly_records(annual: DataFrame, origins: tuple[int, ...]) -> DataFrame:
+    """One row per gauge: its `record` (year, ds and annual of each year in order) and, for each origin, `sums` over the values up to it.
+
+    The calendar bounds both. Years are counted from the origin in the sums, from which a least-squares line follows.
+    """
+
+    def sums(origin: int) -> Column:
+        x, y, known = (F.col("year") - origin).cast("double"), F.col("annual"), F.col("year") <= origin
+        parts = {"sx": x, "sy": y, "sxx": x * x, "sxy": x * y}
+        return F.struct(F.lit(origin).alias("origin"), F.count(F.when(known, 1)).cast("int").alias("n_known"), *[F.sum(F.when(known, v)).alias(k) for k, v in parts.items()])
+
+    record = F.array_sort(F.collect_list(F.struct("year", year_to_date("year").alias("ds"), "annual")))
+    return spread(annual, G).groupBy("gauge_id").agg(record.alias("record"), F.array(*[sums(o) for o in origins]).alias("sums"))
+
+
 def method_errors(annual: DataFrame, origins: tuple[int, ...], horizon: int = 15, fewest: int = 10) -> DataFrame:
     """Errors of three forecasts made at past origins, pooled over them: gauge_id, n_test, mae_mean, mae_line, mae_trend.
 
     annual: gauge_id, year and annual, never null. At each origin with enough values so far, the mean, the
     straight line and the changepoint trend of those values alone are compared with the next `horizon` years.
     """
-    at = annual.select("*", F.explode(F.array(*[F.lit(o) for o in origins])).alias("origin"))
-    known = at.where("year <= origin")
-    keys = ["gauge_id", "origin"]
-    simple = known.groupBy(*keys).agg(
-        F.count("*").alias("n_known"), F.avg("annual").alias("mean"), F.regr_slope("annual", "year").alias("slope"), F.regr_intercept("annual", "year").alias("intercept")
-    ).where(F.col("n_known") >= fewest)
-    train = known.join(simple.select(*keys), keys, "left_semi")
-    models = with_bends(fit_changepoint_trend(train.select(*keys, year_to_date("year").alias("ds"), F.col("annual").alias("y")), keys))
-    tests = at.where((F.col("year") > F.col("origin")) & (F.col("year") <= F.col("origin") + horizon))
-    pairs = tests.join(simple, keys).join(models, keys).withColumn("ds", year_end("year"))
-    pairs = pairs.select("gauge_id", "annual", "mean", (F.col("intercept") + F.col("slope") * F.col("year")).alias("line"), trend_value(scaled_time("ds")).alias("trend"))
+    return record_errors(yearly_records(annual, origins), horizon, fewest)
+
+
+def record_errors(records: DataFrame, horizon: int = 15, fewest: int = 10) -> DataFrame:
+    """`method_errors` from the rows of `yearly_records`: forecasts are made and compared where their gauge's record is."""
+    at = records.select("gauge_id", "record", F.inline("sums")).where(F.col("n_known") >= fewest)
+    known = F.slice("record", F.lit(1), F.col("n_known"))
+    ahead = F.filter(F.slice("record", F.col("n_known") + 1, F.lit(horizon)), lambda r: r["year"] <= F.col("origin") + horizon)
+    sums = ["n_known", "sx", "sy", "sxx", "sxy"]
+    series = at.select("gauge_id", "origin", *sums, known["ds"].alias("ds"), known["annual"].alias("y"), ahead.alias("ahead"))
+    models = with_bends(fit_changepoint_trend(series.where(F.size("ahead") > 0), ["gauge_id", "origin"], keep=["ahead", *sums]))
+    n, sx, sy, sxx, sxy = map(F.col, sums)
+    lines = models.withColumns({"mean": sy / n, "slope": F.try_divide(n * sxy - sx * sy, n * sxx - sx * sx)})
+    lines = lines.withColumn("level", F.col("mean") - F.col("slope") * sx / n).withColumn("r", F.explode("ahead"))
+    pairs = lines.withColumns({"year": F.col("r.year"), "annual": F.col("r.annual"), "ds": year_end("r.year")})
+    line = F.col("level") + F.col("slope") * (F.col("year") - F.col("origin"))
+    pairs = pairs.select("gauge_id", "annual", "mean", line.alias("line"), trend_value(scaled_time("ds")).alias("trend"))
     return pairs.groupBy("gauge_id").agg(F.count("*").alias("n_test"), *[F.avg(F.abs(F.col("annual") - F.col(m))).alias(f"mae_{m}") for m in ("mean", "line", "trend")])
 
 
@@ -148,19 +172,22 @@ def forecast_model_selection(spark: SparkSession, data_dir: str, periods: int =
     method over its whole history (``selected_forecast``).
     """
     out = Outputs(spark, data_dir, out_dir)
-    annual = materialize(load_archive(spark, data_dir).where("annual is not null").select("gauge_id", "year", "annual"))
-    errors = method_errors(annual, (1960, 1970, 1980, 1990, 2000))
+    records = materialize(yearly_records(load_archive(spark, data_dir).where("annual is not null").select("gauge_id", "year", "annual"), ORIGINS))
+    errors = record_errors(records)
     least = F.least("mae_mean", "mae_line", "mae_trend")
     best = F.when(F.col("mae_mean") == least, "mean").when(F.col("mae_line") == least, "line").otherwise("trend")
     write_table(errors.withColumn("best", best), out.path("forecast_methods"))
     chosen = spark.read.parquet(out.path("forecast_methods"))
-    series = forecast.model_input(annual, G).join(chosen.select("gauge_id", "best"), "gauge_id")
-    line = forecast.fit_linear_trend(series.where("best <> 'trend'"), ["gauge_id", "best"])
+    told = records.join(chosen.select("gauge_id", "best"), "gauge_id")
+    keys = ["gauge_id", "best"]
+    series = forecast.model_input(told.where("best <> 'trend'").select(*keys, F.explode("record").alias("r")).select(*keys, "r.year", "r.annual"), keys)
+    line = forecast.fit_linear_trend(series, keys)
     flat = F.col("best") == "mean"
     middle = F.col("a") + F.col("b") * F.aggregate("history", F.lit(0.0), lambda s, d: s + F.year(d)) / F.size("history")
     line = line.withColumns({"a": F.when(flat, middle).otherwise(F.col("a")), "b": F.when(flat, 0.0).otherwise(F.col("b"))})
     simple = forecast.linear_forecast(line, ["gauge_id"], periods, keep=["best", "is_future"])
-    bent = predict_trend(fit_changepoint_trend(series.where("best = 'trend'"), ["gauge_id", "best"]), ["gauge_id", "best"], periods)
+    dated = told.where("best = 'trend'").select(*keys, F.col("record.ds").alias("ds"), F.col("record.annual").alias("y"))
+    bent = predict_trend(fit_changepoint_trend(dated, keys), keys, periods)
     columns = ["gauge_id", "ds", "best", "yhat"]
     write_table(simple.where("is_future").select(*columns).unionByName(bent.where("is_future").select(*columns)), out.path("selected_forecast"))
     return chosen

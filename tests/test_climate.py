@@ -162,6 +162,23 @@ def test_later_years_leave_earlier_forecasts_alone(spark):
     assert zero.mae_line == pytest.approx(np.mean([start + slope * y for y in range(1971, 1986)]))
 
 
+def test_past_forecasts_are_compared_without_joins(spark):
+    rng = np.random.default_rng(11)
+    values = {g: {y: float(rng.gamma(9, 100)) for y in range(1930, 1990) if (y + g) % 7} for g in (1, 2)}
+    rows = [(g, y, v) for g, of in values.items() for y, v in of.items()]
+    errors = trend_forecast.method_errors(spark.createDataFrame(rows, "gauge_id long, year int, annual double"), (1935, 1960, 1980))
+    assert "Join" not in errors._jdf.queryExecution().executedPlan().toString()
+    for r in errors.collect():
+        of, mean, line = values[r.gauge_id], [], []
+        for origin in (1960, 1980):  # up to 1935 there are too few values
+            known = [y for y in of if y <= origin]
+            slope, start = np.polyfit(known, [of[y] for y in known], 1)
+            ahead = [y for y in of if origin < y <= origin + 15]
+            mean += [abs(of[y] - np.mean([of[k] for k in known])) for y in ahead]
+            line += [abs(of[y] - start - slope * y) for y in ahead]
+        assert (r.n_test, r.mae_mean, r.mae_line) == (len(mean), pytest.approx(np.mean(mean)), pytest.approx(np.mean(line)))
+
+
 def test_model_selection_writes_future_year_ends(spark, data_root, out_dir):
     d = os.path.join(data_root, "sf0.001")
     chosen = trend_forecast.forecast_model_selection(spark, d, out_dir=out_dir).collect()

@@ -250,3 +250,22 @@ def test_trend_adds_up_the_few_slope_changes(spark):
         assert 0 < len(r.bends) == sum(d != 0 for d in r.deltas) < len(r.deltas)
         hinges = sum(d * max(0.0, 1.2 - s) for s, d in zip(r.changepoints, r.deltas, strict=True))
         assert r.ahead == pytest.approx(r.y_scale * (r.m + r.k * 1.2 + hinges))
+
+
+def test_gathered_series_are_fitted_in_place(spark):
+    from pluvio.operators import changepoint
+
+    rng = np.random.default_rng(4)
+    rows = [(g, dt.date(1930 + i, 1, 1), float(rng.gamma(9, 100))) for g in range(5) for i in range(30 + g)]
+    series = spark.createDataFrame(rows, "g long, ds date, y double")
+    pts = F.array_sort(F.collect_list(F.struct("ds", "y")))
+    whole = series.groupBy("g").agg(pts.alias("p")).select("g", F.col("p.ds").alias("ds"), F.col("p.y").alias("y"), (F.col("g") * 2).alias("twice"))
+    model = changepoint.fit_changepoint_trend(whole, ["g"], keep=["twice"])
+    want = {r.g: r for r in changepoint.fit_changepoint_trend(series, ["g"]).collect()}
+    for r in model.collect():
+        same = want[r.g]
+        assert (r.twice, r.n, r.first_ds, r.last_ds, r.history) == (2 * r.g, same.n, same.first_ds, same.last_ds, same.history)
+        assert [r.y_scale, r.k, r.m, r.sigma, *r.changepoints, *r.deltas] == pytest.approx([same.y_scale, same.k, same.m, same.sigma, *same.changepoints, *same.deltas], abs=1e-9)
+    # Fitting is the costly part; a filter on its results must not repeat it.
+    plan = model.where("sigma > 0 and k > -9")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
