@@ -2,8 +2,10 @@
 
 import math
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,20 @@ def test_index_is_computed_in_rows_of_one_calendar_month(spark):
         assert r.normal_mm == pytest.approx(mm[r.gauge_id][:, r.month - 1].mean())
 
 
+def test_index_of_many_series_needs_little_memory_beside_them():
+    wet = np.random.default_rng(10).gamma(2, 40, (10_000, 100)).round(1)
+    wet[::3, 5] = np.nan
+    rows = pa.array([None if np.isnan(v) else v for v in wet[:600].ravel()] + wet[600:].ravel().tolist(), pa.float64())
+    rows = pa.ListArray.from_arrays(pa.array(np.arange(0, 1_000_001, 100), pa.int32()), rows)
+    tracemalloc.start()
+    spi = monthly.index_of_rows(rows)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * wet.nbytes
+    for i in (0, 249, 250, 599, 9_999):
+        np.testing.assert_allclose(np.array(spi[i].as_py(), dtype=float), monthly.precipitation_index(wet[i], np.zeros(100, dtype=int)))
+
+
 def test_a_planted_drought_is_found_from_rows_of_one_month(spark):
     mm = np.random.default_rng(9).uniform(90, 110, (40, 12)).round(1)
     mm[20, 3:9] = 10.0
