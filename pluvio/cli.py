@@ -32,7 +32,7 @@ _MODULES = [
 _NOT_JOBS = {
     "gauge_zones", "regional_means", "national_means", "stand_in_forecast", "regimes_of",
     "merge_archive_reports", "monthly_series", "upsert_reports", "read_current", "report_feed_stream",
-    "shift_test", "filled_months", "method_errors", "yearly_records", "record_errors", "headline_of", "backtest_of", "forecast_full_of",
+    "shift_test", "departures", "filled_months", "method_errors", "yearly_records", "record_errors", "headline_of", "backtest_of", "forecast_full_of",
 }
 
 

gauge_homogeneity_test: move neighbours' series to a gauge once

Symptom: gauge_homogeneity_test wrote and read 212 MB of shuffle data for 71 MB of input, 13 times as much as for a tenth of it.
Evidence: each neighbour's whole series was moved to be averaged, also years outside the gauge's own record; then the gauge's series was moved to meet the averages, and the differences once more for the test.
Fix: a gauge's own series travels with those of its neighbours, cut to the years of its record and dealt out by gauge alone, so averages, differences and test need no further shuffle or join.
Effect: at 1 GB of input CPU 694 -> 550 s, shuffle 2.46 -> 1.75 GB, spill 0.03 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 810 -> 369 MB; at 6 GB of input CPU 2782 -> 1977 s, shuffle 14.54 -> 10.22 GB, spill 7.15 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 58 -> 16 s, peak JVM execution memory of a task 2131 -> 474 MB; with hot keys, at 1 GB of input CPU 640 -> 507 s, shuffle 2.46 -> 1.75 GB, spill 0.03 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 810 -> 369 MB.

@@ -41,10 +41,23 @@ def gauge_homogeneity_test(spark: SparkSession, data_dir: str, n_neighbours: int
     mean = F.avg("annual").over(Window.partitionBy("gauge_id"))
     ratios = annual.join(located, "gauge_id").withColumn("mean", mean).where("mean > 0")
     ratios = materialize(ratios.select("gauge_id", "year", "latitude", "longitude", (F.col("annual") / F.col("mean")).alias("ratio")))
-    points = ratios.groupBy("gauge_id").agg(F.first("latitude").alias("latitude"), F.first("longitude").alias("longitude"))
-    pairs = nearest_neighbours(points, n_neighbours).select(F.col("gauge_id").alias("asks"), F.explode("neighbours").alias("gauge_id"))
-    around = pairs.join(ratios, "gauge_id").groupBy(F.col("asks").alias("gauge_id"), "year").agg(F.avg("ratio").alias("around"))
-    return shift_test(ratios.join(around, ["gauge_id", "year"]).select("gauge_id", "year", (F.col("ratio") - F.col("around")).alias("d")))
+    points = ratios.groupBy("gauge_id").agg(F.first("latitude").alias("latitude"), F.first("longitude").alias("longitude"), F.min("year").alias("first"), F.max("year").alias("last"))
+    near = nearest_neighbours(points, n_neighbours).join(points.select("gauge_id", "first", "last"), "gauge_id")
+    return shift_test(departures(ratios.select("gauge_id", "year", "ratio"), near))
+
+
+def departures(ratios: DataFrame, near: DataFrame) -> DataFrame:
+    """Each gauge's yearly ratio less the mean of those neighbours that have one that year: gauge_id, year, d.
+
+    near: gauge_id, its neighbours, and the first and last year of its own ratios.
+    """
+    series = near.select(F.col("gauge_id").alias("asks"), "first", "last", F.explode(F.concat(F.array("gauge_id"), "neighbours")).alias("gauge_id"))
+    # A neighbour's years outside the gauge's own record are of no use.
+    wanted = series.join(ratios, "gauge_id").where("year between first and last").select(F.col("asks").alias("gauge_id"), "year", "ratio", (F.col("asks") == F.col("gauge_id")).alias("own"))
+    # Dealt out by gauge alone, the rows stay in place for every later step on a gauge's series.
+    around = F.avg(F.when(~F.col("own"), F.col("ratio"))).over(Window.partitionBy("gauge_id", "year"))
+    compared = wanted.repartition("gauge_id").withColumn("around", around).where("own and around is not null")
+    return compared.select("gauge_id", "year", (F.col("ratio") - F.col("around")).alias("d"))
 
 
 def filled_months(archive: DataFrame, gauges: DataFrame) -> DataFrame:

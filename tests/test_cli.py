@@ -8,7 +8,7 @@ from pluvio.cli import jobs, main
 def test_catalog_lists_jobs_only():
     names = set(jobs())
     assert {"low_anomaly_years", "forecast_full", "report_stream_latest", "dashboard_refresh"} <= names
-    assert not names & {"stand_in_forecast", "upsert_reports", "headline_of", "report_feed_stream"}
+    assert not names & {"stand_in_forecast", "upsert_reports", "headline_of", "report_feed_stream", "departures"}
 
 
 def test_main_writes_result(spark, data_root, out_dir):

@@ -147,6 +147,18 @@ def test_a_planted_relocation_is_found(spark):
     assert (found.gauge_id, found.n_years, found.break_year) == (1, 99, 1950)
 
 
+def test_yearly_differences_from_neighbours_and_their_shuffles(spark):
+    series = {1: {1950: 1.0, 1951: 1.2, 1953: 0.8}, 2: {1949: 9.0, 1950: 0.5, 1953: 1.1}, 3: {1950: 0.7, 1952: 1.4, None: 1.0}, 4: {1950: 1.0}}
+    ratios = spark.createDataFrame([(g, y, r) for g, own in series.items() for y, r in own.items()] + [(1, 1950, 1.0)], "gauge_id long, year int, ratio double")
+    near = spark.createDataFrame([(1, [2, 3], 1950, 1953), (2, [1], 1949, 1953), (3, [4, 1], 1950, 1952), (4, [], 1950, 1950)], "gauge_id long, neighbours array<long>, first int, last int")
+    differences = quality.departures(ratios, near)
+    # Years that no neighbour has are left out, and a row that comes twice counts twice.
+    wanted = [(1, 1950, 0.4), (1, 1950, 0.4), (1, 1953, -0.3), (2, 1950, -0.5), (2, 1953, 0.3), (3, 1950, -0.3)]
+    assert sorted((r.gauge_id, r.year, round(r.d, 9)) for r in differences.collect()) == wanted
+    # Neighbours meet their series, and what they say is moved once to the gauge.
+    assert quality.shift_test(differences)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3
+
+
 def test_planted_patterns_are_recovered(spark):
     rng = np.random.default_rng(6)
     waves = np.stack([np.sin(np.arange(60) / 3), np.cos(np.arange(60) / 7)])
